@@ -1,0 +1,67 @@
+"""Running totals within a key that stay balanced when one key is huge.
+
+A plain ``sum(...).over(Window.partitionBy(key).orderBy(pos))`` sends every
+row of a key to one task.  Landed files are very uneven (one month can hold a
+third of all lines), so the totals are computed in two levels instead:
+
+1. rows are cut into blocks of at most ``block_rows`` consecutive positions;
+   a window sums inside each (key, block), which spreads a huge key over many
+   tasks;
+2. the per-block totals (one row per block, a tiny table) get an exclusive
+   running sum per key, which is added back with an equi-join on
+   (key, block).
+
+The input's positions must be integers that rise along the key (gaps are
+fine); further order columns break ties inside a position.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BLOCK_ROWS = 1 << 16
+
+
+def running_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    tiebreak: Sequence[str],
+    values: dict[str, str],
+    inclusive: bool = False,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Add, for each output name, the running sum of a numeric column.
+
+    ``values`` maps output column -> input column.  With ``inclusive`` false the
+    sum covers the rows strictly before the current one, else up to and
+    including it.  Sums over no rows are 0.
+    """
+    blk = "__blk"
+    keyed = df.withColumn(blk, F.floor(F.col(position) / F.lit(block_rows)))
+    order = [F.col(position)] + [F.col(c) for c in tiebreak]
+    end = Window.currentRow if inclusive else -1
+    local_w = (
+        Window.partitionBy(*keys, blk).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    )
+    local = keyed.select(
+        "*",
+        *[F.coalesce(F.sum(src).over(local_w), F.lit(0)).alias(f"__loc_{out}") for out, src in values.items()],
+    )
+    totals = keyed.groupBy(*keys, blk).agg(
+        *[F.coalesce(F.sum(src), F.lit(0)).alias(f"__tot_{out}") for out, src in values.items()]
+    )
+    before_w = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys,
+        blk,
+        *[F.coalesce(F.sum(f"__tot_{out}").over(before_w), F.lit(0)).alias(f"__off_{out}") for out in values],
+    )
+    joined = local.join(offsets, [*keys, blk], "inner")
+    out_cols = [c for c in df.columns] + [
+        (F.col(f"__loc_{out}") + F.col(f"__off_{out}")).alias(out) for out in values
+    ]
+    return joined.select(*out_cols)
