@@ -32,11 +32,11 @@ def normalize_period(col: Column | str) -> Column:
     a valid calendar day.  '2024-6', ' 2024-06' and '2024-06-01' all give
     '2024-06'; '2024-13', '', 'lixo' and a bare year give null.
     """
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", "")
     ym = _ym(F.regexp_extract(c, _YM, 1), F.regexp_extract(c, _YM, 2))
     y, mo, d = (F.regexp_extract(c, _YMD, i) for i in (1, 2, 3))
     iso = F.concat_ws("-", y, F.lpad(mo, 2, "0"), F.lpad(d, 2, "0"))
-    day_ok = F.try_to_date(iso, F.lit("yyyy-MM-dd")).isNotNull()
+    day_ok = F.try_to_date(iso, "yyyy-MM-dd").isNotNull()
     ymd = F.when(day_ok, _ym(y, mo))
     return (
         F.when(c.rlike(_YM), ym)

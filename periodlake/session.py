@@ -9,7 +9,10 @@ which is shared storage on a real cluster.
 from __future__ import annotations
 
 import os
+import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,3 +84,29 @@ def settle(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.cache()
+
+
+_shipped: set[str] = set()
+_ship_lock = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers (once per application).
+
+    Operators that run Python on executors call it; the package is zipped on
+    the driver and distributed with ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    with _ship_lock:
+        if app in _shipped:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        out = os.path.join(tempfile.mkdtemp(prefix="periodlake-pkg-"), "periodlake.zip")
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+            for base, _dirs, files in os.walk(pkg_dir):
+                for name in files:
+                    if name.endswith(".py") or name.endswith(".sql"):
+                        full = os.path.join(base, name)
+                        z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+        spark.sparkContext.addPyFile(out)
+        _shipped.add(app)

@@ -87,6 +87,9 @@ def _per_file(
 
     arrow_schema = to_arrow_schema(_parse_datatype_string(schema))
     assert [f.name for f in arrow_schema] == names
+    from periodlake.session import ship_package
+
+    ship_package(pieces.sparkSession)
     cols = ["path", "line_no", "content"] + ([extra] if extra else [])
     ordered = pieces.select(*cols).repartition("path").sortWithinPartitions("path", "line_no")
     return ordered.mapInArrow(run, schema)

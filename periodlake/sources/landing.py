@@ -161,6 +161,9 @@ def digest_pieces(pieces: DataFrame) -> DataFrame:
     line_no, and stream through the hash; many files hash in parallel.  The
     sort spills, so a file of any size hashes in bounded memory.
     """
+    from periodlake.session import ship_package
+
+    ship_package(pieces.sparkSession)
     ordered = pieces.select("path", "line_no", "content").repartition("path").sortWithinPartitions(
         "path", "line_no"
     )
