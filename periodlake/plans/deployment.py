@@ -141,3 +141,59 @@ def build_stats(d: Deployment) -> DataFrame:
         F.lit(d.recipe).alias("conversion"),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'+00:00'").alias("built_at"),
     )
+
+
+def file_verdicts(d: Deployment) -> DataFrame:
+    """One verdict per listed file: format, encoding, delimiter, header width, verdict.
+
+    verdict, first match: empty, legacy_xls, archive_members (an archive
+    without exactly one CSV member), no_header, extra_fields or single_field
+    (lossless check), else ok.  An accepted archive is judged by its member.
+    """
+    from periodlake.sources.landing import encoding_of
+
+    L = d.landing
+    csv_enc = L.text_encodings.select("path", F.col("encoding").alias("__e"))
+    csv_head = L.heads.select("path", F.col("delimiter").alias("__d"), F.col("header_fields").alias("__hf"),
+                              F.col("has_header").alias("__hh"))
+    csv_ll = L.lossless.select("path", F.col("reason").alias("__r"))
+    arch = L.archive_status.select("path", "accepted")
+    mem = (
+        L.member_facts.select("path", encoding_of(F.col("utf8_ok"), F.col("cp1252_ok")).alias("__me"))
+        .join(L.member_heads.select("path", F.col("delimiter").alias("__md"),
+                                    F.col("header_fields").alias("__mhf"), F.col("has_header").alias("__mhh")),
+              "path", "left")
+        .join(L.member_lossless.select("path", F.col("reason").alias("__mr")), "path", "left")
+    )
+    wb = L.workbook_heads.select("path", F.lit(True).alias("__wbh"))
+    in_cat = d.located.where("landed").select("path", F.lit(True).alias("__cat")).distinct()
+    j = (
+        L.detected.join(csv_enc, "path", "left").join(csv_head, "path", "left").join(csv_ll, "path", "left")
+        .join(arch, "path", "left").join(mem, "path", "left").join(wb, "path", "left").join(in_cat, "path", "left")
+    )
+    det = F.col("detected")
+    is_csv = det == "CSV"
+    ok_zip = (det == "ZIP") & F.coalesce(F.col("accepted"), F.lit(False))
+    no_header = (
+        (is_csv & ~F.coalesce("__hh", F.lit(False)))
+        | ((det == "XLSX") & F.col("__wbh").isNull())
+        | (ok_zip & ~F.coalesce("__mhh", F.lit(False)))
+    )
+    reason = F.when(is_csv, F.col("__r")).when(ok_zip, F.col("__mr"))
+    verdict = (
+        F.when(det == "EMPTY", "empty")
+        .when(det == "XLS", "legacy_xls")
+        .when((det == "ZIP") & ~ok_zip, "archive_members")
+        .when(no_header, "no_header")
+        .when(reason.isNotNull(), reason)
+        .otherwise("ok")
+    )
+    return settle(j.select(
+        "path",
+        "detected",
+        F.when(is_csv, F.col("__e")).when(ok_zip, F.col("__me")).alias("encoding"),
+        F.when(is_csv, F.col("__d")).when(ok_zip, F.col("__md")).alias("delimiter"),
+        F.when(is_csv, F.col("__hf")).when(ok_zip, F.col("__mhf")).cast("int").alias("header_fields"),
+        verdict.alias("verdict"),
+        F.coalesce(F.col("__cat"), F.lit(False)).alias("in_catalog"),
+    ))

@@ -1,12 +1,631 @@
-"""Jobs that convert and publish months."""
+"""Jobs that convert and publish months: sample, push, forced republish, audits.
+
+State lives in three tables that every job reads and returns updated:
+the manifest (what is published), the build index (what was converted) and
+the lake listing ``(root, path, size)`` of both roots.  A job writes month
+data first, then the index or manifest records that claim it, each as a new
+snapshot, so a stop at any point leaves no claimed month without its data.
+
+The driver handles only per-month metadata (one row per month: layout
+groups, paths, sizes); records are read, converted and written by Spark.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+import uuid
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from periodlake.plans.deployment import Deployment, build_stats
+from periodlake.constants import BATCH_MAX_BYTES, BATCH_MAX_FILES, PERIOD_COLUMN, REASON_UNCHANGED
+from periodlake.functions.csvtext import column_names
+from periodlake.operators import planning, reports, upkeep
+from periodlake.plans.deployment import Deployment, build_stats, convertible_files, file_verdicts
+from periodlake.session import settle, work_folder
+from periodlake.sources import lake as lk
+from periodlake.sources.control import (
+    BUILD_COLUMNS,
+    BUILD_SCHEMA,
+    MANIFEST_COLUMNS,
+    MANIFEST_SCHEMA,
+    builds_as_manifest,
+    month_path,
+    require_valid_manifest,
+)
+
+
+@dataclass(frozen=True)
+class LakeState:
+    """Manifest, build index and lake listing as one consistent state."""
+
+    manifest: DataFrame
+    build_index: DataFrame
+    lake_files: DataFrame
+
+
+@dataclass(frozen=True)
+class Roots:
+    """Where builds and published months are written."""
+
+    build: str
+    dest: str
+
+
+def initial_state(d: Deployment) -> LakeState:
+    return LakeState(d.manifest, d.build_index, d.tables.lake_files.select("root", "path", "size"))
+
+
+def fresh_roots(spark: SparkSession, name: str) -> Roots:
+    base = work_folder(spark, name)
+    return Roots(build=f"{base}/build", dest=f"{base}/dest")
+
+
+def _now() -> str:
+    return _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0).isoformat()
+
+
+# --- source records ------------------------------------------------------------
+
+def source_records(d: Deployment) -> DataFrame:
+    """(path, record_no, cells) of every convertible landed file, whatever its format."""
+    L = d.landing
+    csv = L.text_cells(require_header=True)
+    zips = L.member_cells(require_header=True).select("path", "record_no", "cells")
+    wb = L.workbook_cells()
+    wb = wb.withColumn(
+        "record_no", F.row_number().over(Window.partitionBy("path").orderBy("row_no")).cast("long")
+    ).select("path", "record_no", "cells")
+    return csv.unionByName(zips).unionByName(wb)
+
+
+# --- conversion ------------------------------------------------------------------
+
+FAILURE_TEXT = {
+    "empty": "empty file",
+    "legacy_xls": "legacy XLS workbook cannot be converted",
+    "archive_members": "archive does not hold exactly one CSV member",
+    "no_header": "no header found",
+    "extra_fields": "records have more fields than the header",
+    "single_field": "header and records use different delimiters",
+}
+
+
+def _failure_reasons(d: Deployment) -> DataFrame:
+    """(path, error) for landed files that do not convert."""
+    verdicts = file_verdicts(d)
+    text = F.create_map(*[x for k, v in FAILURE_TEXT.items() for x in (F.lit(k), F.lit(v))])
+    return verdicts.where(F.col("verdict") != "ok").select(
+        "path", F.coalesce(F.element_at(text, F.col("verdict")), F.col("verdict")).alias("error")
+    )
+
+
+def _write_months(
+    spark: SparkSession, d: Deployment, todo: list[dict], records: DataFrame, build_root: str
+) -> tuple[list[dict], list[dict]]:
+    """Write months grouped by layout; returns (written, failed) month dicts.
+
+    Each dict has family, period, path, names, rows.  A layout group is one
+    Spark job; if it fails, its months are retried one by one so that one
+    bad month does not stop the others.
+    """
+    lake = lk.LakeFS(spark, build_root)
+    run = f"_staging/{uuid.uuid4().hex[:12]}"
+    written, failed = [], []
+    groups: dict[tuple, list[dict]] = {}
+    for m in todo:
+        groups.setdefault(tuple(m["names"]), []).append(m)
+    layouts = sorted(groups)
+    layout_of = spark.createDataFrame(
+        [(m["path"], m["family"], m["period"], i) for i, names in enumerate(layouts) for m in groups[names]
+         if m["rows"] > 0],
+        "path string, family string, period string, layout int",
+    )
+    # Records are derived once and staged by layout; each layout's write then
+    # reads only its own partition.
+    staged_records = f"{run}/records"
+    records.join(layout_of, "path", "inner").select("layout", "family", "period", "record_no", "cells").write.mode(
+        "errorifexists"
+    ).partitionBy("layout").parquet(lake.path(staged_records))
+
+    def write_group(months: list[dict], tag: str, layout: int) -> None:
+        staging = f"{run}/{tag}"
+        nonempty = [m for m in months if m["rows"] > 0]
+        if nonempty:
+            part = spark.read.parquet(lake.path(f"{staged_records}/layout={layout}"))
+            if len(nonempty) < len(groups[layouts[layout]]):
+                keys = spark.createDataFrame([(m["family"], m["period"]) for m in nonempty],
+                                             "family string, period string")
+                part = part.join(keys, ["family", "period"], "left_semi")
+            lk.write_layout(part, list(months[0]["names"]), lake.path(staging))
+        found = lk.staged_months(lake, staging)
+        for m in months:
+            final = lk.month_rel(m["family"], m["period"])
+            if m["rows"] == 0:
+                empty_rel = f"{staging}/empty/{m['family']}/{m['period']}"
+                lk.write_empty_month(spark, list(m["names"]), lake.path(empty_rel))
+                lake.replace_dir(empty_rel, final)
+            else:
+                lake.replace_dir(found[(m["family"], m["period"])], final)
+            m["parquet_bytes"] = lake.size(final)
+
+    for i, names in enumerate(layouts):
+        months = groups[names]
+        try:
+            write_group(months, f"layout-{i}", i)
+            written.extend(months)
+        except Exception:  # retry the group's months one at a time
+            for j, m in enumerate(months):
+                try:
+                    write_group([m], f"layout-{i}-month-{j}", i)
+                    written.append(m)
+                except Exception as exc:
+                    m["error"] = f"write failed: {str(exc).strip().splitlines()[0][:200]}"
+                    failed.append(m)
+    if lake.exists(run):
+        lake.delete(run)
+    return written, failed
+
+
+def convert_months(
+    d: Deployment,
+    state: LakeState,
+    roots: Roots,
+    uploads: DataFrame,
+    force: bool = False,
+) -> tuple[DataFrame, LakeState]:
+    """Convert the given months into the build root, reusing valid builds unless forced.
+
+    ``uploads`` has (family, period) of the months to convert.  Returns one
+    outcome row per month (family, period, reused, rows, columns,
+    parquet_bytes, error) and the state with the new builds indexed.  A month
+    that is not landed or does not convert gets an error and nothing is
+    written under its name; the others proceed.
+    """
+    spark = d.spark
+    months = uploads.select("family", "period").distinct().join(d.month_digests, ["family", "period"], "left")
+    reusable = planning.reusable_builds(d.month_digests, state.build_index, state.lake_files, d.recipe)
+    if force:
+        reusable = reusable.withColumn("reusable", F.lit(False))
+    files = convertible_files(d.landing).select(
+        "path", "rows", "columns", column_names(F.col("header")).alias("names")
+    )
+    failures = _failure_reasons(d)
+    joined = settle(
+        months.join(reusable, ["family", "period"], "left")
+        .join(files, "path", "left")
+        .join(failures, "path", "left")
+        .join(
+            state.build_index.select(
+                "family", "period", F.col("rows").alias("__brows"), F.col("columns").alias("__bcols"),
+                F.col("parquet_bytes").alias("__bbytes"),
+            ),
+            ["family", "period"],
+            "left",
+        )
+    )
+    # One row per month reaches the driver: the conversion work list.
+    todo = [
+        r.asDict()
+        for r in joined.where(~F.coalesce("reusable", F.lit(False)) & F.col("names").isNotNull()
+                              & F.coalesce("landed", F.lit(False)))
+        .select("family", "period", "path", "names", "rows", "columns")
+        .collect()
+    ]
+    written, failed = _write_months(spark, d, todo, source_records(d), roots.build) if todo else ([], [])
+
+    built_at = _now()
+    new_records = spark.createDataFrame(
+        [
+            (m["family"], m["period"], m["rows"], m["columns"], m["parquet_bytes"], built_at)
+            for m in written
+        ],
+        "family string, period string, rows bigint, columns bigint, parquet_bytes bigint, built_at string",
+    )
+    records = new_records.join(d.month_digests, ["family", "period"], "inner").select(
+        "family",
+        "period",
+        F.col("digest").alias("source_sha256"),
+        F.col("url").alias("source_url"),
+        "resource_id",
+        "rows",
+        "columns",
+        "parquet_bytes",
+        F.lit(d.recipe).alias("conversion"),
+        "built_at",
+    )
+    records = settle(records)
+    # Data is in place; now the index records that claim it.
+    index = settle(upkeep.upsert_manifest(state.build_index, records.select(*BUILD_COLUMNS)))
+    lk.write_snapshot(index, roots.build, "index")
+    listing = _with_files(
+        state.lake_files, "build", [(lk.month_rel(m["family"], m["period"]), m["parquet_bytes"]) for m in written]
+    )
+    new_state = replace(state, build_index=index, lake_files=listing)
+
+    write_errors = spark.createDataFrame(
+        [(m["family"], m["period"], m["error"]) for m in failed], "family string, period string, __werr string"
+    )
+    fresh = records.select("family", "period", F.col("rows").alias("__nrows"), F.col("columns").alias("__ncols"),
+                           F.col("parquet_bytes").alias("__nbytes"))
+    reused = F.coalesce(F.col("reusable"), F.lit(False))
+    error = (
+        F.when(reused, F.lit(None))
+        .when(F.col("landed").isNull(), F.lit("period claimed by several resources or not in the catalog"))
+        .when(~F.col("landed"), F.lit("source not downloaded"))
+        .when(F.col("__werr").isNotNull(), F.col("__werr"))
+        .when(F.col("names").isNull(), F.coalesce(F.col("error"), F.lit("not convertible")))
+    )
+    outcomes = joined.join(write_errors, ["family", "period"], "left").join(fresh, ["family", "period"], "left")
+    outcomes = outcomes.select(
+        "family",
+        "period",
+        reused.alias("reused"),
+        F.when(reused, F.col("__brows")).otherwise(F.col("__nrows")).alias("rows"),
+        F.when(reused, F.col("__bcols")).otherwise(F.col("__ncols")).alias("columns"),
+        F.when(reused, F.col("__bbytes")).otherwise(F.col("__nbytes")).alias("parquet_bytes"),
+        error.alias("error"),
+    )
+    return settle(outcomes), new_state
+
+
+def _with_files(listing: DataFrame, root: str, files: list[tuple[str, int]]) -> DataFrame:
+    """The listing with the given (path, size) files of one root added or replaced."""
+    spark = listing.sparkSession
+    new = spark.createDataFrame([(root, p, int(s)) for p, s in files], "root string, path string, size bigint")
+    kept = listing.join(new.select("root", "path"), ["root", "path"], "left_anti")
+    return settle(kept.unionByName(new))
+
+
+# --- publishing ------------------------------------------------------------------
+
+def _publish_batches(
+    d: Deployment,
+    state: LakeState,
+    roots: Roots,
+    entries: DataFrame,
+    stop_after_batches: int | None = None,
+) -> tuple[LakeState, int, bool]:
+    """Copy months to the published lake batch by batch, claiming each batch after its data.
+
+    ``entries`` are the manifest rows of the months to publish.  Returns the
+    new state, the number of committed batches and whether the run stopped
+    early.
+    """
+    spark = d.spark
+    build = lk.LakeFS(spark, roots.build)
+    dest = lk.LakeFS(spark, roots.dest)
+    sizes = state.lake_files.where(F.col("root") == "build").groupBy("path").agg(F.max("size").alias("size"))
+    files = entries.select("family", "period").withColumn("path", month_path(F.col("family"), F.col("period")))
+    files = files.join(sizes, "path", "left").select(
+        "family", "period", "path", F.coalesce(F.col("size"), F.lit(0)).alias("size")
+    )
+    batches = upkeep.assign_batches(files, BATCH_MAX_FILES, BATCH_MAX_BYTES)
+    plan = sorted(
+        (r["family"], r["batch"], r["period"], r["path"], r["size"]) for r in batches.collect()
+    )
+    by_batch: dict[tuple, list] = {}
+    for fam, b, per, path, size in plan:
+        by_batch.setdefault((fam, b), []).append((fam, per, path, size))
+
+    manifest = state.manifest
+    listing = state.lake_files
+    committed = 0
+    stopped = False
+    for key in sorted(by_batch):
+        if stop_after_batches is not None and committed >= stop_after_batches:
+            stopped = True
+            break
+        months = by_batch[key]
+        run = f"_incoming/{uuid.uuid4().hex[:12]}"
+        pairs, moves = [], []
+        for fam, per, path, _size in months:
+            if build.exists(path):
+                staged = f"{run}/{fam}/{per}.parquet"
+                pairs.append((build.path(path), dest.path(staged)))
+                moves.append((staged, path))
+        lk.copy_trees(spark, pairs)
+        for staged, final in moves:
+            dest.replace_dir(staged, final)
+        if dest.exists(run):
+            dest.delete(run)
+        # The batch's data has landed: claim it in a new manifest snapshot.
+        keys = spark.createDataFrame([(f, p) for f, p, _, _ in months], "family string, period string")
+        claimed = entries.join(keys, ["family", "period"], "left_semi")
+        manifest = settle(upkeep.upsert_manifest(manifest, claimed.select(*MANIFEST_COLUMNS)))
+        lk.write_snapshot(manifest, roots.dest, "manifest")
+        listing = _with_files(
+            listing, "dest",
+            [(path, dest.size(path) if dest.exists(path) else size) for _, _, path, size in months],
+        )
+        committed += 1
+    return replace(state, manifest=manifest, lake_files=listing), committed, stopped
+
+
+@dataclass(frozen=True)
+class RunResult:
+    outcomes: DataFrame
+    state: LakeState
+    status: str
+    summary: DataFrame
+
+
+def publish_push(
+    d: Deployment,
+    state: LakeState,
+    roots: Roots,
+    force: bool = False,
+    reconcile: bool = True,
+    families: list[str] | None = None,
+    periods: list[str] | None = None,
+    stop_after_batches: int | None = None,
+    requested_periods: list[str] | None = None,
+) -> RunResult:
+    """Incremental publish: adopt orphans, convert changed months, publish them, then the manifest.
+
+    Outcome columns: family, period, upload, reason, reused, adopted, error,
+    note, parquet_bytes.  A second push over the same inputs uploads nothing.
+    """
+    spark = d.spark
+    require_valid_manifest(state.manifest.select("family", "period"))
+    manifest = state.manifest
+    adopted = spark.createDataFrame([], MANIFEST_SCHEMA)
+    if reconcile:
+        orphans = upkeep.find_orphans(state.lake_files, d.families, manifest)
+        adopted = settle(upkeep.adopt_orphans(orphans, d.single_months, d.tables.digest_registry, d.fingerprint,
+                                              d.recipe))
+        if adopted.limit(1).count():
+            manifest = settle(upkeep.upsert_manifest(manifest, adopted))
+            lk.write_snapshot(manifest, roots.dest, "manifest")
+    state = replace(state, manifest=manifest)
+
+    plan = planning.plan_changes(d.month_digests, manifest, d.recipe, force)
+    collisions = reports.period_collisions(d.catalog).select(
+        "family", "period", F.lit(True).alias("upload"), F.lit(None).cast("string").alias("reason"),
+        F.lit(None).cast("string").alias("digest"),
+    )
+    plan = plan.unionByName(collisions)
+    if families is not None:
+        plan = plan.where(F.col("family").isin(families))
+    if periods is not None:
+        plan = plan.where(F.col("period").isin(periods))
+    plan = settle(plan)
+
+    converted, state = convert_months(d, state, roots, plan.where("upload"), force=force)
+    ok = converted.where(F.col("error").isNull())
+
+    # Manifest rows of the months to publish: fresh builds and reused ones alike.
+    publish = settle(
+        state.build_index.join(ok.select("family", "period"), ["family", "period"], "left_semi").select(
+            *[c for c in MANIFEST_COLUMNS if c != "adopted"], F.lit(False).alias("adopted")
+        )
+    )
+    baseline = upkeep.upsert_manifest(manifest, publish)
+    notes = upkeep.column_drift(publish.select("family", "period", "columns"), baseline).select(
+        "family", "period", "note"
+    )
+    state, committed, stopped = _publish_batches(d, state, roots, publish, stop_after_batches)
+    if not stopped:
+        lk.write_snapshot(state.manifest, roots.dest, "manifest")
+
+    outcomes = (
+        plan.join(converted, ["family", "period"], "left")
+        .join(adopted.select("family", "period", F.lit(True).alias("__adopted")), ["family", "period"], "left")
+        .join(notes, ["family", "period"], "left")
+        .select(
+            "family",
+            "period",
+            "upload",
+            "reason",
+            F.coalesce(F.col("reused"), F.lit(False)).alias("reused"),
+            F.coalesce(F.col("__adopted"), F.lit(False)).alias("adopted"),
+            F.when(F.col("upload"), F.col("error")).alias("error"),
+            "note",
+            F.when(F.col("upload"), F.col("parquet_bytes")).alias("parquet_bytes"),
+        )
+    )
+    outcomes = settle(outcomes)
+    unmatched = planning.unmatched_periods(requested_periods or [], d.catalog)
+    summary = reports.summarize_run(outcomes, unmatched, d.reusable)
+    status = "interrupted" if stopped else summary.first()["status"]
+    return RunResult(outcomes, state, status, summary)
+
+
+def publish_sample(d: Deployment, state: LakeState, roots: Roots, force: bool = False) -> RunResult:
+    """Local sample run: convert and index landed months lacking a valid build; publish nothing."""
+    spark = d.spark
+    reusable = planning.reusable_builds(d.month_digests, state.build_index, state.lake_files, d.recipe)
+    plan = settle(planning.plan_sample(d.month_digests, reusable, force))
+    converted, state = convert_months(d, state, roots, plan.where("upload"), force=force)
+    outcomes = plan.join(converted, ["family", "period"], "left").select(
+        "family",
+        "period",
+        "upload",
+        "reason",
+        F.when(F.col("upload") & F.col("error").isNull(), F.col("rows")).alias("rows"),
+        F.when(F.col("upload") & F.col("error").isNull(), F.col("columns")).alias("columns"),
+        F.when(F.col("upload"), F.col("error")).alias("error"),
+    )
+    outcomes = settle(outcomes)
+    unmatched = spark.createDataFrame([], "period string")
+    summary = reports.summarize_run(
+        outcomes.select("upload", "error", F.lit(None).cast("string").alias("note"),
+                        F.lit(False).alias("adopted"), F.lit(False).alias("reused"),
+                        F.lit(None).cast("long").alias("parquet_bytes"), "family", "period"),
+        unmatched,
+    )
+    return RunResult(outcomes, state, summary.first()["status"], summary)
+
+
+# --- audits ------------------------------------------------------------------------
 
+def audit_published(spark: SparkSession, manifest: DataFrame, dest_root: str) -> DataFrame:
+    """Consumer-side audit of every claimed or published month under ``dest_root``.
+
+    Row counts and the period column are read by Spark from all month files at
+    once (only that one column is read); column types come from the files'
+    footers, read on the executors.
+    """
+    lake = lk.LakeFS(spark, dest_root)
+    months = []
+    for fam in lake.children("data"):
+        for name in lake.children(f"data/{fam}"):
+            if name.endswith(".parquet"):
+                months.append((fam, name[: -len(".parquet")], lake.path(f"data/{fam}/{name}")))
+    present = spark.createDataFrame(months, "family string, period string, dir string")
+    if months:
+        values = (
+            spark.read.schema(f"{PERIOD_COLUMN} string")
+            .parquet(*[m[2] for m in months])
+            .select(PERIOD_COLUMN, F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("__dir"))
+        )
+        norm_dirs = present.select("family", "period", "dir")
+        per_month = values.groupBy("__dir").agg(
+            F.count(F.lit(1)).alias("rows_read"),
+            F.collect_set(PERIOD_COLUMN).alias("__vals"),
+        )
+        footers = _footer_types(spark, [m[2] for m in months])
+        stats = norm_dirs.join(
+            per_month, F.regexp_replace(norm_dirs["dir"], "^file:", "") == F.regexp_replace(per_month["__dir"], "^file:", ""),
+            "left",
+        ).join(footers, "dir", "left")
+    else:
+        stats = spark.createDataFrame(
+            [], "family string, period string, dir string, rows_read bigint, __vals array<string>, all_text boolean"
+        )
+    claimed = manifest.select("family", "period", F.col("rows").alias("__mrows"), F.lit(True).alias("__claimed"))
+    j = claimed.join(stats, ["family", "period"], "full")
+    is_present = F.col("dir").isNotNull()
+    period_ok = F.coalesce(
+        F.forall(
+            F.coalesce(F.col("__vals"), F.array()), lambda v: (v == F.col("period")) & v.rlike(r"^\d{4}-\d{2}$")
+        ),
+        F.lit(True),
+    )
+    return j.select(
+        "family",
+        "period",
+        F.coalesce(F.col("__claimed"), F.lit(False)).alias("claimed"),
+        is_present.alias("present"),
+        F.when(is_present, F.col("all_text")).alias("all_text"),
+        F.when(is_present, period_ok).alias("period_ok"),
+        F.when(is_present, F.coalesce(F.col("rows_read"), F.lit(0))).cast("long").alias("rows_read"),
+        F.when(is_present & F.col("__mrows").isNotNull(), F.coalesce(F.col("rows_read"), F.lit(0)) == F.col("__mrows"))
+        .alias("rows_match"),
+    )
+
+
+def _footer_types(spark: SparkSession, dirs: list[str]) -> DataFrame:
+    """(dir, all_text): whether every column of each month's files is a string, from the footers."""
+    from periodlake.session import ship_package
+
+    ship_package(spark)
+
+    def check(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            out_dirs, out_ok = [], []
+            for d in batch.column("dir").to_pylist():
+                fs, base = pafs.FileSystem.from_uri(d)
+                ok = True
+                for info in fs.get_file_info(pafs.FileSelector(base)):
+                    if info.type == pafs.FileType.File and info.base_name.endswith(".parquet"):
+                        with fs.open_input_file(info.path) as f:
+                            schema = pq.read_schema(f)
+                        ok = ok and all(pa.types.is_string(t) or pa.types.is_large_string(t) for t in schema.types)
+                out_dirs.append(d)
+                out_ok.append(ok)
+            yield pa.RecordBatch.from_pydict({"dir": out_dirs, "all_text": out_ok})
+
+    df = spark.createDataFrame([(x,) for x in dirs], "dir string")
+    return df.repartition(min(len(dirs), spark.sparkContext.defaultParallelism)).mapInArrow(
+        check, "dir string, all_text boolean"
+    )
+
+
+def lake_records(spark: SparkSession, dest_root: str, months: list[tuple[str, str]]) -> DataFrame:
+    """(family, period, record_no, values) of published months, values in column order after the period.
+
+    record_no is the row's position in its month: files in name order (the
+    writer's range order), rows in file order.  Offsets come from per-file
+    counts, so no window spans a whole month.
+    """
+    frames = []
+    for fam, per in months:
+        path = f"{dest_root.rstrip('/')}/{lk.month_rel(fam, per)}"
+        df = spark.read.parquet(path)
+        cols = [c for c in df.columns if c != PERIOD_COLUMN]
+        frames.append(
+            df.select(
+                F.lit(fam).alias("family"),
+                F.lit(per).alias("period"),
+                F.col("_metadata.file_name").alias("__file"),
+                F.col("_metadata.row_index").alias("__row"),
+                F.array(*[F.col(f"`{c}`") for c in cols]).alias("values"),
+                F.array(*[F.lit(c) for c in cols]).alias("names"),
+            )
+        )
+    if not frames:
+        return spark.createDataFrame(
+            [], "family string, period string, record_no bigint, values array<string>, names array<string>"
+        )
+    allrows = frames[0]
+    for f in frames[1:]:
+        allrows = allrows.unionByName(f)
+    per_file = allrows.groupBy("family", "period", "__file").agg(F.count(F.lit(1)).alias("__n"))
+    w = Window.partitionBy("family", "period").orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select("family", "period", "__file", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
+    return allrows.join(offsets, ["family", "period", "__file"], "inner").select(
+        "family", "period", (F.col("__off") + F.col("__row") + 1).alias("record_no"), "values", "names"
+    )
+
+
+def text_roundtrip_check(d: Deployment, outcomes: DataFrame, dest_root: str) -> DataFrame:
+    """Cells where a published month differs from its source records (none when lossless).
+
+    Compares each converted month's published rows with the source records by
+    record number and column; a differing row count gives one row with
+    column '*'.
+    """
+    spark = d.spark
+    converted = [
+        (r["family"], r["period"])
+        for r in outcomes.where(F.col("upload") & F.col("error").isNull() & ~F.col("reused"))
+        .select("family", "period").collect()
+    ]
+    lake_rows = lake_records(spark, dest_root, converted)
+    keys = spark.createDataFrame(converted, "family string, period string")
+    src = (
+        source_records(d)
+        .join(d.month_digests.select("family", "period", "path"), "path", "inner")
+        .join(keys, ["family", "period"], "left_semi")
+        .select("family", "period", "record_no", F.col("cells").alias("__src"))
+    )
+    j = src.join(lake_rows, ["family", "period", "record_no"], "full")
+    cells = j.where(F.col("__src").isNotNull() & F.col("values").isNotNull()).select(
+        "family", "period", "record_no",
+        F.posexplode(F.arrays_zip(F.col("names").alias("n"), F.col("__src").alias("s"), F.col("values").alias("v")))
+        .alias("i", "z"),
+    ).where(~F.col("z.s").eqNullSafe(F.col("z.v"))).select(
+        "family", "period", "record_no", F.col("z.n").alias("column"),
+        F.col("z.s").alias("source_value"), F.col("z.v").alias("lake_value"),
+    )
+    src_n = src.groupBy("family", "period").agg(F.count(F.lit(1)).alias("__sn"))
+    lake_n = lake_rows.groupBy("family", "period").agg(F.count(F.lit(1)).alias("__ln"))
+    counts = keys.join(src_n, ["family", "period"], "left").join(lake_n, ["family", "period"], "left")
+    count_rows = counts.where(~F.coalesce(F.col("__sn"), F.lit(0)).eqNullSafe(F.coalesce(F.col("__ln"), F.lit(0)))).select(
+        "family", "period", F.lit(None).cast("long").alias("record_no"), F.lit("*").alias("column"),
+        F.coalesce(F.col("__sn"), F.lit(0)).cast("string").alias("source_value"),
+        F.coalesce(F.col("__ln"), F.lit(0)).cast("string").alias("lake_value"),
+    )
+    return cells.unionByName(count_rows)
+
+
+# --- job entry points over a folder of input tables ---------------------------------
 
 def month_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Which months need publishing, why, and the rows and columns each converts to."""
@@ -15,3 +634,133 @@ def month_overview(spark: SparkSession, folder: str) -> DataFrame:
     return d.plan().join(stats, ["family", "period"], "left").select(
         "family", "period", "upload", "reason", "rows", "columns"
     )
+
+
+def run_push(spark: SparkSession, folder: str) -> RunResult:
+    d = Deployment(spark, folder)
+    return publish_push(d, initial_state(d), fresh_roots(spark, "push"))
+
+
+def publish_push_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome per month of an incremental publish into a fresh lake folder."""
+    return run_push(spark, folder).outcomes
+
+
+def summarize_push(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary of an incremental publish."""
+    d = Deployment(spark, folder)
+    from periodlake.plans.views import REQUEST_EXTRA, REQUEST_FIRST, REQUEST_LAST
+
+    requested = [r["period"] for r in planning.month_range(spark, REQUEST_FIRST, REQUEST_LAST).collect()]
+    result = publish_push(d, initial_state(d), fresh_roots(spark, "push"),
+                          requested_periods=requested + [REQUEST_EXTRA])
+    return result.summary
+
+
+def publish_sample_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    d = Deployment(spark, folder)
+    return publish_sample(d, initial_state(d), fresh_roots(spark, "sample")).outcomes
+
+
+def convert_months_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert every month the plan uploads into a fresh build root."""
+    d = Deployment(spark, folder)
+    state = initial_state(d)
+    out, _ = convert_months(d, state, fresh_roots(spark, "convert"), d.plan().where("upload"))
+    return out
+
+
+def write_months_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every convertible landed month into a fresh build root; one row per written month."""
+    d = Deployment(spark, folder)
+    roots = fresh_roots(spark, "write")
+    stats = build_stats(d)
+    keys = stats.select("family", "period")
+    empty_index = spark.createDataFrame([], BUILD_SCHEMA)
+    state = LakeState(d.manifest, empty_index, spark.createDataFrame([], "root string, path string, size bigint"))
+    out, _ = convert_months(d, state, roots, keys, force=True)
+    return out.where(F.col("error").isNull()).select(
+        "family", "period", F.concat(F.lit(roots.build + "/"), month_path(F.col("family"), F.col("period"))).alias(
+            "path"), "rows", "columns"
+    )
+
+
+def sample_then_push(spark: SparkSession, folder: str) -> DataFrame:
+    """A local sample run, then a push that publishes the sampled builds without converting again."""
+    d = Deployment(spark, folder)
+    roots = fresh_roots(spark, "sample-push")
+    sampled = publish_sample(d, initial_state(d), roots)
+    return publish_push(d, sampled.state, roots).outcomes
+
+
+def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a push after its first committed batch, rerun it to completion, then dry-run."""
+    d = Deployment(spark, folder)
+    roots = fresh_roots(spark, "resume")
+    stopped = publish_push(d, initial_state(d), roots, stop_after_batches=1)
+    finished = publish_push(d, stopped.state, roots)
+    return d.plan(finished.state.manifest)
+
+
+FORCED_FAMILY = "beneficios_mantidos_cessados"
+FORCED_PERIODS = ["2026-06", "2026-07"]
+
+
+def republish_forced(spark: SparkSession, folder: str) -> DataFrame:
+    """Forced republish of two months of one family, even when nothing changed."""
+    d = Deployment(spark, folder)
+    result = publish_push(d, initial_state(d), fresh_roots(spark, "forced"), force=True, reconcile=False,
+                          families=[FORCED_FAMILY], periods=FORCED_PERIODS)
+    return result.outcomes.select("family", "period", "upload", "reason", "reused", "error")
+
+
+def reconcile_orphans_push(spark: SparkSession, folder: str) -> DataFrame:
+    """Adopt orphans and persist the manifest snapshot; returns the manifest after it."""
+    d = Deployment(spark, folder)
+    roots = fresh_roots(spark, "reconcile")
+    orphans = upkeep.find_orphans(d.tables.lake_files, d.families, d.manifest)
+    adopted = upkeep.adopt_orphans(orphans, d.single_months, d.tables.digest_registry, d.fingerprint, d.recipe)
+    manifest = settle(upkeep.upsert_manifest(d.manifest, adopted))
+    lk.write_snapshot(manifest, roots.dest, "manifest")
+    return manifest
+
+
+def audit_after_push(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish into a fresh lake, then audit it as a consumer would."""
+    d = Deployment(spark, folder)
+    roots = fresh_roots(spark, "audit")
+    result = publish_push(d, initial_state(d), roots)
+    return audit_published(spark, result.state.manifest, roots.dest)
+
+
+def roundtrip_after_push(spark: SparkSession, folder: str) -> DataFrame:
+    d = Deployment(spark, folder)
+    roots = fresh_roots(spark, "roundtrip")
+    result = publish_push(d, initial_state(d), roots)
+    return text_roundtrip_check(d, result.outcomes, roots.dest)
+
+
+def manifest_changes_of_push(spark: SparkSession, folder: str) -> DataFrame:
+    d = Deployment(spark, folder)
+    before = settle(d.manifest)
+    result = publish_push(d, initial_state(d), fresh_roots(spark, "changes"))
+    return reports.manifest_changes(before, result.state.manifest)
+
+
+def read_family_after_push(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish, then read the largest family back as one table."""
+    d = Deployment(spark, folder)
+    roots = fresh_roots(spark, "family")
+    publish_push(d, initial_state(d), roots)
+    fam = (
+        d.catalog.groupBy("family").count().orderBy(F.desc("count"), "family").first()
+    )
+    return lk.read_family(spark, roots.dest, fam["family"]) if fam else spark.createDataFrame([], "x string")
+
+
+def unchanged_after_second_push(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish twice; the second run's plan (every converted month is unchanged)."""
+    d = Deployment(spark, folder)
+    roots = fresh_roots(spark, "twice")
+    first = publish_push(d, initial_state(d), roots)
+    return d.plan(first.state.manifest).where(F.col("reason") != F.lit(REASON_UNCHANGED))
