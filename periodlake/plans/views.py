@@ -324,3 +324,113 @@ def build_stats(spark: SparkSession, folder: str) -> DataFrame:
     from periodlake.plans.deployment import build_stats as stats
 
     return stats(Deployment(spark, folder))
+
+
+# --- reference SQL -------------------------------------------------------------
+# DuckDB SQL over the input tables (registered as views under their names)
+# that states the result of the queries above where plain SQL can; the tests
+# compare each query with its statement.
+
+MONTH_PATH_SQL = r"'^data/([^/]+)/([^/]+)\.parquet$'"
+
+MANIFEST_AS_READ_SQL = """
+SELECT family, period,
+       coalesce(source_sha256, '') AS source_sha256, coalesce(source_url, '') AS source_url,
+       coalesce(resource_id, '') AS resource_id, rows, columns, parquet_bytes,
+       coalesce(conversion, '') AS conversion, coalesce(adopted, false) AS adopted
+FROM manifest_entries
+"""
+
+BUILD_INDEX_AS_READ_SQL = """
+SELECT family, period, source_sha256, coalesce(source_url, '') AS source_url,
+       coalesce(resource_id, '') AS resource_id, coalesce(rows, 0) AS rows, coalesce(columns, 0) AS columns,
+       coalesce(parquet_bytes, 0) AS parquet_bytes, coalesce(conversion, '') AS conversion,
+       coalesce(built_at, '') AS built_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY family, period ORDER BY coalesce(built_at, '') DESC) AS rn
+  FROM build_records WHERE source_sha256 IS NOT NULL AND source_sha256 <> ''
+) WHERE rn = 1
+"""
+
+PUBLISHED_MONTH_FILES_SQL = f"""
+SELECT path, regexp_extract(path, {MONTH_PATH_SQL}, 1) AS family,
+       regexp_extract(path, {MONTH_PATH_SQL}, 2) AS period, size
+FROM lake_files WHERE root = 'dest' AND regexp_matches(path, {MONTH_PATH_SQL})
+"""
+
+LAKE_PATH_KEYS_SQL = f"""
+SELECT l.root, l.path,
+       CASE WHEN f.family IS NOT NULL THEN regexp_extract(l.path, {MONTH_PATH_SQL}, 1) END AS family,
+       CASE WHEN f.family IS NOT NULL THEN regexp_extract(l.path, {MONTH_PATH_SQL}, 2) END AS period,
+       CASE WHEN f.family IS NOT NULL THEN regexp_extract(l.path, {MONTH_PATH_SQL}, 1) || '/' ||
+            regexp_extract(l.path, {MONTH_PATH_SQL}, 2) END AS key
+FROM lake_files l
+LEFT JOIN families f
+  ON regexp_matches(l.path, {MONTH_PATH_SQL}) AND f.family = regexp_extract(l.path, {MONTH_PATH_SQL}, 1)
+"""
+
+BUILD_CACHE_USAGE_SQL = """
+SELECT count(*) AS files, coalesce(sum(size), 0)::BIGINT AS bytes,
+       coalesce(sum(size), 0) >= 5368709120 AS warn
+FROM lake_files WHERE root = 'build' AND path LIKE '%.parquet'
+"""
+
+RECIPE_CENSUS_SQL = f"""
+SELECT family, conversion, count(*) AS months, count(*) FILTER (WHERE adopted) AS adopted,
+       conversion = 'v1|dtype=str|compression=zstd|period=str' AS current
+FROM ({MANIFEST_AS_READ_SQL}) GROUP BY family, conversion
+"""
+
+LAKE_BYTES_BY_FAMILY_SQL = f"""
+SELECT root, family, count(*) AS files, sum(size)::BIGINT AS bytes
+FROM ({LAKE_PATH_KEYS_SQL}) k JOIN lake_files USING (root, path)
+WHERE key IS NOT NULL GROUP BY root, family
+"""
+
+STALE_MANIFEST_CLAIMS_SQL = f"""
+SELECT m.family, m.period,
+       CASE WHEN l.size IS NULL THEN 'missing_file' ELSE 'size_mismatch' END AS problem,
+       m.parquet_bytes, l.size AS listed_size
+FROM ({MANIFEST_AS_READ_SQL}) m
+LEFT JOIN (SELECT path, max(size) AS size FROM lake_files WHERE root = 'dest' GROUP BY path) l
+  ON l.path = 'data/' || m.family || '/' || m.period || '.parquet'
+WHERE l.size IS NULL OR (m.parquet_bytes IS NOT NULL AND m.parquet_bytes <> l.size)
+"""
+
+PUBLISHED_FAMILIES_SQL = """
+SELECT DISTINCT m.family, f.title, 'data/' || m.family || '/*.parquet' AS data_glob
+FROM manifest_entries m JOIN families f USING (family) ORDER BY 1
+"""
+
+ORPHANED_MONTHS_SQL = f"""
+SELECT k.path, k.family, k.period, l.size
+FROM ({LAKE_PATH_KEYS_SQL}) k JOIN lake_files l USING (root, path)
+WHERE k.root = 'dest' AND k.key IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM manifest_entries m WHERE m.family = k.family AND m.period = k.period)
+ORDER BY k.path
+"""
+
+PRUNABLE_BUILDS_SQL = f"""
+SELECT b.family, b.period, 'data/' || b.family || '/' || b.period || '.parquet' AS path, l.size
+FROM ({BUILD_INDEX_AS_READ_SQL}) b
+JOIN ({MANIFEST_AS_READ_SQL}) m
+  ON m.family = b.family AND m.period = b.period AND m.source_sha256 = b.source_sha256
+JOIN (SELECT path, max(size) AS size FROM lake_files WHERE root = 'build' GROUP BY path) l
+  ON l.path = 'data/' || b.family || '/' || b.period || '.parquet'
+WHERE b.conversion = 'v1|dtype=str|compression=zstd|period=str'
+  AND m.conversion = 'v1|dtype=str|compression=zstd|period=str'
+"""
+
+PRUNE_TOTALS_SQL = f"""
+SELECT count(*) AS files, coalesce(sum(size), 0)::BIGINT AS bytes FROM ({PRUNABLE_BUILDS_SQL})
+"""
+
+MANIFEST_WITH_CURRENT_BUILDS_SQL = f"""
+WITH m AS ({MANIFEST_AS_READ_SQL}),
+     b AS (SELECT * FROM ({BUILD_INDEX_AS_READ_SQL})
+           WHERE conversion = 'v1|dtype=str|compression=zstd|period=str')
+SELECT family, period, source_sha256, source_url, resource_id, rows, columns, parquet_bytes, conversion, false AS adopted
+FROM b
+UNION ALL
+SELECT * FROM m WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.family = m.family AND b.period = m.period)
+"""
