@@ -314,9 +314,6 @@ def _publish_batches(
     committed = 0
     stopped = False
     for key in sorted(by_batch):
-        if stop_after_batches is not None and committed >= stop_after_batches:
-            stopped = True
-            break
         months = by_batch[key]
         run = f"_incoming/{uuid.uuid4().hex[:12]}"
         pairs, moves = [], []
@@ -340,6 +337,10 @@ def _publish_batches(
             [(path, dest.size(path) if dest.exists(path) else size) for _, _, path, size in months],
         )
         committed += 1
+        if stop_after_batches is not None and committed >= stop_after_batches:
+            # The run is stopped right after this commit, before anything else.
+            stopped = True
+            break
     return replace(state, manifest=manifest, lake_files=listing), committed, stopped
 
 
