@@ -82,12 +82,15 @@ def unquoted_fields(text: Column | str, delimiter: Column | str) -> Column:
 
 
 def cells_of(text: Column | str, delimiter: Column | str, width: Column | str) -> Column:
-    """Exactly `width` cells: unquoted fields, empty ones null, missing ones null."""
-    fields = unquoted_fields(text, delimiter)
-    return F.transform(
-        F.sequence(F.lit(1), _c(width)),
-        lambda i: F.nullif(F.try_element_at(fields, i), F.lit("")),
-    )
+    """Exactly `width` cells: unquoted fields, empty ones null, missing ones null.
+
+    The record is split once; the fields are then cut or padded to the width.
+    """
+    w = _c(width)
+    raw = split_fields(text, delimiter)
+    kept = F.transform(F.slice(raw, 1, w), lambda f: F.nullif(unquote(f), F.lit("")))
+    pad = F.array_repeat(F.lit(None).cast("string"), F.greatest(w - F.size(kept), F.lit(0)))
+    return F.concat(kept, pad)
 
 
 def column_names(header: Column | str) -> Column:

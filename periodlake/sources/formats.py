@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from periodlake.functions.joins import bounded_broadcast
 from periodlake.session import settle
 from periodlake.sources import containers, text
 from periodlake.sources.landing import (
@@ -77,7 +78,7 @@ class Landing:
 
     @cached_property
     def text_pieces(self) -> DataFrame:
-        return self.pieces.join(self.text_paths, "path", "left_semi")
+        return self.pieces.join(bounded_broadcast(self.text_paths), "path", "left_semi")
 
     @cached_property
     def text_encodings(self) -> DataFrame:
@@ -100,7 +101,8 @@ class Landing:
         files = self.heads.join(self.lossless.where("lossless").select("path"), "path", "left_semi")
         if require_header:
             files = files.where("has_header")
-        return self.records.join(files.select("path", "delimiter", "header_fields"), "path", "inner").select(
+        files = bounded_broadcast(settle(files.select("path", "delimiter", "header_fields")))
+        return self.records.join(files, "path", "inner").select(
             "path",
             "record_no",
             text.cells_of(F.col("text"), F.col("delimiter"), F.col("header_fields")).alias("cells"),
@@ -159,9 +161,11 @@ class Landing:
         if require_header:
             files = files.where("has_header")
         members = self.archive_status.select("path", "member")
+        files = bounded_broadcast(
+            settle(files.select("path", "delimiter", "header_fields").join(members, "path", "inner"))
+        )
         return (
-            self.member_records.join(files.select("path", "delimiter", "header_fields"), "path", "inner")
-            .join(members, "path", "inner")
+            self.member_records.join(files, "path", "inner")
             .select(
                 "path",
                 "member",

@@ -228,7 +228,9 @@ def text_lines(pieces: DataFrame, encodings: DataFrame) -> DataFrame:
     had a terminator loses it (CR LF or LF).  ``(line_no, sub)`` orders lines
     within a file.  ``encodings`` has path, encoding, has_bom, first_line_no.
     """
-    enc = encodings.select("path", "encoding", "has_bom", "first_line_no")
+    from periodlake.functions.joins import bounded_broadcast
+
+    enc = bounded_broadcast(encodings.select("path", "encoding", "has_bom", "first_line_no"))
     decoded = pieces.join(enc, "path", "inner").select(
         "path",
         "line_no",

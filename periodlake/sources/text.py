@@ -26,6 +26,7 @@ from periodlake.functions.csvtext import (
     split_fields,
     unquoted_fields,
 )
+from periodlake.functions.joins import bounded_broadcast
 from periodlake.functions.sequential import DEFAULT_BLOCK_ROWS
 from periodlake.sources.landing import head_lines, text_lines
 
@@ -105,7 +106,7 @@ def record_texts(
     blk = F.floor(F.col("line_no") / F.lit(block_rows))
     lines = (
         text_lines(pieces, encodings)
-        .join(heads.select("path", "h_line_no", "h_sub"), "path", "inner")
+        .join(bounded_broadcast(heads.select("path", "h_line_no", "h_sub")), "path", "inner")
         .where(
             (F.col("line_no") > F.col("h_line_no"))
             | ((F.col("line_no") == F.col("h_line_no")) & (F.col("sub") > F.col("h_sub")))
@@ -165,7 +166,7 @@ def record_texts(
 
 def lossless_verdicts(records: DataFrame, heads: DataFrame) -> DataFrame:
     """Per file: records, max_fields, lossless and reason (see :func:`check_lossless`)."""
-    counted = records.join(heads.select("path", "delimiter"), "path", "inner").select(
+    counted = records.join(bounded_broadcast(heads.select("path", "delimiter")), "path", "inner").select(
         "path", F.size(split_fields(F.col("text"), F.col("delimiter"))).alias("__n")
     )
     per_file = counted.groupBy("path").agg(
