@@ -245,3 +245,42 @@ def workbook_rows(pieces: DataFrame) -> DataFrame:
     return _per_file(
         pieces, _sheet_rows, "path string, row_order long, row_no long, cells array<string>"
     )
+
+
+# --- one pass over all containers ------------------------------------------------
+
+CONTAINER_SCHEMA = (
+    "kind string, path string, readable boolean, members array<string>, member string, "
+    "line_no long, content binary, row_order long, row_no long, cells array<string>"
+)
+_EMPTY = {"readable": None, "members": None, "member": None, "line_no": None, "content": None,
+          "row_order": None, "row_no": None, "cells": None}
+
+
+def _open_container(path: str, data: bytes, _tag=None) -> Iterator[dict]:
+    """Everything later steps need from one ZIP-signature file, in one reading.
+
+    A 'listing' row with the member names; for a workbook its first sheet's
+    rows ('sheet'); for an archive with exactly one CSV member that member's
+    LF-ended pieces ('member').
+    """
+    try:
+        with zipfile.ZipFile(io.BytesIO(data)) as z:
+            names = [i.filename for i in z.infolist() if not i.is_dir()]
+    except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+        yield {**_EMPTY, "kind": "listing", "path": path, "readable": False, "members": []}
+        return
+    yield {**_EMPTY, "kind": "listing", "path": path, "readable": True, "members": names}
+    if XLSX_WORKBOOK_MEMBER in names:
+        for row in _sheet_rows(path, data):
+            yield {**_EMPTY, "kind": "sheet", **row}
+        return
+    tabular = [n for n in names if n.lower().endswith(".csv")]
+    if len(tabular) == 1:
+        for piece in _member_lines(path, data, tabular[0]):
+            yield {**_EMPTY, "kind": "member", **piece}
+
+
+def scan_containers(pieces: DataFrame) -> DataFrame:
+    """One Python pass over ZIP-signature files; rows tagged by kind (see :func:`_open_container`)."""
+    return _per_file(pieces, _open_container, CONTAINER_SCHEMA)

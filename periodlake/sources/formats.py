@@ -54,11 +54,20 @@ class Landing:
         return fingerprint_sources(self.source_files, self.source_lines, paths)
 
     # --- containers ---------------------------------------------------------
+    @cached_property
+    def containers(self) -> DataFrame:
+        """Member listings, sheet rows and unpacked CSV members of every ZIP-signature file.
+
+        One pass unpacks each container once; the result is staged because the
+        listing, the members and the sheets are all read from it.
+        """
+        pk = self.facts.where(F.col("kind") == "PK").select("path")
+        return settle(containers.scan_containers(self.pieces.join(bounded_broadcast(pk), "path", "left_semi")))
+
     @cached_property
     def archives(self) -> DataFrame:
         """(path, readable, members) of every file with a ZIP signature."""
-        pk = self.facts.where(F.col("kind") == "PK").select("path")
-        return settle(containers.archive_listing(self.pieces.join(pk, "path", "left_semi")))
+        return self.containers.where(F.col("kind") == "listing").select("path", "readable", "members")
 
     @cached_property
     def detected(self) -> DataFrame:
@@ -90,7 +99,9 @@ class Landing:
 
     @cached_property
     def records(self) -> DataFrame:
-        return text.record_texts(self.text_pieces, self.text_encodings, self.heads)
+        # The decoded records are written once: verdicts, cells and conversion
+        # all read them, which costs less than decoding and shuffling twice.
+        return settle(text.record_texts(self.text_pieces, self.text_encodings, self.heads))
 
     @cached_property
     def lossless(self) -> DataFrame:
@@ -126,9 +137,7 @@ class Landing:
 
     @cached_property
     def member_pieces(self) -> DataFrame:
-        # Unpacked members are staged once; every text operator reads them.
-        chosen = self.archive_status.where("accepted").select("path", "member")
-        return settle(containers.member_pieces(self.pieces, chosen))
+        return self.containers.where(F.col("kind") == "member").select("path", "member", "line_no", "content")
 
     @cached_property
     def member_facts(self) -> DataFrame:
@@ -148,8 +157,10 @@ class Landing:
 
     @cached_property
     def member_records(self) -> DataFrame:
-        return text.record_texts(
-            self.member_pieces.select("path", "line_no", "content"), self.member_encodings, self.member_heads
+        return settle(
+            text.record_texts(
+                self.member_pieces.select("path", "line_no", "content"), self.member_encodings, self.member_heads
+            )
         )
 
     @cached_property
@@ -177,9 +188,7 @@ class Landing:
     # --- workbooks ----------------------------------------------------------
     @cached_property
     def workbook_rows(self) -> DataFrame:
-        xlsx = self.detected.where(F.col("detected") == "XLSX").select("path")
-        # Parsed sheet rows are staged once; header finding and reading share them.
-        return settle(containers.workbook_rows(self.pieces.join(xlsx, "path", "left_semi")))
+        return self.containers.where(F.col("kind") == "sheet").select("path", "row_order", "row_no", "cells")
 
     @cached_property
     def workbook_heads(self) -> DataFrame:

@@ -221,12 +221,13 @@ def decode_piece(content: Column, encoding: Column, strip_bom: Column) -> Column
     return F.when(strip_bom & text.startswith("\ufeff"), F.substring(text, 2, 1 << 30)).otherwise(text)
 
 
-def text_lines(pieces: DataFrame, encodings: DataFrame) -> DataFrame:
+def text_lines(pieces: DataFrame, encodings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Physical lines of text files: (path, line_no, sub, text, terminated).
 
     Each piece is decoded with its file's encoding and split at LF; a line that
     had a terminator loses it (CR LF or LF).  ``(line_no, sub)`` orders lines
     within a file.  ``encodings`` has path, encoding, has_bom, first_line_no.
+    Columns named in ``keep`` are carried from the pieces to their lines.
     """
     from periodlake.functions.joins import bounded_broadcast
 
@@ -234,18 +235,20 @@ def text_lines(pieces: DataFrame, encodings: DataFrame) -> DataFrame:
     decoded = pieces.join(enc, "path", "inner").select(
         "path",
         "line_no",
+        *keep,
         decode_piece(
             F.col("content"),
             F.col("encoding"),
             F.col("has_bom") & (F.col("line_no") == F.col("first_line_no")),
         ).alias("__text"),
     )
-    parts = decoded.select("path", "line_no", F.posexplode(F.split("__text", "\n", -1)).alias("sub", "raw"),
+    parts = decoded.select("path", "line_no", *keep, F.posexplode(F.split("__text", "\n", -1)).alias("sub", "raw"),
                            F.size(F.split("__text", "\n", -1)).alias("__n"))
     terminated = F.col("sub") < F.col("__n") - 1
     return parts.where(terminated | (F.col("raw") != "")).select(
         "path",
         "line_no",
+        *keep,
         "sub",
         F.when(terminated, F.regexp_replace("raw", "\r$", "")).otherwise(F.col("raw")).alias("text"),
         terminated.alias("terminated"),

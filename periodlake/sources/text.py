@@ -103,9 +103,13 @@ def record_texts(
     each block.  So a file of any size is numbered by many tasks, with one
     shuffle of its lines.
     """
-    blk = F.floor(F.col("line_no") / F.lit(block_rows))
+    # Pieces are shuffled once, by (path, block), before decoding: both the
+    # per-line window and the per-block table below read this one exchange.
+    keyed = pieces.withColumn("__blk", F.floor(F.col("line_no") / F.lit(block_rows))).repartition(
+        "path", "__blk"
+    )
     lines = (
-        text_lines(pieces, encodings)
+        text_lines(keyed, encodings, keep=("__blk",))
         .join(bounded_broadcast(heads.select("path", "h_line_no", "h_sub")), "path", "inner")
         .where(
             (F.col("line_no") > F.col("h_line_no"))
@@ -113,7 +117,7 @@ def record_texts(
         )
         .select(
             "path",
-            blk.alias("__blk"),
+            "__blk",
             "line_no",
             "sub",
             "text",
