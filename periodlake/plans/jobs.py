@@ -482,9 +482,13 @@ def audit_published(spark: SparkSession, manifest: DataFrame, dest_root: str) ->
             .select(PERIOD_COLUMN, F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("__dir"))
         )
         norm_dirs = present.select("family", "period", "dir")
+        # Bounded per-month facts: a month is well formed in period when every
+        # value is present and its least and greatest values are its period.
         per_month = values.groupBy("__dir").agg(
             F.count(F.lit(1)).alias("rows_read"),
-            F.collect_set(PERIOD_COLUMN).alias("__vals"),
+            F.min(PERIOD_COLUMN).alias("__pmin"),
+            F.max(PERIOD_COLUMN).alias("__pmax"),
+            F.count_if(F.col(PERIOD_COLUMN).isNull()).alias("__pnull"),
         )
         footers = _footer_types(spark, [m[2] for m in months])
         stats = norm_dirs.join(
@@ -493,16 +497,18 @@ def audit_published(spark: SparkSession, manifest: DataFrame, dest_root: str) ->
         ).join(footers, "dir", "left")
     else:
         stats = spark.createDataFrame(
-            [], "family string, period string, dir string, rows_read bigint, __vals array<string>, all_text boolean"
+            [],
+            "family string, period string, dir string, rows_read bigint, __pmin string, __pmax string, "
+            "__pnull bigint, all_text boolean",
         )
     claimed = manifest.select("family", "period", F.col("rows").alias("__mrows"), F.lit(True).alias("__claimed"))
     j = claimed.join(stats, ["family", "period"], "full")
     is_present = F.col("dir").isNotNull()
-    period_ok = F.coalesce(
-        F.forall(
-            F.coalesce(F.col("__vals"), F.array()), lambda v: (v == F.col("period")) & v.rlike(r"^\d{4}-\d{2}$")
-        ),
-        F.lit(True),
+    period_ok = F.when(F.coalesce(F.col("rows_read"), F.lit(0)) == 0, F.lit(True)).otherwise(
+        (F.col("__pnull") == 0)
+        & (F.col("__pmin") == F.col("period"))
+        & (F.col("__pmax") == F.col("period"))
+        & F.col("period").rlike(r"^\d{4}-\d{2}$")
     )
     return j.select(
         "family",

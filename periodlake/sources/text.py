@@ -28,6 +28,7 @@ from periodlake.functions.csvtext import (
 )
 from periodlake.functions.joins import bounded_broadcast
 from periodlake.functions.sequential import DEFAULT_BLOCK_ROWS
+from periodlake.session import settle
 from periodlake.sources.landing import head_lines, text_lines
 
 DIALECT_COLUMNS = ["path", "delimiter", "header_line", "header", "header_fields"]
@@ -40,7 +41,9 @@ def dialect_heads(pieces: DataFrame, encodings: DataFrame) -> DataFrame:
     header's position (h_line_no, h_sub) and has_header (some field among the
     first lines is not empty).
     """
-    heads = head_lines(pieces, encodings)
+    # At most HEAD_LINES rows per file, staged once so that the branches below
+    # read them instead of each scanning the pieces again.
+    heads = settle(head_lines(pieces, encodings))
     first = heads.where(F.col("line") == 1).select("path", pick_delimiter(F.col("text")).alias("delimiter"))
     with_d = heads.join(first, "path", "inner").withColumn(
         "__fields", unquoted_fields(F.col("text"), F.col("delimiter"))
