@@ -16,8 +16,9 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from periodlake.constants import BATCH_MAX_BYTES, BATCH_MAX_FILES, PERIOD_COLUMN, REASON_UNCHANGED
 from periodlake.functions.csvtext import column_names
@@ -523,8 +524,12 @@ def audit_published(spark: SparkSession, manifest: DataFrame, dest_root: str) ->
     )
 
 
-def _footer_types(spark: SparkSession, dirs: list[str]) -> DataFrame:
-    """(dir, all_text): whether every column of each month's files is a string, from the footers."""
+def _footers(spark: SparkSession, dirs: list[str]) -> DataFrame:
+    """(dir, all_text, names) of each month folder, read from the Parquet footers on the executors.
+
+    ``all_text`` says whether every column of every file is a string;
+    ``names`` are the columns of the folder's first file in name order.
+    """
     from periodlake.session import ship_package
 
     ship_package(spark)
@@ -535,54 +540,77 @@ def _footer_types(spark: SparkSession, dirs: list[str]) -> DataFrame:
         import pyarrow.parquet as pq
 
         for batch in batches:
-            out_dirs, out_ok = [], []
+            out_dirs, out_ok, out_names = [], [], []
             for d in batch.column("dir").to_pylist():
                 fs, base = pafs.FileSystem.from_uri(d)
-                ok = True
-                for info in fs.get_file_info(pafs.FileSelector(base)):
+                ok, names = True, None
+                infos = sorted(fs.get_file_info(pafs.FileSelector(base)), key=lambda i: i.base_name)
+                for info in infos:
                     if info.type == pafs.FileType.File and info.base_name.endswith(".parquet"):
                         with fs.open_input_file(info.path) as f:
                             schema = pq.read_schema(f)
                         ok = ok and all(pa.types.is_string(t) or pa.types.is_large_string(t) for t in schema.types)
+                        if names is None:
+                            names = list(schema.names)
                 out_dirs.append(d)
                 out_ok.append(ok)
-            yield pa.RecordBatch.from_pydict({"dir": out_dirs, "all_text": out_ok})
+                out_names.append(names or [])
+            yield pa.RecordBatch.from_pydict({"dir": out_dirs, "all_text": out_ok, "names": out_names})
 
     df = spark.createDataFrame([(x,) for x in dirs], "dir string")
-    return df.repartition(min(len(dirs), spark.sparkContext.defaultParallelism)).mapInArrow(
-        check, "dir string, all_text boolean"
+    return df.repartition(max(1, min(len(dirs), spark.sparkContext.defaultParallelism))).mapInArrow(
+        check, "dir string, all_text boolean, names array<string>"
     )
 
 
+def _footer_types(spark: SparkSession, dirs: list[str]) -> DataFrame:
+    """(dir, all_text): whether every column of each month's files is a string, from the footers."""
+    return _footers(spark, dirs).select("dir", "all_text")
+
+
+def _local_path(col: Column) -> Column:
+    """A file URI or path with any ``file:`` scheme reduced to a plain absolute path."""
+    return F.regexp_replace(col, "^file:/+", "/")
+
+
 def lake_records(spark: SparkSession, dest_root: str, months: list[tuple[str, str]]) -> DataFrame:
-    """(family, period, record_no, values) of published months, values in column order after the period.
+    """(family, period, record_no, values, names) of published months, values in column order after the period.
 
-    record_no is the row's position in its month: files in name order (the
-    writer's range order), rows in file order.  Offsets come from per-file
-    counts, so no window spans a whole month.
+    Months that share a column layout are read by one scan, so the plan grows
+    with the number of layouts, not months.  record_no is the row's position
+    in its month: files in name order (the writer's range order), rows in
+    file order.  Offsets come from per-file counts, so no window spans a
+    whole month.
     """
+    empty = "family string, period string, record_no bigint, values array<string>, names array<string>"
+    if not months:
+        return spark.createDataFrame([], empty)
+    dirs = {f"{dest_root.rstrip('/')}/{lk.month_rel(fam, per)}": (fam, per) for fam, per in months}
+    # One row per month reaches the driver: its folder and column names.
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for r in _footers(spark, list(dirs)).collect():
+        cols = tuple(n for n in r["names"] if n != PERIOD_COLUMN)
+        layouts.setdefault(cols, []).append(r["dir"])
+    keys = F.broadcast(spark.createDataFrame(
+        [(d, fam, per) for d, (fam, per) in dirs.items()], "__mdir string, family string, period string"
+    ).select(_local_path(F.col("__mdir")).alias("__mdir"), "family", "period"))
     frames = []
-    for fam, per in months:
-        path = f"{dest_root.rstrip('/')}/{lk.month_rel(fam, per)}"
-        df = spark.read.parquet(path)
-        cols = [c for c in df.columns if c != PERIOD_COLUMN]
+    for cols, ds in sorted(layouts.items()):
+        schema = StructType([StructField(c, StringType()) for c in cols])
+        df = spark.read.schema(schema).parquet(*ds)
         frames.append(
             df.select(
-                F.lit(fam).alias("family"),
-                F.lit(per).alias("period"),
+                _local_path(F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")).alias("__mdir"),
                 F.col("_metadata.file_name").alias("__file"),
                 F.col("_metadata.row_index").alias("__row"),
-                F.array(*[F.col(f"`{c}`") for c in cols]).alias("values"),
+                F.array(*[F.col("`" + c.replace("`", "``") + "`") for c in cols]).alias("values"),
                 F.array(*[F.lit(c) for c in cols]).alias("names"),
             )
         )
-    if not frames:
-        return spark.createDataFrame(
-            [], "family string, period string, record_no bigint, values array<string>, names array<string>"
-        )
     allrows = frames[0]
     for f in frames[1:]:
         allrows = allrows.unionByName(f)
+    allrows = allrows.join(keys, "__mdir", "inner").drop("__mdir")
     per_file = allrows.groupBy("family", "period", "__file").agg(F.count(F.lit(1)).alias("__n"))
     w = Window.partitionBy("family", "period").orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("family", "period", "__file", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))

@@ -54,6 +54,29 @@ def test_roundtrip_is_lossless(spark, pushed):
     assert jobs.text_roundtrip_check(d, result.outcomes, roots.dest).count() == 0
 
 
+def test_lake_records_match_months_read_one_by_one(spark, pushed):
+    d, roots, result = pushed
+    converted = sorted((r.family, r.period) for r in result.outcomes.where(
+        F.col("upload") & F.col("error").isNull() & ~F.col("reused")).collect())
+    got = {}
+    for r in jobs.lake_records(spark, roots.dest, converted).collect():
+        got.setdefault((r.family, r.period), []).append((r.record_no, list(r.values), list(r.names)))
+    for fam, per in converted:
+        month = spark.read.parquet(f"{roots.dest}/{lk.month_rel(fam, per)}")
+        names = [c for c in month.columns if c != "periodo_referencia"]
+        files = sorted({r.f for r in month.select(F.col("_metadata.file_name").alias("f")).collect()})
+        expected = []
+        for name in files:
+            rows = month.where(F.col("_metadata.file_name") == name).select(
+                F.col("_metadata.row_index").alias("i"), *[F.col(f"`{c}`") for c in names]
+            ).collect()
+            expected.extend([list(r)[1:] for r in sorted(rows, key=lambda r: r.i)])
+        have = sorted(got.get((fam, per), []))
+        assert [h[0] for h in have] == list(range(1, len(expected) + 1))
+        assert [h[1] for h in have] == expected
+        assert all(h[2] == names for h in have)
+
+
 def test_audit(spark, pushed):
     d, roots, result = pushed
     rows = jobs.audit_published(spark, result.state.manifest, roots.dest).collect()
