@@ -238,8 +238,10 @@ def convert_months(
     )
     records = settle(records)
     # Data is in place; now the index records that claim it.
-    index = settle(upkeep.upsert_manifest(state.build_index, records.select(*BUILD_COLUMNS)))
-    lk.write_snapshot(index, roots.build, "index")
+    target = lk.write_snapshot(upkeep.upsert_manifest(state.build_index, records.select(*BUILD_COLUMNS)),
+                               roots.build, "index")
+    # The snapshot just written is the new index; reading it back cuts the lineage.
+    index = spark.read.schema(BUILD_SCHEMA).parquet(target).select(*BUILD_COLUMNS)
     listing = _with_files(
         state.lake_files, "build", [(lk.month_rel(m["family"], m["period"]), m["parquet_bytes"]) for m in written]
     )
@@ -314,6 +316,7 @@ def _publish_batches(
     listing = state.lake_files
     committed = 0
     stopped = False
+    copied: list[tuple[str, int]] = []
     for key in sorted(by_batch):
         months = by_batch[key]
         run = f"_incoming/{uuid.uuid4().hex[:12]}"
@@ -331,17 +334,18 @@ def _publish_batches(
         # The batch's data has landed: claim it in a new manifest snapshot.
         keys = spark.createDataFrame([(f, p) for f, p, _, _ in months], "family string, period string")
         claimed = entries.join(keys, ["family", "period"], "left_semi")
-        manifest = settle(upkeep.upsert_manifest(manifest, claimed.select(*MANIFEST_COLUMNS)))
-        lk.write_snapshot(manifest, roots.dest, "manifest")
-        listing = _with_files(
-            listing, "dest",
-            [(path, dest.size(path) if dest.exists(path) else size) for _, _, path, size in months],
-        )
+        target = lk.write_snapshot(upkeep.upsert_manifest(manifest, claimed.select(*MANIFEST_COLUMNS)),
+                                   roots.dest, "manifest")
+        # The snapshot just written is the new manifest; reading it back cuts the lineage.
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(target).select(*MANIFEST_COLUMNS)
+        copied.extend((path, dest.size(path) if dest.exists(path) else size) for _, _, path, size in months)
         committed += 1
         if stop_after_batches is not None and committed >= stop_after_batches:
             # The run is stopped right after this commit, before anything else.
             stopped = True
             break
+    if copied:
+        listing = _with_files(listing, "dest", copied)
     return replace(state, manifest=manifest, lake_files=listing), committed, stopped
 
 
