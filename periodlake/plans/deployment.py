@@ -8,6 +8,7 @@ plans that read them stay small.
 
 from __future__ import annotations
 
+import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,19 @@ class Deployment:
     def landing(self) -> Landing:
         return Landing(self.tables.source_files, self.tables.source_lines)
 
+    def restricted_to(self, paths: DataFrame) -> Deployment:
+        """This deployment with its landing view limited to ``paths`` (a ``path`` column).
+
+        Catalog, control tables and digests are shared; everything derived
+        from the landing (formats, heads, records, verdicts) covers only those
+        files, so a run that converts a few months reads and parses only them.
+        """
+        sub = copy.copy(self)
+        sub.__dict__ = {k: v for k, v in self.__dict__.items() if k not in ("landing", "all_fingerprints")}
+        listed = self.tables.source_files.join(paths.select("path"), "path", "left_semi")
+        sub.__dict__["landing"] = Landing(listed, self.tables.source_lines)
+        return sub
+
     @cached_property
     def month_digests(self) -> DataFrame:
         """Single-resource months with the digest of their landed file."""

@@ -103,7 +103,7 @@ def _failure_reasons(d: Deployment) -> DataFrame:
 
 
 def _write_months(
-    spark: SparkSession, d: Deployment, todo: list[dict], records: DataFrame, build_root: str
+    spark: SparkSession, todo: list[dict], records: DataFrame, build_root: str
 ) -> tuple[list[dict], list[dict]]:
     """Write months grouped by layout; returns (written, failed) month dicts.
 
@@ -189,10 +189,19 @@ def convert_months(
     reusable = planning.reusable_builds(d.month_digests, state.build_index, state.lake_files, d.recipe)
     if force:
         reusable = reusable.withColumn("reusable", F.lit(False))
-    files = convertible_files(d.landing).select(
+    # Only the files of months that will really be converted are read and
+    # parsed: an incremental run costs its changed months, not the landing.
+    need = settle(
+        months.join(reusable.select("family", "period", "reusable"), ["family", "period"], "left")
+        .where(~F.coalesce(F.col("reusable"), F.lit(False)) & F.col("path").isNotNull())
+        .select("path")
+        .distinct()
+    )
+    work = d.restricted_to(need)
+    files = convertible_files(work.landing).select(
         "path", "rows", "columns", column_names(F.col("header")).alias("names")
     )
-    failures = _failure_reasons(d)
+    failures = _failure_reasons(work)
     joined = settle(
         months.join(reusable, ["family", "period"], "left")
         .join(files, "path", "left")
@@ -214,7 +223,7 @@ def convert_months(
         .select("family", "period", "path", "names", "rows", "columns")
         .collect()
     ]
-    written, failed = _write_months(spark, d, todo, source_records(d), roots.build) if todo else ([], [])
+    written, failed = _write_months(spark, todo, source_records(work), roots.build) if todo else ([], [])
 
     built_at = _now()
     new_records = spark.createDataFrame(
@@ -638,8 +647,9 @@ def text_roundtrip_check(d: Deployment, outcomes: DataFrame, dest_root: str) ->
     ]
     lake_rows = lake_records(spark, dest_root, converted)
     keys = spark.createDataFrame(converted, "family string, period string")
+    paths = d.month_digests.join(keys, ["family", "period"], "left_semi").select("path")
     src = (
-        source_records(d)
+        source_records(d.restricted_to(paths))
         .join(d.month_digests.select("family", "period", "path"), "path", "inner")
         .join(keys, ["family", "period"], "left_semi")
         .select("family", "period", "record_no", F.col("cells").alias("__src"))

@@ -81,3 +81,16 @@ def test_header_names(spark, landed):
         fields.sort()
         raws = [f[1] for f in fields]
         assert [f[2] for f in fields] == brute.column_names(raws)
+
+
+def test_restricted_landing_judges_files_as_the_whole_landing(spark):
+    from periodlake.plans.deployment import Deployment, file_verdicts
+
+    d = Deployment(spark, data_dir("sf0.001"))
+    full = {r["path"]: r.asDict() for r in file_verdicts(d).collect()}
+    chosen = sorted(full)[::3]
+    paths = spark.createDataFrame([(p,) for p in chosen], "path string")
+    part = {r["path"]: r.asDict() for r in file_verdicts(d.restricted_to(paths)).collect()}
+    assert set(part) == set(chosen)
+    for p in chosen:
+        assert part[p] == full[p], p
