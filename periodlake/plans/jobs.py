@@ -198,10 +198,14 @@ def convert_months(
         .distinct()
     )
     work = d.restricted_to(need)
-    files = convertible_files(work.landing).select(
-        "path", "rows", "columns", column_names(F.col("header")).alias("names")
-    )
-    failures = _failure_reasons(work)
+    if need.limit(1).count():
+        files = convertible_files(work.landing).select(
+            "path", "rows", "columns", column_names(F.col("header")).alias("names")
+        )
+        failures = _failure_reasons(work)
+    else:
+        files = spark.createDataFrame([], "path string, rows bigint, columns bigint, names array<string>")
+        failures = spark.createDataFrame([], "path string, error string")
     joined = settle(
         months.join(reusable, ["family", "period"], "left")
         .join(files, "path", "left")
