@@ -8,11 +8,12 @@ slices is the same.  Candidates are then compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from periodlake.llm.common import mix, python_ready, read_table, stage, window_hashes, word_hashes
@@ -55,9 +56,9 @@ def signatures(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
 
     Sets of sizes a and b link only if they differ in at most
     (100 - percent) / (100 + percent) * (a + b) shingles.  With more slices
-    than that, at least ``spare + 1`` slices are the same.  An empty slice is
-    a signature only for sets with more than ``spare`` of them, since other
-    sets that are alike share a slice with shingles.
+    than that, at least ``spare + 1`` slices are the same.  So each set can do
+    without its ``spare`` slices of fewest shingles: of the slices that two
+    similar sets share, both keep the fullest.
     """
     sizes = np.diff(first)
     lows = [1]
@@ -71,7 +72,7 @@ def signatures(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
     for band in (own_band, own_band + 1):
         largest = lows[band + 1] - 1
         differ = 2 * largest * (100 - percent) // (100 + percent)
-        spare = 2 + differ // 16
+        spare = 2 + differ // 2
         slices = np.where((differ > 0) & (sizes > 0), differ + 1 + spare, 0)
         base = np.concatenate([[0], np.cumsum(slices)])
         used = slices[owner] > 0
@@ -79,9 +80,11 @@ def signatures(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
         sums, counts = np.zeros(base[-1], np.uint64), np.bincount(slot, minlength=base[-1])
         np.add.at(sums, slot, spread[used])
         whose = np.repeat(np.arange(len(sizes)), slices)
-        empty = np.bincount(whose[counts == 0], minlength=len(sizes))
         number = np.arange(base[-1]) - base[whose]
-        keep = (counts > 0) | (empty > spare)[whose]
+        least = np.zeros(len(sizes), np.int64)
+        some = slices > 0
+        least[some] = counts[np.lexsort([counts, whose])][(base[:-1] + spare)[some]]
+        keep = counts >= least[whose]
         label = mix((band[whose] * 2**32 + number).astype(np.uint64) + np.uint64(1))
         found.append(mix(sums + label)[keep])
         owners.append(whose[keep])
@@ -234,14 +237,28 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     near = components(_candidates(docs, words, percent, 2 + total // SHARD_SIGNATURES))
 
-    # One text for each set that has a candidate, in cells of bounded size.
+    # One text for each set that has a candidate.  Linked sets lie in the same or neighbouring
+    # bands of size; each band of a group of candidates is cut into parts of bounded size.
     members = near.union(near.select("root", "root").distinct())
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / CELL_ROWS).alias("parts"))
-    chosen = sets.where("n_shingles > 0 and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    chosen = chosen.join(members, chosen["key"] == members["node"]).join(sizes, "root").select("doc_id", "key", "root", "parts")
-    texts = docs.join(chosen, "doc_id").withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
-    cells = texts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
-        "root", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("k"), "key", "text")
+    band = F.floor(F.log(F.col("n_shingles")) / math.log(102 / percent))
+    chosen = sets.where("n_shingles > 0 and doc_id is not null").groupBy("key", band.alias("band")).agg(F.min("doc_id").alias("doc_id"))
+    chosen = stage(chosen.join(members, chosen["key"] == members["node"]).select("doc_id", "key", "root", "band"), "candidates")
+    sizes = chosen.groupBy("root", "band").agg(F.ceil(F.count("*") / CELL_ROWS).alias("parts"))
+    by_band = Window.partitionBy("root").orderBy("band").rangeBetween
+    sizes = sizes.select("root", "band", "parts", *[
+        F.coalesce(F.sum("parts").over(by_band(d, d)), F.lit(0)).alias(name) for d, name in [(-1, "below"), (1, "above")]])
+    texts = docs.join(chosen.join(sizes, ["root", "band"]), "doc_id").withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
+
+    def with_parts(count: str, cell: Callable[[Column], tuple]) -> Column:
+        """Cells of a text with each of the ``count`` parts of a band: band and part of the one, then of the other."""
+        every = F.filter(F.sequence(F.lit(0).cast("long"), F.col(count)), lambda x: x < F.col(count))
+        return F.transform(every, lambda x: F.struct(*[c.cast("long").alias(n) for c, n in zip(cell(x), "abcd", strict=True)]))
+
+    own, part = F.col("band"), F.col("part")
+    cells = texts.select("root", "key", "text", F.explode_outer(F.concat(
+        with_parts("parts", lambda x: (own, F.least(part, x), own, F.greatest(part, x))),
+        with_parts("below", lambda x: (own - 1, x, own, part)),
+        with_parts("above", lambda x: (own, part, own + 1, x)))).alias("cell"))
 
     def compare(table: pa.Table) -> pa.Table:
         values, first = shingle_sets(table.column("text"), words)
@@ -250,7 +267,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         a, b = np.nonzero(np.triu(100 * shared >= percent * (size[:, None] + size[None, :] - shared), 1))
         return _link_table(keys[a], keys[b])
 
-    links = components(cells.groupBy("root", "i", "k").applyInArrow(compare, "a long, b long"))
+    links = components(cells.groupBy("root", "cell").applyInArrow(compare, "a long, b long"))
     linked = sets.where("n_shingles > 0").join(links, sets["key"] == links["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "key").alias("root"))
     names = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
