@@ -17,7 +17,8 @@ LOWER[65:91] += 32
 
 _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
-_BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)[LOWER]
+_BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+_FOLDED_CODES = _BYTE_CODES[LOWER]
 _powers: list[np.ndarray] = []
 
 
@@ -94,6 +95,14 @@ def word_spans(raw: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, ends, np.searchsorted(starts, rows)
 
 
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+    """64-bit hashes of the strings from ``starts`` to ``ends`` in ``raw``; equal strings have equal hashes."""
+    power, inverse = _power_tables(len(raw) + 1)
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(codes[raw] * power[: len(raw)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of each word, A-Z lower-cased, and the n+1 offsets of the rows' words.
 
@@ -108,13 +117,9 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         base = starts[at]
         to = max(at + 1, int(np.searchsorted(ends, base + _BLOCK, "right")))
         size = int(ends[to - 1] - base)
-        power, inverse = _power_tables(size + 1)
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[raw[base : base + size]] * power[:size], out=sums[1:])
-        s, e = starts[at:to] - base, ends[at:to] - base
-        out[at:to] = (sums[e] - sums[s]) * inverse[s]
+        out[at:to] = span_hashes(raw[base : base + size], starts[at:to] - base, ends[at:to] - base, _FOLDED_CODES)
         at = to
-    return mix(out), first
+    return out, first
 
 
 def window_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 from periodlake.llm import repeats
 from tests.conftest import data_dir
@@ -20,11 +21,40 @@ def plain_removal(rows):
     return out
 
 
+def removal(docs, **settings):
+    return {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest())
+            for r in repeats.remove_repeats(docs, **settings).collect()}
+
+
+def test_strings_that_start_earlier():
+    dice = random.Random(5)
+    texts = ["".join(dice.choice("ab") for _ in range(150)).encode() for _ in range(4)]
+    texts += [texts[0][20:] + texts[1], b"z" * 130, texts[1][:120] + b"z" * 101]
+    seen, expected, at = set(), [], 0
+    for text in texts:
+        for k in range(len(text) - 99):
+            if text[k : k + 100] in seen:
+                expected.append(at + k)
+            seen.add(text[k : k + 100])
+        at += len(text) + 1
+    assert repeats.repeated_strings(texts).tolist() == expected
+
+
+def test_a_phrase_with_many_surroundings_is_spread_over_units(spark):
+    dice = random.Random(7)
+    phrase = "this phrase of some forty letters stands everywhere"
+    words = ["".join(dice.choice("abcdefgh") for _ in range(40)) for _ in range(12)]
+    rows = [(i, f"{dice.choice(words)} {dice.choice(words)} {phrase} {dice.choice(words)} {dice.choice(words)}") for i in range(300)]
+    rows += [(7, rows[7][1]), (None, rows[9][1])]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    expected = plain_removal([(-1 if i is None else i, text) for i, text in rows[:7] + rows[8:]])
+    expected[None] = expected.pop(-1)
+    assert removal(docs, unit_bytes=1000) == removal(docs) == expected
+
+
 def test_removal_equals_a_dictionary_of_strings(spark):
     docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").select("doc_id", "text")
     odd = [(-1, None), (-2, ""), (-3, "ab" * 300), (-4, "é" * 99), (-5, "x" * 99), (-6, "x" * 100), (-7, "x" * 101)]
     docs = docs.union(spark.createDataFrame(odd, docs.schema))
-    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest())
-           for r in repeats.remove_repeats(docs).collect()}
-    assert got == plain_removal([tuple(r) for r in docs.collect()])
+    assert removal(docs) == plain_removal([tuple(r) for r in docs.collect()])
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
