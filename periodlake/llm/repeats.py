@@ -25,8 +25,8 @@ LENGTH = 100
 ANCHOR = 32
 CHUNK_BYTES = 1 << 20  # text hashed at a time
 BATCH_BYTES = 16 << 20  # text whose stretches are compared before they travel
-SHARD_BYTES = 8 << 20  # text whose anchors one group holds
-UNIT_BYTES = 1 << 20  # text of one transform
+SHARD_BYTES = 1 << 20  # text whose anchors one group holds
+UNIT_BYTES = 1 << 17  # text of one transform; an anchor with up to 32 times as much has its own
 NO_ID = -(2**63)
 SEPARATOR = 0xFF  # no byte of UTF-8
 
@@ -157,7 +157,7 @@ def _judge(table: pa.Table, unit_bytes: int) -> pa.Table:
         size = np.bincount(group, (count + LENGTH) * (first & several)).astype(np.int64)
         number = 1 + (np.cumsum(size) - size) // unit_bytes + (table.column("shard")[0].as_py() << 24)
         strings = np.bincount(group, count * first).astype(np.int64)
-        number = np.where(size > 8 * unit_bytes, -1 - strings * LENGTH // unit_bytes, number)
+        number = np.where(size > 32 * unit_bytes, -1 - strings * LENGTH // unit_bytes, number)
         unit = np.where(first, number[group], 0)
         keep = ~first | several
         doc, start, count, unit = doc[keep], start[keep], count[keep], unit[keep]

@@ -49,7 +49,7 @@ def test_a_phrase_with_many_surroundings_is_spread_over_units(spark):
     docs = spark.createDataFrame(rows, "doc_id int, text string")
     expected = plain_removal([(-1 if i is None else i, text) for i, text in rows[:7] + rows[8:]])
     expected[None] = expected.pop(-1)
-    assert removal(docs, unit_bytes=1000) == removal(docs) == expected
+    assert removal(docs, unit_bytes=100) == removal(docs) == expected
 
 
 def test_removal_equals_a_dictionary_of_strings(spark):
