@@ -162,7 +162,7 @@ def _write_months(
                     write_group([m], f"layout-{i}-month-{j}", i)
                     written.append(m)
                 except Exception as exc:
-                    m["error"] = f"write failed: {str(exc).strip().splitlines()[0][:200]}"
+                    m["error"] = f"write failed: {str(exc).strip()}"
                     failed.append(m)
     if lake.exists(run):
         lake.delete(run)
@@ -175,6 +175,7 @@ def convert_months(
     roots: Roots,
     uploads: DataFrame,
     force: bool = False,
+    need_files: bool = False,
 ) -> tuple[DataFrame, LakeState]:
     """Convert the given months into the build root, reusing valid builds unless forced.
 
@@ -183,17 +184,27 @@ def convert_months(
     parquet_bytes, error) and the state with the new builds indexed.  A month
     that is not landed or does not convert gets an error and nothing is
     written under its name; the others proceed.
+
+    The listing decides which builds are valid.  With ``need_files``, as for
+    publishing, a listed build whose file is absent from the build root is
+    converted again from its source, or fails like any other month.
     """
     spark = d.spark
     months = uploads.select("family", "period").distinct().join(d.month_digests, ["family", "period"], "left")
     reusable = planning.reusable_builds(d.month_digests, state.build_index, state.lake_files, d.recipe)
     if force:
         reusable = reusable.withColumn("reusable", F.lit(False))
+    if need_files:
+        present = spark.createDataFrame(lk.month_keys(lk.LakeFS(spark, roots.build)), "family string, period string")
+        reusable = reusable.join(present.withColumn("__file", F.lit(True)), ["family", "period"], "left")
+    else:
+        reusable = reusable.withColumn("__file", F.lit(True))
+    reusable = reusable.withColumn("ready", F.col("reusable") & F.coalesce("__file", F.lit(False))).drop("__file")
     # Only the files of months that will really be converted are read and
     # parsed: an incremental run costs its changed months, not the landing.
     need = settle(
-        months.join(reusable.select("family", "period", "reusable"), ["family", "period"], "left")
-        .where(~F.coalesce(F.col("reusable"), F.lit(False)) & F.col("path").isNotNull())
+        months.join(reusable.select("family", "period", "ready"), ["family", "period"], "left")
+        .where(~F.coalesce(F.col("ready"), F.lit(False)) & F.col("path").isNotNull())
         .select("path")
         .distinct()
     )
@@ -222,7 +233,7 @@ def convert_months(
     # One row per month reaches the driver: the conversion work list.
     todo = [
         r.asDict()
-        for r in joined.where(~F.coalesce("reusable", F.lit(False)) & F.col("names").isNotNull()
+        for r in joined.where(~F.coalesce("ready", F.lit(False)) & F.col("names").isNotNull()
                               & F.coalesce("landed", F.lit(False)))
         .select("family", "period", "path", "names", "rows", "columns")
         .collect()
@@ -265,9 +276,9 @@ def convert_months(
     )
     fresh = records.select("family", "period", F.col("rows").alias("__nrows"), F.col("columns").alias("__ncols"),
                            F.col("parquet_bytes").alias("__nbytes"))
-    reused = F.coalesce(F.col("reusable"), F.lit(False))
+    ready = F.coalesce(F.col("ready"), F.lit(False))
     error = (
-        F.when(reused, F.lit(None))
+        F.when(ready, F.lit(None))
         .when(F.col("landed").isNull(), F.lit("period claimed by several resources or not in the catalog"))
         .when(~F.col("landed"), F.lit("source not downloaded"))
         .when(F.col("__werr").isNotNull(), F.col("__werr"))
@@ -277,10 +288,10 @@ def convert_months(
     outcomes = outcomes.select(
         "family",
         "period",
-        reused.alias("reused"),
-        F.when(reused, F.col("__brows")).otherwise(F.col("__nrows")).alias("rows"),
-        F.when(reused, F.col("__bcols")).otherwise(F.col("__ncols")).alias("columns"),
-        F.when(reused, F.col("__bbytes")).otherwise(F.col("__nbytes")).alias("parquet_bytes"),
+        (F.coalesce(F.col("reusable"), F.lit(False)) & error.isNull()).alias("reused"),
+        F.when(ready, F.col("__brows")).otherwise(F.col("__nrows")).alias("rows"),
+        F.when(ready, F.col("__bcols")).otherwise(F.col("__ncols")).alias("columns"),
+        F.when(ready, F.col("__bbytes")).otherwise(F.col("__nbytes")).alias("parquet_bytes"),
         error.alias("error"),
     )
     return settle(outcomes), new_state
@@ -335,10 +346,9 @@ def _publish_batches(
         run = f"_incoming/{uuid.uuid4().hex[:12]}"
         pairs, moves = [], []
         for fam, per, path, _size in months:
-            if build.exists(path):
-                staged = f"{run}/{fam}/{per}.parquet"
-                pairs.append((build.path(path), dest.path(staged)))
-                moves.append((staged, path))
+            staged = f"{run}/{fam}/{per}.parquet"
+            pairs.append((build.path(path), dest.path(staged)))
+            moves.append((staged, path))
         lk.copy_trees(spark, pairs)
         for staged, final in moves:
             dest.replace_dir(staged, final)
@@ -351,7 +361,7 @@ def _publish_batches(
                                    roots.dest, "manifest")
         # The snapshot just written is the new manifest; reading it back cuts the lineage.
         manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(target).select(*MANIFEST_COLUMNS)
-        copied.extend((path, dest.size(path) if dest.exists(path) else size) for _, _, path, size in months)
+        copied.extend((path, dest.size(path)) for _, _, path, _ in months)
         committed += 1
         if stop_after_batches is not None and committed >= stop_after_batches:
             # The run is stopped right after this commit, before anything else.
@@ -411,7 +421,7 @@ def publish_push(
         plan = plan.where(F.col("period").isin(periods))
     plan = settle(plan)
 
-    converted, state = convert_months(d, state, roots, plan.where("upload"), force=force)
+    converted, state = convert_months(d, state, roots, plan.where("upload"), force=force, need_files=True)
     ok = converted.where(F.col("error").isNull())
 
     # Manifest rows of the months to publish: fresh builds and reused ones alike.
@@ -432,6 +442,8 @@ def publish_push(
         plan.join(converted, ["family", "period"], "left")
         .join(adopted.select("family", "period", F.lit(True).alias("__adopted")), ["family", "period"], "left")
         .join(notes, ["family", "period"], "left")
+        .join(state.build_index.select("family", "period", F.col("parquet_bytes").alias("__built_bytes")),
+              ["family", "period"], "left")
         .select(
             "family",
             "period",
@@ -441,7 +453,7 @@ def publish_push(
             F.coalesce(F.col("__adopted"), F.lit(False)).alias("adopted"),
             F.when(F.col("upload"), F.col("error")).alias("error"),
             "note",
-            F.when(F.col("upload"), F.col("parquet_bytes")).alias("parquet_bytes"),
+            F.when(F.col("upload"), F.col("parquet_bytes")).otherwise(F.col("__built_bytes")).alias("parquet_bytes"),
         )
     )
     outcomes = settle(outcomes)

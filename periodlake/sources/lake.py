@@ -138,8 +138,10 @@ def staged_months(lake: LakeFS, staging_rel: str) -> dict[tuple[str, str], str]:
     return out
 
 
-def read_month(spark: SparkSession, root: str, family: str, period: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{month_rel(family, period)}")
+def month_keys(lake: LakeFS) -> list[tuple[str, str]]:
+    """(family, period) of every month whose files stand under the root of ``lake``."""
+    return [(family, name.removesuffix(".parquet")) for family in lake.children("data")
+            for name in lake.children(f"data/{family}") if name.endswith(".parquet")]
 
 
 def read_family(spark: SparkSession, root: str, family: str, periods: list[str] | None = None) -> DataFrame:

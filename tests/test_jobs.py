@@ -28,11 +28,11 @@ def test_push_outcomes(spark, pushed):
             # Adopted months are planned against the manifest with the adoption merged in.
             assert r.upload == plan[key].upload and r.reason == plan[key].reason
         if r.upload and r.error is None:
-            assert key in stats or r.reused
+            assert key in stats
         if r.upload and key in plan and plan[key].reason != "not_downloaded" and key in stats:
             assert r.error is None
-        if r.upload and key not in stats and not r.reused:
-            assert r.error is not None
+        if r.upload and key not in stats:
+            assert r.error is not None and not r.reused
 
 
 def test_every_claim_has_its_data(spark, pushed):
@@ -40,7 +40,7 @@ def test_every_claim_has_its_data(spark, pushed):
     dest = lk.LakeFS(spark, roots.dest)
     build = lk.LakeFS(spark, roots.build)
     converted = [(r.family, r.period) for r in result.outcomes.where(
-        F.col("upload") & F.col("error").isNull() & ~F.col("reused")).collect()]
+        F.col("upload") & F.col("error").isNull()).collect()]
     assert converted
     for fam, per in converted:
         assert build.exists(lk.month_rel(fam, per))
@@ -112,10 +112,13 @@ def test_resume_after_stop(spark):
     stopped = jobs.publish_push(d, jobs.initial_state(d), roots, stop_after_batches=1)
     assert stopped.status == "interrupted"
     dest = lk.LakeFS(spark, roots.dest)
-    for r in stopped.state.manifest.collect():
-        listed = stopped.state.lake_files.where(
-            (F.col("root") == "dest") & (F.col("path") == lk.month_rel(r.family, r.period))).count()
-        assert listed or dest.exists(lk.month_rel(r.family, r.period))
+    before = {tuple(r) for r in jobs.initial_state(d).manifest.select("family", "period", "source_sha256").collect()}
+    adopted = {(r.family, r.period) for r in stopped.outcomes.where("adopted").collect()}
+    written = [r for r in stopped.state.manifest.collect()
+               if (r.family, r.period, r.source_sha256) not in before and (r.family, r.period) not in adopted]
+    assert written
+    for r in written:
+        assert dest.exists(lk.month_rel(r.family, r.period))
     finished = jobs.publish_push(d, stopped.state, roots)
     final = {(r.family, r.period): r.reason for r in d.plan(finished.state.manifest).collect()}
     for r in build_stats(d).collect():
