@@ -1,9 +1,10 @@
 """Group documents whose sets of word shingles are alike, losing no link.
 
-Candidates come from partition signatures: the shingles are dealt into more
-slices than two similar sets can differ in, so similar sets have a slice in
-common.  Sets are compared within bands of similar size, where the number of
-slices is the same.  Candidates are then compared exactly.
+Candidates come from partition signatures: the shingles are dealt into parts,
+and each part into pieces, so that similar sets of neighbouring bands of size
+have all pieces but one of some part in common.  Sets that signatures connect
+form groups; fresh signatures within each group split it further.  What is
+still together is compared exactly.
 """
 
 from __future__ import annotations
@@ -51,39 +52,46 @@ def _set_keys(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def signatures(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(values: np.ndarray, first: np.ndarray, percent: int, pieces: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of each set, and the number of the set that has them.
 
-    Sets of sizes a and b link only if they differ in at most
-    (100 - percent) / (100 + percent) * (a + b) shingles.  With more slices
-    than that, at least ``spare + 1`` slices are the same.  So each set can do
-    without its ``spare`` slices of fewest shingles: of the slices that two
-    similar sets share, both keep the fullest.
+    Two linked sets, the smaller one in a band of sizes up to ``top``, differ in
+    at most ``top * (100 - percent) / percent`` shingles.  The shingles are dealt
+    into more parts than half of that, so some parts differ in one shingle at
+    most.  Each part is dealt into ``pieces``, and each choice of all pieces but
+    one is a signature: such parts have a choice in common.
+
+    With a few parts more, at least ``common`` signatures are the same.  So a set
+    can do without its ``common - 1`` signatures of fewest shingles: of those
+    that two linked sets share, both keep the fullest.  Few unlike sets share
+    full signatures.  Another number of pieces deals the shingles anew.
     """
     sizes = np.diff(first)
+    values = mix(values ^ np.uint64(pieces))
+    spread = mix(values)
     lows = [1]
-    while lows[-1] <= 2 * sizes.max(initial=1):
+    while lows[-1] <= sizes.max(initial=1):
         lows.append(lows[-1] * 100 // percent + 1)
     lows = np.array([*lows, lows[-1] * 100 // percent + 1])
+    own_band = np.searchsorted(lows, np.maximum(sizes, 1), "right") - 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
     found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    own_band = np.searchsorted(lows, np.maximum(sizes, 1), "right") - 1
-    spread = mix(values)
-    for band in (own_band, own_band + 1):
-        largest = lows[band + 1] - 1
-        differ = 2 * largest * (100 - percent) // (100 + percent)
-        spare = 2 + differ // 2
-        slices = np.where((differ > 0) & (sizes > 0), differ + 1 + spare, 0)
-        base = np.concatenate([[0], np.cumsum(slices)])
-        used = slices[owner] > 0
-        slot = base[owner[used]] + (values[used] % slices[owner[used]].astype(np.uint64)).astype(np.int64)
-        sums, counts = np.zeros(base[-1], np.uint64), np.bincount(slot, minlength=base[-1])
+    for band in (own_band - 1, own_band):
+        differ = (lows[band + 1] - 1) * (100 - percent) // percent
+        parts = np.where((band >= 0) & (sizes > 0) & (differ > 0), np.maximum(differ // 2 + 1, differ * 3 // 5), 0)
+        common = np.maximum(2 * parts - differ, pieces * parts - (pieces - 1) * differ)
+        base = np.concatenate([[0], np.cumsum(parts)])
+        used = parts[owner] > 0
+        of, value = parts[owner[used]].astype(np.uint64), values[used]
+        slot = (base[owner[used]] + (value % of).astype(np.int64)) * pieces + (value // of % np.uint64(pieces)).astype(np.int64)
+        sums, counts = np.zeros(base[-1] * pieces, np.uint64), np.bincount(slot, minlength=base[-1] * pieces)
         np.add.at(sums, slot, spread[used])
-        whose = np.repeat(np.arange(len(sizes)), slices)
-        number = np.arange(base[-1]) - base[whose]
+        sums, counts = ((x.sum(1, keepdims=True) - x).ravel() for x in (sums.reshape(-1, pieces), counts.reshape(-1, pieces)))
+        whose = np.repeat(np.arange(len(sizes)), parts * pieces)
+        number = np.arange(len(whose)) - pieces * base[whose]
         least = np.zeros(len(sizes), np.int64)
-        some = slices > 0
-        least[some] = counts[np.lexsort([counts, whose])][(base[:-1] + spare)[some]]
+        some = parts > 0
+        least[some] = counts[np.lexsort([counts, whose])][(pieces * base[:-1] + common - 1)[some]]
         keep = counts >= least[whose]
         label = mix((band[whose] * 2**32 + number).astype(np.uint64) + np.uint64(1))
         found.append(mix(sums + label)[keep])
@@ -123,8 +131,25 @@ def _link_table(a: np.ndarray, b: np.ndarray) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _candidates(docs: DataFrame, words: int, percent: int, shards: int) -> DataFrame:
-    """Links (a, b) between set keys that connect all sets with a signature in common.
+def _pack(found: np.ndarray, shard: int, shards: int) -> bytes:
+    """Sorted signatures of one shard in 40 bits each, highest bytes first, as those compress.
+
+    A shard has about a million signatures, so few unlike ones become equal;
+    they only add candidates.
+    """
+    low = (found - np.uint64(shard) * np.uint64(2**64 // shards)) * np.uint64(shards)
+    return low.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].T.tobytes()
+
+
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    """Signatures of one shard as comparable numbers."""
+    out = np.zeros((sum(map(len, packed)) // 5, 8), np.uint8)
+    out[:, 3:] = np.concatenate([np.zeros((0, 5), np.uint8), *[np.frombuffer(x, np.uint8).reshape(5, -1).T for x in packed]])
+    return out.view(">u8").ravel().astype(np.uint64)
+
+
+def _candidates(docs: DataFrame, words: int, percent: int, shards: int, pieces: int) -> DataFrame:
+    """Links (a, b) between set keys that connect all sets of ``docs`` (root, text) with a root and a signature in common.
 
     Within a batch of documents, sets with the same signature are linked to
     the first of them, and only that one travels on, so that a signature of
@@ -139,7 +164,8 @@ def _candidates(docs: DataFrame, words: int, percent: int, shards: int) -> DataF
             pick = np.isin(np.arange(len(first) - 1), once)
             sizes = np.diff(first)
             chosen = np.concatenate([[0], np.cumsum(sizes[pick])])
-            found, owner = signatures(values[np.repeat(pick, sizes)], chosen, percent)
+            found, owner = signatures(values[np.repeat(pick, sizes)], chosen, percent, pieces)
+            found = mix(found ^ batch.column("root").to_numpy().view(np.uint64)[pick][owner])
             keys = _set_keys(values, first)[pick][owner]
             order = np.lexsort([keys, found])
             found, keys = found[order], keys[order]
@@ -151,18 +177,18 @@ def _candidates(docs: DataFrame, words: int, percent: int, shards: int) -> DataF
             for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 lead = leads[a:b]
                 here = forest(leader[a:b][~lead], keys[a:b][~lead])
-                rows.append((shard, found[a:b][lead].tobytes(), keys[a:b][lead].tobytes(), here[0].tobytes(), here[1].tobytes()))
+                rows.append((shard, _pack(found[a:b][lead], shard, shards), keys[a:b][lead].tobytes(), here[0].tobytes(), here[1].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["shard", "found", "keys", "a", "b"])
 
     def link(table: pa.Table) -> pa.Table:
-        found, keys, a, b = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in
-                             [("found", np.uint64), ("keys", np.int64), ("a", np.int64), ("b", np.int64)])
+        found = _unpack(table.column("found").to_pylist())
+        keys, a, b = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ["keys", "a", "b"])
         order = np.lexsort([keys, found])
         found, keys = found[order], keys[order]
         same = np.flatnonzero((found[1:] == found[:-1]) & (keys[1:] != keys[:-1]))
         return _link_table(np.concatenate([a, keys[same]]), np.concatenate([b, keys[same + 1]]))
 
-    dealt = docs.select("text").mapInArrow(deal, "shard long, found binary, keys binary, a binary, b binary")
+    dealt = docs.select("root", "text").mapInArrow(deal, "shard long, found binary, keys binary, a binary, b binary")
     return dealt.groupBy("shard").applyInArrow(link, "a long, b long")
 
 
@@ -235,19 +261,27 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     kind = docs.schema["doc_id"].dataType.simpleString()
     sets = stage(docs.mapInArrow(measure, f"doc_id {kind}, n_shingles long, key long"), "shingle-sets")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    near = components(_candidates(docs, words, percent, 2 + total // SHARD_SIGNATURES))
+    shards = 2 + total // SHARD_SIGNATURES
+
+    def groups(of: DataFrame, pieces: int) -> DataFrame:
+        near = components(_candidates(of, words, percent, shards, pieces))
+        return near.union(near.select("root", "root").distinct())
 
-    # One text for each set that has a candidate.  Linked sets lie in the same or neighbouring
-    # bands of size; each band of a group of candidates is cut into parts of bounded size.
-    members = near.union(near.select("root", "root").distinct())
+    # One text for each set that has a candidate, in groups that are then split by fresh signatures.
+    members = groups(docs.withColumn("root", F.lit(0).cast("long")), 3)
     band = F.floor(F.log(F.col("n_shingles")) / math.log(102 / percent))
     chosen = sets.where("n_shingles > 0 and doc_id is not null").groupBy("key", band.alias("band")).agg(F.min("doc_id").alias("doc_id"))
-    chosen = stage(chosen.join(members, chosen["key"] == members["node"]).select("doc_id", "key", "root", "band"), "candidates")
+    chosen = chosen.join(members, chosen["key"] == members["node"]).select("doc_id", "key", "root", "band")
+    chosen = stage(docs.join(chosen, "doc_id"), "candidates")
+    members = groups(chosen, 4)
+    chosen = chosen.drop("root").join(members, chosen["key"] == members["node"]).drop("node")
+
+    # Linked sets lie in the same or neighbouring bands of size; each band of a group is cut into parts of bounded size.
     sizes = chosen.groupBy("root", "band").agg(F.ceil(F.count("*") / CELL_ROWS).alias("parts"))
     by_band = Window.partitionBy("root").orderBy("band").rangeBetween
     sizes = sizes.select("root", "band", "parts", *[
         F.coalesce(F.sum("parts").over(by_band(d, d)), F.lit(0)).alias(name) for d, name in [(-1, "below"), (1, "above")]])
-    texts = docs.join(chosen.join(sizes, ["root", "band"]), "doc_id").withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
+    texts = chosen.join(sizes, ["root", "band"]).withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
 
     def with_parts(count: str, cell: Callable[[Column], tuple]) -> Column:
         """Cells of a text with each of the ``count`` parts of a band: band and part of the one, then of the other."""
@@ -255,14 +289,14 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         return F.transform(every, lambda x: F.struct(*[c.cast("long").alias(n) for c, n in zip(cell(x), "abcd", strict=True)]))
 
     own, part = F.col("band"), F.col("part")
-    cells = texts.select("root", "key", "text", F.explode_outer(F.concat(
+    cells = texts.select("root", "text", F.explode_outer(F.concat(
         with_parts("parts", lambda x: (own, F.least(part, x), own, F.greatest(part, x))),
         with_parts("below", lambda x: (own - 1, x, own, part)),
         with_parts("above", lambda x: (own, part, own + 1, x)))).alias("cell"))
 
     def compare(table: pa.Table) -> pa.Table:
         values, first = shingle_sets(table.column("text"), words)
-        size, keys = np.diff(first), table.column("key").to_numpy()
+        size, keys = np.diff(first), _set_keys(values, first)
         shared = _shared(values, first)
         a, b = np.nonzero(np.triu(100 * shared >= percent * (size[:, None] + size[None, :] - shared), 1))
         return _link_table(keys[a], keys[b])

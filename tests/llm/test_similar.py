@@ -48,8 +48,8 @@ def test_groups_equal_all_pairs(spark, monkeypatch, words, percent):
     assert got == plain_groups([tuple(r) for r in docs.collect()], words, percent)
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_similar_sets_share_a_signature(percent):
+@pytest.mark.parametrize(("percent", "pieces"), [(80, 3), (85, 3), (80, 4), (85, 4)])
+def test_similar_sets_share_a_signature(percent, pieces):
     rng = np.random.default_rng(percent)
     for size in [*range(1, 60), 300, 1000]:
         a = rng.integers(1, 2**63, size, dtype=np.uint64)
@@ -57,7 +57,7 @@ def test_similar_sets_share_a_signature(percent):
             b = np.concatenate([a[:kept], rng.integers(1, 2**63, rng.integers(0, size - kept + 1), dtype=np.uint64)])
             both = len(np.intersect1d(a, b))
             if both < size and 100 * both >= percent * (len(a) + len(b) - both):
-                found, owner = similar.signatures(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), percent)
+                found, owner = similar.signatures(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), percent, pieces)
                 assert np.intersect1d(found[owner == 0], found[owner == 1]).size, (size, kept)
 
 
@@ -75,3 +75,12 @@ def test_long_words_and_rows_hash_alike():
     texts = ["x" * 3_000_000 + " b c d e", "b c d e " + "x" * 3_000_000]
     values, first = similar.shingle_sets(pa.array(texts), 4)
     assert np.intersect1d(values[: first[1]], values[first[1] :]).size == 1
+
+
+def test_packed_signatures_stay_apart():
+    found = np.sort(np.random.default_rng(3).integers(0, 2**64, 30_000, dtype=np.uint64))
+    width = 2**64 // 3
+    for shard in range(3):
+        own = found[(found >= shard * width) & (found < (shard + 1) * width)]
+        back = similar._unpack([similar._pack(own[:100], shard, 3), similar._pack(own[100:], shard, 3), b""])
+        assert len(np.unique(back)) == len(own) and (np.diff(back.astype(float)) > 0).all()
