@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from periodlake.constants import DELIMITERS
 
-# Stands in for a delimiter inside quotes while a record is split.  It is a
-# private-use code point, so it does not occur in published open data.
+# While a record is split, _MASK + "1" stands for a delimiter inside quotes and
+# _MASK + "0" for the character _MASK itself, so every text comes back exactly.
 _MASK = "\ue000"
 
 
@@ -61,13 +61,13 @@ def split_fields(text: Column | str, delimiter: Column | str) -> Column:
     d = _c(delimiter)
     masked = F.array_join(
         F.transform(
-            F.split(t, '"', -1),
-            lambda s, i: F.when(i % 2 == 1, F.replace(s, d, F.lit(_MASK))).otherwise(s),
+            F.split(F.replace(t, F.lit(_MASK), F.lit(_MASK + "0")), '"', -1),
+            lambda s, i: F.when(i % 2 == 1, F.replace(s, d, F.lit(_MASK + "1"))).otherwise(s),
         ),
         '"',
     )
-    parts = F.split(masked, F.concat(F.lit(r"\Q"), d, F.lit(r"\E")), -1)
-    return F.transform(parts, lambda f: F.replace(f, F.lit(_MASK), d))
+    parts = F.split(masked, F.concat(F.lit("\\"), d), -1)
+    return F.transform(parts, lambda f: F.replace(F.replace(f, F.lit(_MASK + "1"), d), F.lit(_MASK + "0"), F.lit(_MASK)))
 
 
 def unquote(field: Column) -> Column:

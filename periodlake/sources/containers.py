@@ -18,8 +18,10 @@ and writing stay in Spark.
 from __future__ import annotations
 
 import io
+import lzma
 import re
 import zipfile
+import zlib
 from collections.abc import Callable, Iterator
 from xml.etree import ElementTree
 
@@ -253,6 +255,9 @@ CONTAINER_SCHEMA = (
     "kind string, path string, readable boolean, members array<string>, member string, "
     "line_no long, content binary, row_order long, row_no long, cells array<string>"
 )
+# What damaged, encrypted or malformed containers raise while they are read.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, ElementTree.ParseError,
+           OSError, EOFError, ValueError, LookupError, RuntimeError)
 _EMPTY = {"readable": None, "members": None, "member": None, "line_no": None, "content": None,
           "row_order": None, "row_no": None, "cells": None}
 
@@ -262,23 +267,30 @@ def _open_container(path: str, data: bytes, _tag=None) -> Iterator[dict]:
 
     A 'listing' row with the member names; for a workbook its first sheet's
     rows ('sheet'); for an archive with exactly one CSV member that member's
-    LF-ended pieces ('member').
+    LF-ended pieces ('member').  Contents are read through once before any row
+    is passed on (checksums come last), so a damaged file gives only an
+    unreadable listing and the other files go on.
     """
+    def contents(names: list[str]) -> Iterator[dict]:
+        if XLSX_WORKBOOK_MEMBER in names:
+            for row in _sheet_rows(path, data):
+                yield {**_EMPTY, "kind": "sheet", **row}
+            return
+        tabular = [n for n in names if n.lower().endswith(".csv")]
+        if len(tabular) == 1:
+            for piece in _member_lines(path, data, tabular[0]):
+                yield {**_EMPTY, "kind": "member", **piece}
+
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as z:
             names = [i.filename for i in z.infolist() if not i.is_dir()]
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+        for _ in contents(names):
+            pass
+    except _DAMAGE:
         yield {**_EMPTY, "kind": "listing", "path": path, "readable": False, "members": []}
         return
     yield {**_EMPTY, "kind": "listing", "path": path, "readable": True, "members": names}
-    if XLSX_WORKBOOK_MEMBER in names:
-        for row in _sheet_rows(path, data):
-            yield {**_EMPTY, "kind": "sheet", **row}
-        return
-    tabular = [n for n in names if n.lower().endswith(".csv")]
-    if len(tabular) == 1:
-        for piece in _member_lines(path, data, tabular[0]):
-            yield {**_EMPTY, "kind": "member", **piece}
+    yield from contents(names)
 
 
 def scan_containers(pieces: DataFrame) -> DataFrame:

@@ -218,7 +218,7 @@ def decode_piece(content: Column, encoding: Column, strip_bom: Column) -> Column
         .when(encoding == "cp1252", _cp1252_translate(latin))
         .otherwise(latin)
     )
-    return F.when(strip_bom & text.startswith("\ufeff"), F.substring(text, 2, 1 << 30)).otherwise(text)
+    return F.when(strip_bom & text.startswith("\ufeff"), F.substring(text, F.lit(2), F.length(text))).otherwise(text)
 
 
 def text_lines(pieces: DataFrame, encodings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -250,7 +250,7 @@ def text_lines(pieces: DataFrame, encodings: DataFrame, keep: tuple[str, ...] =
         "line_no",
         *keep,
         "sub",
-        F.when(terminated, F.regexp_replace("raw", "\r$", "")).otherwise(F.col("raw")).alias("text"),
+        F.when(terminated, F.regexp_replace("raw", r"\r\z", "")).otherwise(F.col("raw")).alias("text"),
         terminated.alias("terminated"),
     )
 
