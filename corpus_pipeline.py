@@ -1,7 +1,7 @@
 """Turn raw documents into packed training sequences, stage by stage.
 
 Each stage reads what the one before it kept, as Parquet, and passes on whole
-documents: good wording, one of each group of near duplicates, no benchmark
+documents: good wording without insults, one of each group of near duplicates, no benchmark
 questions, no personal values.  The last stage places them in sequences.
 """
 
@@ -16,8 +16,9 @@ from periodlake.llm.common import read_table, stage
 
 
 def keep_good_wording(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return quality.keep_good(docs, quality.fit_ratio(docs, quality.trusted_documents(spark, sf_dir)))
+    """Drop documents that the quality rules reject, and toxic ones."""
+    toxic_words = quality.fit_toxic_words(docs, read_table(spark, sf_dir, "labels"))
+    return quality.keep_good(docs, quality.fit_ratio(docs, quality.trusted_documents(spark, sf_dir)), toxic_words=toxic_words)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

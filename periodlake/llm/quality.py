@@ -3,12 +3,16 @@
 Words and word pairs are hashed into a fixed number of buckets.  Two
 multinomials over the buckets, one of trusted documents and one of the whole
 corpus, give each document a log-likelihood ratio per n-gram.  Documents that
-are too short, too repetitive or score below the threshold are rejected.
-Everything is DataFrame expressions; only counts per bucket are shuffled.
+are too short, too repetitive or score below the threshold are rejected.  Toxic
+documents are often well written, so they are told apart by single words that
+labelled toxic documents use and labelled clean ones do not.  Everything is
+DataFrame expressions; only counts per bucket and per word are aggregated.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +27,9 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
+MIN_TOXIC_DOCS = 5  # labelled toxic documents that a toxic word stands in, at least
+BROADCAST_LABELS = 4_000_000  # up to so many labels travel to the texts, not the texts to them
+TOXIC_RATIO = 50  # how much more often it stands in toxic documents than in clean ones, at least
 _SPACES = " \t\n\x0b\x0c\r"
 
 
@@ -117,35 +124,56 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     return np.log(table[0] / table[0].sum()) - np.log(table[1] / table[1].sum())
 
 
-def _judged(docs: DataFrame, ratio: np.ndarray, threshold: float) -> DataFrame:
-    """``docs`` with its counts, score and verdict; it has no column of those names."""
+def _letters_only(text: Column) -> Column:
+    """Lower-case runs of letters, so that an insult counts with any capitals and punctuation."""
+    return F.split(F.lower(text), "[^\\p{L}]+")
+
+
+def fit_toxic_words(docs: DataFrame, labels: DataFrame) -> list[str]:
+    """Words that mark toxic documents, learned from every labelled one (``labels``: doc_id, toxic)."""
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    toxic, clean = labels.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") != 1)).first()
+    labels = F.broadcast(labels) if toxic + clean <= BROADCAST_LABELS else labels
+    words = docs.select("doc_id", "text").join(labels, "doc_id").select(
+        "toxic", F.explode_outer(F.array_distinct(_letters_only(F.col("text")))).alias("word"))
+    counts = words.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") != 1).alias("good"))
+    marks = counts.where((F.col("word") != "") & (F.col("bad") >= MIN_TOXIC_DOCS)
+                         & (F.col("bad") * float(clean) >= F.col("good") * float(TOXIC_RATIO * toxic)))
+    return sorted(r["word"] for r in marks.select("word").collect())
+
+
+def _judged(docs: DataFrame, ratio: np.ndarray, threshold: float, toxic_words: Sequence[str]) -> DataFrame:
+    """``docs`` with its counts, score and verdicts; it has no column of those names."""
     weights = F.expr("cast(split('" + ",".join(f"{x:.4f}" for x in ratio) + "', ',') as array<double>)")
     total = F.aggregate("buckets", F.lit(0.0), lambda s, b: s + F.get(weights, b))
+    toxic = F.arrays_overlap(_letters_only(F.col("text")), F.split(F.lit(" ".join(toxic_words)), " ")) if toxic_words else F.lit(False)
     docs = with_buckets(with_rules(with_words(docs)))
     # A filter on the verdict must not move below the arrays: Spark would compute them anew
     # for each element.  It never moves below a row number.
     docs = docs.withColumns({
-        "score": F.when(F.col("n_words") > 0, total / F.size("buckets")), "row": F.monotonically_increasing_id()})
+        "score": F.when(F.col("n_words") > 0, total / F.size("buckets")),
+        "toxic": F.coalesce(toxic, F.lit(False)), "row": F.monotonically_increasing_id()})
     good = ~F.col("base_failed") & (F.col("score") >= threshold) & (F.col("row") >= 0)
     return docs.withColumn("kept", F.coalesce(good, F.lit(False)))
 
 
-def judge_quality(docs: DataFrame, ratio: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
-    """Counts, score and verdict of every whole text of ``docs`` (doc_id, text); other columns are ignored.
+def judge_quality(docs: DataFrame, ratio: np.ndarray, threshold: float = THRESHOLD, toxic_words: Sequence[str] = ()) -> DataFrame:
+    """Counts, score and verdicts of every whole text of ``docs`` (doc_id, text); other columns are ignored.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, score (mean ratio of its n-grams; null
-    without words) and kept.  A null text has no words and is rejected.
-    Repeated rows are judged alike.
+    without words), kept (by its wording alone) and toxic (it holds one of
+    ``toxic_words``).  A null text has no words and is rejected.  Repeated
+    rows are judged alike.
     """
-    return _judged(docs.select("doc_id", "text"), ratio, threshold).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept")
+    return _judged(docs.select("doc_id", "text"), ratio, threshold, toxic_words).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept", "toxic")
 
 
-def keep_good(docs: DataFrame, ratio: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
+def keep_good(docs: DataFrame, ratio: np.ndarray, threshold: float = THRESHOLD, toxic_words: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps and does not find toxic, with all their columns."""
     whole = docs.select("text", F.struct("*").alias("document"))
-    return _judged(whole, ratio, threshold).where("kept").select("document.*")
+    return _judged(whole, ratio, threshold, toxic_words).where("kept and not toxic").select("document.*")
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,6 +182,7 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality counts and verdict of every document, against the labelled good ones."""
+    """Quality counts and verdicts of every document, against the labelled ones."""
     docs = read_table(spark, folder, "documents")
-    return judge_quality(docs, fit_ratio(docs, trusted_documents(spark, folder)))
+    toxic_words = fit_toxic_words(docs, read_table(spark, folder, "labels"))
+    return judge_quality(docs, fit_ratio(docs, trusted_documents(spark, folder)), toxic_words=toxic_words)

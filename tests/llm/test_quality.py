@@ -50,3 +50,16 @@ def test_rows_keep_their_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == [(1, text, 5, "a"), (1, text, 6, "b")]
     assert quality.keep_good(docs.limit(0), np.zeros(quality.BUCKETS)).count() == 0
+
+
+def test_toxic_documents_go(spark):
+    folder = data_dir("sf0.1")
+    docs = spark.read.parquet(folder + "/documents.parquet")
+    labels = spark.read.parquet(folder + "/labels.parquet")
+    words = quality.fit_toxic_words(docs, labels.where("doc_id % 2 = 0"))
+    other = labels.where("doc_id % 2 = 1 and quality = 1")
+    kept = quality.keep_good(docs.join(other, "doc_id"), np.zeros(quality.BUCKETS), toxic_words=words).groupBy("toxic").count()
+    fine = quality.keep_good(docs.join(other, "doc_id"), np.zeros(quality.BUCKETS)).groupBy("toxic").count()
+    kept, fine = ({r["toxic"]: r["count"] for r in x.collect()} for x in (kept, fine))
+    assert kept.get(1, 0) < 0.15 * fine[1] and kept[0] > 0.97 * fine[0]
+    assert quality.fit_toxic_words(docs, labels.limit(0)) == []
