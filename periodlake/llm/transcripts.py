@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from math import log
 
 import pyarrow as pa
@@ -95,7 +96,7 @@ def format_transcripts(lines: DataFrame) -> DataFrame:
         rows = sorted(table.select(["conv_id", "turn", "role", "text"]).to_pylist(),
                       key=lambda r: (r["turn"] or 0, r["text"] or "", r["role"] or ""))
         turns = parse_turns([(r["role"], r["text"]) for r in rows])
-        part = [sum(m == n for m, _, _ in turns[max(0, i - 1000) : i]) for i, (n, _, _) in enumerate(turns)]
+        part = [k for _, own in groupby(turns, lambda turn: turn[0]) for k, _ in enumerate(own)]
         return pa.table({
             "conv_id": pa.array([rows[n]["conv_id"] for n, _, _ in turns], table.schema.field("conv_id").type),
             "turn": pa.array([rows[n]["turn"] for n, _, _ in turns], table.schema.field("turn").type),

@@ -47,3 +47,11 @@ def test_odd_rows(spark):
                                  "conv_id long, turn long, role string, text string, part int")
     assert t.format_transcripts(rows).count() == 3
     assert t.format_transcripts(rows.limit(0)).count() == 0
+
+
+def test_turns_of_a_long_row_keep_their_order(spark):
+    # A made-up transcript in one row, and a short one after it.
+    text = "\n".join(f"{'Human' if i % 2 == 0 else 'Bot'}: line {i}" for i in range(2500))
+    rows = spark.createDataFrame([(1, 0, None, text), (1, 1, "user", "end")], "conv_id long, turn long, role string, text string")
+    got = sorted((r["turn"], r["part"], r["rendered"].split("\n")[1]) for r in t.format_transcripts(rows).collect())
+    assert got == [(0, i, f"line {i}") for i in range(2500)] + [(1, 0, "end")]
