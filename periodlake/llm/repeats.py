@@ -140,13 +140,14 @@ def _deal(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordB
 def _judge(table: pa.Table, unit_bytes: int) -> pa.Table:
     """Repeats (unit 0) among the stretches of one shard, and those whose text must be compared, by unit.
 
-    An anchor with too much text for one transform has a unit below 0: the
-    number of units, negated, over which its single strings are spread.
+    An anchor with too much text for one transform has units of its own below
+    0: ``unit`` is the first of them and ``spread`` their number, over which
+    its single strings are dealt out.
     """
     doc, start, count, anchor, run = (
         np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in
         [("doc", np.int64), ("start", np.int32), ("count", np.int32), ("anchor", np.uint64), ("run", np.uint64)])
-    unit = np.zeros(len(doc), np.int64)
+    unit, spread = np.zeros(len(doc), np.int64), np.ones(len(doc), np.int64)
     if len(anchor):
         order = np.lexsort([start, doc, run, anchor])
         doc, start, count, anchor, run = (part[order] for part in (doc, start, count, anchor, run))
@@ -155,13 +156,16 @@ def _judge(table: pa.Table, unit_bytes: int) -> pa.Table:
         first[1:] = (np.diff(group) != 0) | (run[1:] != run[:-1])
         several = np.bincount(group, first)[group] > 1
         size = np.bincount(group, (count + LENGTH) * (first & several)).astype(np.int64)
-        number = 1 + (np.cumsum(size) - size) // unit_bytes + (table.column("shard")[0].as_py() << 24)
+        shard = table.column("shard")[0].as_py() << 24
+        number = 1 + (np.cumsum(size) - size) // unit_bytes + shard
         strings = np.bincount(group, count * first).astype(np.int64)
-        number = np.where(size > 32 * unit_bytes, -1 - strings * LENGTH // unit_bytes, number)
-        unit = np.where(first, number[group], 0)
+        large = size > 32 * unit_bytes
+        units = np.where(large, 1 + strings * LENGTH // unit_bytes, 0)
+        number = np.where(large, -1 - shard - (np.cumsum(units) - units), number)
+        unit, spread = np.where(first, number[group], 0), units[group]
         keep = ~first | several
-        doc, start, count, unit = doc[keep], start[keep], count[keep], unit[keep]
-    return pa.table({"doc": doc, "start": start, "count": count, "unit": unit})
+        doc, start, count, unit, spread = doc[keep], start[keep], count[keep], unit[keep], spread[keep]
+    return pa.table({"doc": doc, "start": start, "count": count, "unit": unit, "spread": spread})
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +181,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     continue
                 at = np.arange(count)
                 own = span_hashes(np.frombuffer(raw, np.uint8)[start : start + count + LENGTH - 1], at, at + LENGTH)
-                rows.extend((-1 - int(h) % -unit, doc, start + k, raw[start + k : start + k + LENGTH]) for k, h in enumerate(own))
+                rows.extend((unit - int(h) % one["spread"], doc, start + k, raw[start + k : start + k + LENGTH]) for k, h in enumerate(own))
         columns = zip(*rows, strict=True) if rows else [[]] * 4
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)],
@@ -243,9 +247,9 @@ def remove_repeats(docs: DataFrame, unit_bytes: int = UNIT_BYTES) -> DataFrame:
 
     dealt = docs.mapInArrow(lambda batches: _deal(batches, shards),
                             "shard long, doc binary, start binary, count binary, anchor binary, run binary")
-    judged = stage(dealt.groupBy("shard").applyInArrow(lambda table: _judge(table, unit_bytes), "doc long, start int, count int, unit long"), "repeats")
+    judged = stage(dealt.groupBy("shard").applyInArrow(lambda table: _judge(table, unit_bytes), "doc long, start int, count int, unit long, spread long"), "repeats")
 
-    open_ = judged.where("unit <> 0").groupBy("doc").agg(F.collect_list(F.struct("start", "count", "unit")).alias("listed"))
+    open_ = judged.where("unit <> 0").groupBy("doc").agg(F.collect_list(F.struct("start", "count", "unit", "spread")).alias("listed"))
     parts = docs.join(open_, "doc").select("doc", "text", "listed").mapInArrow(_texts, "unit long, doc long, start int, part binary")
     shared = parts.groupBy("unit").applyInArrow(_expand, "doc long, start int, count int")
 

@@ -1,5 +1,8 @@
 import hashlib
 import random
+from collections import Counter
+
+import pyarrow as pa
 
 from periodlake.llm import repeats
 from tests.conftest import data_dir
@@ -58,3 +61,24 @@ def test_removal_equals_a_dictionary_of_strings(spark):
     docs = docs.union(spark.createDataFrame(odd, docs.schema))
     assert removal(docs) == plain_removal([tuple(r) for r in docs.collect()])
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_frequent_phrases_do_not_share_units():
+    dice = random.Random(3)
+
+    def letters(n):
+        return "".join(dice.choice("abcdefgh") for _ in range(n))
+
+    def largest_unit(phrases):
+        texts = [f"{letters(80)}{phrase}{letters(80)}".encode() for phrase in phrases for _ in range(200)]
+        docs = pa.record_batch({"doc": pa.array(range(len(texts))), "text": pa.array(texts, pa.binary())})
+        dealt = pa.Table.from_batches(repeats._deal(iter([docs]), 2)).to_pylist()
+        shards = [pa.Table.from_pylist([r for r in dealt if r["shard"] == k]) for k in {r["shard"] for r in dealt}]
+        judged = [r for shard in shards for r in repeats._judge(shard, 500).to_pylist()]
+        listed = [[r for r in judged if r["doc"] == i and r["unit"]] for i in range(len(texts))]
+        parts = repeats._texts(iter([pa.RecordBatch.from_pylist(
+            [{"doc": i, "text": text, "listed": own} for i, (text, own) in enumerate(zip(texts, listed, strict=True)) if own])]))
+        return max(Counter(unit for batch in parts for unit in batch.column("unit").to_pylist() if unit < 0).values())
+
+    phrases = [letters(60) for _ in range(12)]
+    assert largest_unit(phrases) < 3 * largest_unit(phrases[:1])
