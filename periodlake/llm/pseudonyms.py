@@ -11,6 +11,7 @@ import datetime
 import hmac
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ from periodlake.llm.common import python_ready, read_table
 ROUNDS = 10
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
+# Days that show whether the month or the day is written first.
+LATE_DAYS = [n for n in range(DAYS) if datetime.date.fromordinal(FIRST_DAY + n).day > 12]
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 # One alternative per kind.  Digits next to a value would make it part of a longer number.
@@ -30,7 +33,7 @@ PATTERN = re.compile(r"""
   | (?P<secret>(?<=["'=:\ ])(?=[a-f]*\d)[0-9a-f]{32,64}(?![0-9A-Za-z]))
   | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
   | (?P<date>(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![./-]?\d))
-  | (?P<iban>(?<![A-Za-z0-9])[A-Z]{2}\d\d[A-Z0-9]{11,30}(?![A-Za-z0-9]))
+  | (?P<iban>(?<![A-Za-z0-9])[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?:\ [A-Z0-9]{4}){2,7}(?:\ [A-Z0-9]{1,4})?)(?![A-Za-z0-9]))
   | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?!-?\d))
   | (?P<phone>(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)
              |(?<![\d(])\(\d{3}\)\ ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![.-]?\d))
@@ -111,14 +114,19 @@ def pseudonym(kind: str, text: str, keys: Permutation, back: bool = False) -> st
         parts = re.split(r"[./-]", text)
         year_first = len(parts[0]) == 4
         y, m, d = map(int, parts if year_first else parts[::-1])
-        if not year_first and m > 12 >= d:
-            return None
+        month_first = not year_first and m > 12 >= d
+        if month_first:
+            m, d = d, m
         try:
             day = datetime.date(y, m, d).toordinal() - FIRST_DAY
         except ValueError:
             return None
         if not 0 <= day < DAYS:
             return None
+        if month_first:
+            # Its pseudonym is such a day too, and so can be read in one way only.
+            late = LATE_DAYS[keys.apply(bisect_left(LATE_DAYS, day), len(LATE_DAYS), "month first", back)]
+            return _fill(text, f"{datetime.date.fromordinal(FIRST_DAY + late):%m%d%Y}")
         new = datetime.date.fromordinal(FIRST_DAY + keys.apply(day, DAYS, kind, back))
         return _fill(text, f"{new:%Y%m%d}" if year_first else f"{new:%d%m%Y}")
     if kind == "card":
@@ -140,10 +148,12 @@ def pseudonym(kind: str, text: str, keys: Permutation, back: bool = False) -> st
         value, serial = divmod(keys.apply(value, len(area) * 99 * 9999, kind, back), 9999)
         return f"{area[value // 99]:03d}-{value % 99 + 1:02d}-{serial + 1:04d}"
     if kind == "iban":
-        if _iban_check(text[:2], text[4:]) != text[2:4]:
+        plain = text.replace(" ", "")
+        if len(plain) < 15 or _iban_check(plain[:2], plain[4:]) != plain[2:4]:
             return None
-        account = _classes(text[4:], keys, kind, back).upper()
-        return text[:2] + _iban_check(text[:2], account) + account
+        account = _classes(plain[4:], keys, kind, back).upper()
+        new = iter(plain[:2] + _iban_check(plain[:2], account) + account)
+        return "".join(c if c == " " else next(new) for c in text)
     if kind == "phone":
         # The country code stays, so that the number remains one of its country.
         code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", text)[0]
@@ -163,12 +173,22 @@ def pseudonymize_text(text: str, keys: Permutation) -> tuple[str, list[dict]]:
     found, out, at = [], [], 0
     if not _EVERY_VALUE_HAS.search(text):
         return text, found
-    for match in PATTERN.finditer(text):
-        new = pseudonym(match.lastgroup, match[0], keys)
+    past = 0
+    while match := PATTERN.search(text, past):
+        kind, value = match.lastgroup, match[0]
+        new = pseudonym(kind, value, keys)
+        if kind == "iban" and " " in value:
+            # Words in capitals may follow a printed IBAN; without one, its groups may be another value.
+            while new is None and " " in value:
+                value = value.rpartition(" ")[0]
+                new = pseudonym(kind, value, keys)
+            past = match.start() + (4 if new is None else len(value))
+        else:
+            past = match.end()
         if new is not None:
             out += [text[at : match.start()], new]
-            at = match.end()
-            found.append({"kind": match.lastgroup, "start": match.start(), "end": at})
+            at = past
+            found.append({"kind": kind, "start": match.start(), "end": at})
     return "".join([*out, text[at:]]) if found else text, found
 
 

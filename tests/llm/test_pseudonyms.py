@@ -61,3 +61,20 @@ def test_odd_rows(spark):
     rows = p.pseudonymize(docs, "k").collect()
     assert len(rows) == 8 and sum(len(r["values"]) for r in rows) == 2
     assert p.pseudonymize(docs.limit(0), "k").count() == 0
+
+
+# Invented values.
+@pytest.mark.parametrize(("kind", "value"), [
+    ("iban", "GB82 WEST 1234 5698 7654 32"), ("iban", "DE89 3704 0044 0532 0130 00"), ("iban", "AT61 1904 3002 3457 3201"),
+    ("date", "12/25/1990"), ("date", "02.29.2024")])
+def test_printed_ibans_and_dates_with_the_month_first(kind, value):
+    text, found = p.pseudonymize_text(f"Before {value} AND {value}.", KEYS)
+    new = p.pseudonym(kind, value, KEYS)
+    assert [f["kind"] for f in found] == [kind] * 2 and text == f"Before {new} AND {new}." and new != value
+    assert re.sub(r"\w", "0", new) == re.sub(r"\w", "0", value) and p.pseudonym(kind, new, KEYS, back=True) == value
+    assert p.pseudonym(kind, new.replace(" ", ""), KEYS, back=True) == value.replace(" ", "")
+
+
+def test_groups_after_no_iban_are_tried_as_other_values():
+    text, found = p.pseudonymize_text("AB12 4111 1111 1111 1111 and 13/13/1990", KEYS)
+    assert [f["kind"] for f in found] == ["card"] and text.startswith("AB12 ") and text.endswith(" and 13/13/1990")
