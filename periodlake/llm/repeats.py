@@ -224,8 +224,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((len(raw), int(gone.sum()), spans, raw[~gone].tobytes()))
         columns = zip(*rows, strict=True) if rows else [[]] * 4
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc"), *(pa.array(c, pa.binary() if i == 3 else pa.int64()) for i, c in enumerate(columns))],
-            ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+            [batch.column("doc_id"), *(pa.array(c, pa.binary() if i == 3 else pa.int64()) for i, c in enumerate(columns))],
+            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeats(docs: DataFrame, unit_bytes: int = UNIT_BYTES) -> DataFrame:
@@ -233,19 +233,23 @@ def remove_repeats(docs: DataFrame, unit_bytes: int = UNIT_BYTES) -> DataFrame:
 
     Earlier means a smaller doc_id, or an earlier start in the same document.
     Returns doc_id, n_bytes, n_removed, n_spans and kept (binary).  Null texts
-    are empty; rows that repeat an id count as one text, rows without an id
-    come first.  Other columns are ignored.  ``unit_bytes`` is about the text
+    are empty.  Different texts with one id are rows of their own, in the order
+    of their hashes; rows that repeat both id and text count once.  All rows
+    without an id are returned, and come first.  Other columns are ignored.  ``unit_bytes`` is about the text
     that one task transforms at a time; results do not depend on it.
     """
     python_ready(docs.sparkSession)
-    kind = docs.schema["doc_id"].dataType
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     if docs.groupBy("doc").count().where("count > 1").limit(1).count():
-        docs = stage(docs.dropDuplicates(["doc"]), "texts")
+        rows = docs.where("doc_id is not null").dropDuplicates(["doc", "text"]).union(docs.where("doc_id is null"))
+        # Row numbers follow the order of the sorted rows; staged, they stay the same.
+        rows = rows.orderBy("doc", F.xxhash64("text"))
+        docs = stage(rows.select("doc_id", F.monotonically_increasing_id().alias("doc"), "text"), "texts")
     shards = 2 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_BYTES
 
-    dealt = docs.mapInArrow(lambda batches: _deal(batches, shards),
+    dealt = docs.select("doc", "text").mapInArrow(lambda batches: _deal(batches, shards),
                             "shard long, doc binary, start binary, count binary, anchor binary, run binary")
     judged = stage(dealt.groupBy("shard").applyInArrow(lambda table: _judge(table, unit_bytes), "doc long, start int, count int, unit long, spread long"), "repeats")
 
@@ -255,9 +259,8 @@ def remove_repeats(docs: DataFrame, unit_bytes: int = UNIT_BYTES) -> DataFrame:
 
     repeats = judged.where("unit = 0").select("doc", "start", "count").union(shared)
     repeats = repeats.groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("listed"))
-    cut = docs.join(repeats, "doc", "left").select("doc", "text", "listed").mapInArrow(
-        _cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return cut.select(F.when(F.col("doc") != NO_ID, F.col("doc")).cast(kind).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
+    return docs.join(repeats, "doc", "left").select("doc_id", "text", "listed").mapInArrow(
+        _cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

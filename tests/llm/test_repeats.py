@@ -82,3 +82,11 @@ def test_frequent_phrases_do_not_share_units():
 
     phrases = [letters(60) for _ in range(12)]
     assert largest_unit(phrases) < 3 * largest_unit(phrases[:1])
+
+
+def test_texts_that_share_an_id_or_have_none_all_stay(spark):
+    dice = random.Random(9)
+    a, b, c = ("".join(dice.choice("abcdefgh") for _ in range(150)) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (1, b), (None, c), (None, c), (None, "short"), (2, a + b)], "doc_id int, text string")
+    got = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in repeats.remove_repeats(docs).collect())
+    assert got == [(0, 5, 0), (0, 150, 0), (0, 150, 150), (1, 150, 0), (1, 150, 0), (2, 300, 300)]
