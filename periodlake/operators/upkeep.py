@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodlake.constants import BATCH_MAX_BYTES, BATCH_MAX_FILES, RECIPE
+from periodlake.session import settle
 from periodlake.sources.control import MANIFEST_COLUMNS, lake_months, month_files, month_path
+from periodlake.sources.files import LakeFS
 
 
 def upsert_manifest(current: DataFrame, updates: DataFrame) -> DataFrame:
@@ -109,43 +111,26 @@ def prune_candidates(build_index: DataFrame, manifest: DataFrame, lake_files: Da
     )
 
 
-def _delete_files(candidates: DataFrame, build_root: str) -> None:
-    """Delete each candidate's file under ``build_root`` on the executors."""
-    root = build_root.rstrip("/")
-
-    def delete(rows):
-        import pyarrow.fs as pafs
-
-        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
-        for row in rows:
-            target = f"{base}/{row['path']}"
-            info = fs.get_file_info(target)
-            if info.type == pafs.FileType.Directory:
-                fs.delete_dir(target)
-            elif info.type == pafs.FileType.File:
-                fs.delete_file(target)
-
-    candidates.select("path").foreachPartition(delete)
-
-
 def prune_build_cache(
     build_index: DataFrame,
     manifest: DataFrame,
     lake_files: DataFrame,
     build_root: str | None = None,
-    delete: bool = False,
     recipe: str = RECIPE,
 ) -> DataFrame:
-    """Files and bytes that pruning frees; with ``delete`` the files are removed.
+    """Files and bytes that pruning frees; with ``build_root`` the listed files leave the cache.
 
-    Only the listed build files go; the published lake and the build index are
-    left as they are, so pruned months later count as not reusable.
+    They are moved to ``superseded/`` below that root, where the storage's
+    retention rules remove them.  The published lake and the build index stay
+    as they are, so pruned months later count as not reusable.
     """
     cands = prune_candidates(build_index, manifest, lake_files, recipe)
-    if delete:
-        if not build_root:
-            raise ValueError("delete=True needs the build root")
-        _delete_files(cands, build_root)
+    if build_root:
+        lake = LakeFS(cands.sparkSession, build_root)
+        cands = settle(cands)
+        for r in cands.select("path").distinct().toLocalIterator():
+            if lake.exists(r["path"]):
+                lake.set_aside(r["path"])
     return cands.agg(
         F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes")
     )

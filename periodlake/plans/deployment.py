@@ -18,7 +18,7 @@ from periodlake.constants import RECIPE
 from periodlake.operators import planning
 from periodlake.session import settle
 from periodlake.sources import catalog as cat
-from periodlake.sources.control import read_build_index, read_manifest
+from periodlake.sources.control import read_build_index, read_manifest, require_valid_manifest
 from periodlake.sources.formats import Landing
 from periodlake.sources.tables import Tables, load_tables
 
@@ -84,6 +84,8 @@ class Deployment:
     # --- control tables -----------------------------------------------------
     @cached_property
     def manifest(self) -> DataFrame:
+        """The manifest; a malformed one raises here, whatever columns are read later."""
+        require_valid_manifest(self.tables.manifest_entries)
         return read_manifest(self.tables.manifest_entries)
 
     @cached_property

@@ -3,8 +3,9 @@
 State lives in three tables that every job reads and returns updated:
 the manifest (what is published), the build index (what was converted) and
 the lake listing ``(root, path, size)`` of both roots.  A job writes month
-data first, then the index or manifest records that claim it, each as a new
-snapshot, so a stop at any point leaves no claimed month without its data.
+data first, then logs the index or manifest records that claim it, so a stop
+at any point leaves no claimed month without its data.  The roots hold all
+of it: :func:`state_on_disk` goes on from there in a new process.
 
 The driver handles only per-month metadata (one row per month: layout
 groups, paths, sizes); records are read, converted and written by Spark.
@@ -14,18 +15,19 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from periodlake.constants import BATCH_MAX_BYTES, BATCH_MAX_FILES, PERIOD_COLUMN, REASON_UNCHANGED
+from periodlake.constants import BATCH_MAX_BYTES, BATCH_MAX_FILES, REASON_UNCHANGED
 from periodlake.functions.csvtext import column_names
 from periodlake.operators import planning, reports, upkeep
 from periodlake.plans.deployment import Deployment, build_stats, convertible_files, file_verdicts
-from periodlake.session import settle, work_folder
+from periodlake.session import exact_names, settle, work_folder
 from periodlake.sources import lake as lk
+from periodlake.sources.catalog import select_scope
 from periodlake.sources.control import (
     BUILD_COLUMNS,
     BUILD_SCHEMA,
@@ -35,6 +37,8 @@ from periodlake.sources.control import (
     month_path,
     require_valid_manifest,
 )
+from periodlake.sources.files import LakeFS, list_lake
+from periodlake.sources.ledger import BUILD_DOCUMENT, MANIFEST_DOCUMENT, WITHDRAWN_DOCUMENT, Ledger
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,17 @@ def initial_state(d: Deployment) -> LakeState:
     return LakeState(d.manifest, d.build_index, d.tables.lake_files.select("root", "path", "size"))
 
 
+def state_on_disk(spark: SparkSession, roots: Roots) -> LakeState:
+    """Manifest, build index and listing as the two roots hold them.
+
+    A malformed manifest raises; a missing one is an empty lake.  A missing or
+    unreadable build index only means that months are converted again.
+    """
+    manifest = Ledger(spark, roots.dest, MANIFEST_DOCUMENT).read()
+    index = Ledger(spark, roots.build, BUILD_DOCUMENT).read()
+    return LakeState(manifest, index, settle(list_lake(spark, {"dest": roots.dest, "build": roots.build})))
+
+
 def fresh_roots(spark: SparkSession, name: str) -> Roots:
     base = work_folder(spark, name)
     return Roots(build=f"{base}/build", dest=f"{base}/dest")
@@ -103,70 +118,81 @@ def _failure_reasons(d: Deployment) -> DataFrame:
 
 
 def _write_months(
-    spark: SparkSession, todo: list[dict], records: DataFrame, build_root: str
-) -> tuple[list[dict], list[dict]]:
-    """Write months grouped by layout; returns (written, failed) month dicts.
-
-    Each dict has family, period, path, names, rows.  A layout group is one
-    Spark job; if it fails, its months are retried one by one so that one
-    bad month does not stop the others.
+    spark: SparkSession,
+    todo: list[dict],
+    records_of: Callable[[list[str]], DataFrame],
+    build_root: str,
+    written: Callable[[list[dict]], None],
+) -> list[dict]:
+    """Write months grouped by layout; returns those that failed, with their error.
+
+    Each dict has family, period, path, names, rows.  ``records_of`` gives
+    (path, record_no, cells) of the files named.  ``written`` is called with
+    the months of a layout as soon as their data is in place.  If a
+    layout can't be written, or its records can't be derived, its months are
+    tried in halves, so that one bad month doesn't stop the others.
     """
-    lake = lk.LakeFS(spark, build_root)
+    lake = LakeFS(spark, build_root)
+    exact = exact_names(spark)
     run = f"_staging/{uuid.uuid4().hex[:12]}"
-    written, failed = [], []
     groups: dict[tuple, list[dict]] = {}
     for m in todo:
-        groups.setdefault(tuple(m["names"]), []).append(m)
+        groups.setdefault(tuple(lk.stored_names(m["names"])), []).append(m)
     layouts = sorted(groups)
-    layout_of = spark.createDataFrame(
-        [(m["path"], m["family"], m["period"], i) for i, names in enumerate(layouts) for m in groups[names]
-         if m["rows"] > 0],
-        "path string, family string, period string, layout int",
-    )
-    # Records are derived once and staged by layout; each layout's write then
-    # reads only its own partition.
-    staged_records = f"{run}/records"
-    records.join(layout_of, "path", "inner").select("layout", "family", "period", "record_no", "cells").write.mode(
-        "errorifexists"
-    ).partitionBy("layout").parquet(lake.path(staged_records))
-
-    def write_group(months: list[dict], tag: str, layout: int) -> None:
-        staging = f"{run}/{tag}"
-        nonempty = [m for m in months if m["rows"] > 0]
-        if nonempty:
-            part = spark.read.parquet(lake.path(f"{staged_records}/layout={layout}"))
-            if len(nonempty) < len(groups[layouts[layout]]):
-                keys = spark.createDataFrame([(m["family"], m["period"]) for m in nonempty],
-                                             "family string, period string")
-                part = part.join(keys, ["family", "period"], "left_semi")
-            lk.write_layout(part, list(months[0]["names"]), lake.path(staging))
+
+    def derive(months: list[dict], tag: str) -> None:
+        """Stage the records of months by layout, so that each layout's write reads only its own."""
+        layout_of = spark.createDataFrame(
+            [(m["path"], m["family"], m["period"], layouts.index(tuple(lk.stored_names(m["names"])))) for m in months
+             if m["rows"] > 0],
+            "path string, family string, period string, layout int",
+        )
+        records = records_of([m["path"] for m in months])
+        records.join(layout_of, "path", "inner").select("layout", "family", "period", "record_no", "cells").write.mode(
+            "errorifexists").partitionBy("layout").parquet(lake.path(f"{run}/records-{tag}"))
+
+    def place(months: list[dict], layout: int, tag: str, staged: str) -> None:
+        """Write staged records of one layout as months and move them to their names."""
+        names, staging = list(layouts[layout]), f"{run}/{tag}"
+        keys = [(m["family"], m["period"]) for m in months if m["rows"] > 0]
+        if keys:
+            part = exact.read.parquet(lake.path(f"{run}/records-{staged}/layout={layout}"))
+            if len(keys) < len(groups[layouts[layout]]):
+                part = part.join(exact.createDataFrame(keys, "family string, period string"), ["family", "period"], "left_semi")
+            lk.write_layout(part, names, lake.path(staging))
         found = lk.staged_months(lake, staging)
         for m in months:
-            final = lk.month_rel(m["family"], m["period"])
             if m["rows"] == 0:
-                empty_rel = f"{staging}/empty/{m['family']}/{m['period']}"
-                lk.write_empty_month(spark, list(m["names"]), lake.path(empty_rel))
-                lake.replace_dir(empty_rel, final)
-            else:
-                lake.replace_dir(found[(m["family"], m["period"])], final)
+                found[m["family"], m["period"]] = f"{staging}/empty/{m['family']}/{m['period']}"
+                lk.write_empty_month(exact, names, lake.path(found[m["family"], m["period"]]))
+            final = lk.month_rel(m["family"], m["period"])
+            lake.replace_month(found[m["family"], m["period"]], final)
             m["parquet_bytes"] = lake.size(final)
 
-    for i, names in enumerate(layouts):
-        months = groups[names]
+    def attempt(months: list[dict], layout: int, tag: str, staged: str | None) -> list[dict]:
         try:
-            write_group(months, f"layout-{i}", i)
-            written.extend(months)
-        except Exception:  # retry the group's months one at a time
-            for j, m in enumerate(months):
-                try:
-                    write_group([m], f"layout-{i}-month-{j}", i)
-                    written.append(m)
-                except Exception as exc:
-                    m["error"] = f"write failed: {str(exc).strip()}"
-                    failed.append(m)
+            if staged is None:
+                derive(months, tag)
+            place(months, layout, tag, staged or tag)
+        except Exception as error:  # whatever stops a write is that month's outcome
+            if len(months) == 1:
+                months[0]["error"] = f"write failed: {str(error).strip()}"
+                return months
+            half = len(months) // 2
+            return [m for n, part in enumerate((months[:half], months[half:]))
+                    for m in attempt(part, layout, f"{tag}-{n}", None)]
+        written(months)
+        return []
+
+    staged = "all"
+    try:
+        derive(todo, staged)
+    except Exception:  # some source can't be read through; find it layout by layout
+        staged = None
+    failed = [m for i, names in enumerate(layouts) for m in attempt(groups[names], i, f"layout-{i}", staged)]
     if lake.exists(run):
         lake.delete(run)
-    return written, failed
+    return failed
 
 
 def convert_months(
@@ -195,7 +221,7 @@ def convert_months(
     if force:
         reusable = reusable.withColumn("reusable", F.lit(False))
     if need_files:
-        present = spark.createDataFrame(lk.month_keys(lk.LakeFS(spark, roots.build)), "family string, period string")
+        present = spark.createDataFrame(lk.month_keys(LakeFS(spark, roots.build)), "family string, period string")
         reusable = reusable.join(present.withColumn("__file", F.lit(True)), ["family", "period"], "left")
     else:
         reusable = reusable.withColumn("__file", F.lit(True))
@@ -235,41 +261,36 @@ def convert_months(
         r.asDict()
         for r in joined.where(~F.coalesce("ready", F.lit(False)) & F.col("names").isNotNull()
                               & F.coalesce("landed", F.lit(False)))
-        .select("family", "period", "path", "names", "rows", "columns")
+        .select("family", "period", "path", "names", "rows", "columns", "digest", "url", "resource_id")
         .collect()
     ]
-    written, failed = _write_months(spark, todo, source_records(work), roots.build) if todo else ([], [])
-
-    built_at = _now()
-    new_records = spark.createDataFrame(
-        [
-            (m["family"], m["period"], m["rows"], m["columns"], m["parquet_bytes"], built_at)
-            for m in written
-        ],
-        "family string, period string, rows bigint, columns bigint, parquet_bytes bigint, built_at string",
-    )
-    records = new_records.join(d.month_digests, ["family", "period"], "inner").select(
-        "family",
-        "period",
-        F.col("digest").alias("source_sha256"),
-        F.col("url").alias("source_url"),
-        "resource_id",
-        "rows",
-        "columns",
-        "parquet_bytes",
-        F.lit(d.recipe).alias("conversion"),
-        "built_at",
-    )
-    records = settle(records)
-    # Data is in place; now the index records that claim it.
-    target = lk.write_snapshot(upkeep.upsert_manifest(state.build_index, records.select(*BUILD_COLUMNS)),
-                               roots.build, "index")
-    # The snapshot just written is the new index; reading it back cuts the lineage.
-    index = spark.read.schema(BUILD_SCHEMA).parquet(target).select(*BUILD_COLUMNS)
-    listing = _with_files(
-        state.lake_files, "build", [(lk.month_rel(m["family"], m["period"]), m["parquet_bytes"]) for m in written]
-    )
-    new_state = replace(state, build_index=index, lake_files=listing)
+    index = Ledger(spark, roots.build, BUILD_DOCUMENT)
+    built: list[dict] = []
+
+    def add_to_index(months: list[dict]) -> None:
+        records = [{
+            "family": m["family"], "period": m["period"], "source_sha256": m["digest"], "source_url": m["url"],
+            "resource_id": m["resource_id"], "rows": m["rows"], "columns": m["columns"],
+            "parquet_bytes": m["parquet_bytes"], "conversion": d.recipe, "built_at": _now(),
+        } for m in months]
+        index.append(records)
+        built.extend(records)
+
+    def records_of(paths: list[str]) -> DataFrame:
+        """Records of some of the files; for all of them, the views that are there already."""
+        if len(paths) == len(todo):
+            return source_records(work)
+        return source_records(d.restricted_to(spark.createDataFrame([(p,) for p in paths], "path string")))
+
+    failed = _write_months(spark, todo, records_of, roots.build, add_to_index) if todo else []
+    records = spark.createDataFrame([tuple(r[c] for c in BUILD_COLUMNS) for r in built], BUILD_SCHEMA)
+    builds = settle(upkeep.upsert_manifest(state.build_index, records)) if built else state.build_index
+    if built or not index.exists():
+        index.fold(builds, only_new=True)  # what other runs have indexed meanwhile stays
+    listing = state.lake_files
+    if built:
+        listing = _with_files(listing, "build", [(lk.month_rel(m["family"], m["period"]), m["parquet_bytes"]) for m in built])
+    new_state = replace(state, build_index=builds, lake_files=listing)
 
     write_errors = spark.createDataFrame(
         [(m["family"], m["period"], m["error"]) for m in failed], "family string, period string, __werr string"
@@ -321,55 +342,44 @@ def _publish_batches(
     early.
     """
     spark = d.spark
-    build = lk.LakeFS(spark, roots.build)
-    dest = lk.LakeFS(spark, roots.dest)
+    dest = LakeFS(spark, roots.dest)
+    manifest = Ledger(spark, roots.dest, MANIFEST_DOCUMENT)
     sizes = state.lake_files.where(F.col("root") == "build").groupBy("path").agg(F.max("size").alias("size"))
     files = entries.select("family", "period").withColumn("path", month_path(F.col("family"), F.col("period")))
     files = files.join(sizes, "path", "left").select(
         "family", "period", "path", F.coalesce(F.col("size"), F.lit(0)).alias("size")
     )
-    batches = upkeep.assign_batches(files, BATCH_MAX_FILES, BATCH_MAX_BYTES)
-    plan = sorted(
-        (r["family"], r["batch"], r["period"], r["path"], r["size"]) for r in batches.collect()
-    )
+    batches = upkeep.assign_batches(files, BATCH_MAX_FILES, BATCH_MAX_BYTES).select("family", "period", "path", "batch")
+    # One row per month reaches the driver: the work list with the entries to claim.
     by_batch: dict[tuple, list] = {}
-    for fam, b, per, path, size in plan:
-        by_batch.setdefault((fam, b), []).append((fam, per, path, size))
+    for r in entries.join(batches, ["family", "period"]).orderBy("family", "period").collect():
+        by_batch.setdefault((r["family"], r["batch"]), []).append(r.asDict())
 
-    manifest = state.manifest
-    listing = state.lake_files
+    claimed: list[dict] = []
     committed = 0
     stopped = False
-    copied: list[tuple[str, int]] = []
     for key in sorted(by_batch):
         months = by_batch[key]
         run = f"_incoming/{uuid.uuid4().hex[:12]}"
-        pairs, moves = [], []
-        for fam, per, path, _size in months:
-            staged = f"{run}/{fam}/{per}.parquet"
-            pairs.append((build.path(path), dest.path(staged)))
-            moves.append((staged, path))
-        lk.copy_trees(spark, pairs)
-        for staged, final in moves:
-            dest.replace_dir(staged, final)
-        if dest.exists(run):
-            dest.delete(run)
-        # The batch's data has landed: claim it in a new manifest snapshot.
-        keys = spark.createDataFrame([(f, p) for f, p, _, _ in months], "family string, period string")
-        claimed = entries.join(keys, ["family", "period"], "left_semi")
-        target = lk.write_snapshot(upkeep.upsert_manifest(manifest, claimed.select(*MANIFEST_COLUMNS)),
-                                   roots.dest, "manifest")
-        # The snapshot just written is the new manifest; reading it back cuts the lineage.
-        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(target).select(*MANIFEST_COLUMNS)
-        copied.extend((path, dest.size(path)) for _, _, path, _ in months)
+        lk.copy_months(spark, roots.build, roots.dest, [(m["path"], f"{run}/{m['path']}") for m in months])
+        for m in months:
+            dest.replace_month(f"{run}/{m['path']}", m["path"])
+            m["parquet_bytes"] = dest.size(m["path"])
+        dest.delete(run)
+        # The batch's data has landed: claim it.
+        manifest.append([{c: m[c] for c in MANIFEST_COLUMNS} for m in months])
+        claimed += months
         committed += 1
         if stop_after_batches is not None and committed >= stop_after_batches:
             # The run is stopped right after this commit, before anything else.
             stopped = True
             break
-    if copied:
-        listing = _with_files(listing, "dest", copied)
-    return replace(state, manifest=manifest, lake_files=listing), committed, stopped
+    if claimed:
+        rows = spark.createDataFrame([tuple(m[c] for c in MANIFEST_COLUMNS) for m in claimed], MANIFEST_SCHEMA)
+        state = replace(
+            state, manifest=settle(upkeep.upsert_manifest(state.manifest, rows)),
+            lake_files=_with_files(state.lake_files, "dest", [(m["path"], m["parquet_bytes"]) for m in claimed]))
+    return state, committed, stopped
 
 
 @dataclass(frozen=True)
@@ -380,6 +390,16 @@ class RunResult:
     summary: DataFrame
 
 
+def _still_withdrawn(d: Deployment, dest_root: str) -> DataFrame:
+    """(family, period) of withdrawn months for which no other bytes have landed since."""
+    noted = Ledger(d.spark, dest_root, WITHDRAWN_DOCUMENT)
+    if not noted.exists():
+        return d.spark.createDataFrame([], "family string, period string")
+    return noted.read().select("family", "period", "source_sha256").join(
+        d.month_digests.select("family", "period", "digest"), ["family", "period"], "left"
+    ).where(F.coalesce("digest", "source_sha256") == F.col("source_sha256")).select("family", "period")
+
+
 def publish_push(
     d: Deployment,
     state: LakeState,
@@ -388,25 +408,38 @@ def publish_push(
     reconcile: bool = True,
     families: list[str] | None = None,
     periods: list[str] | None = None,
+    limit: int | None = None,
     stop_after_batches: int | None = None,
     requested_periods: list[str] | None = None,
 ) -> RunResult:
     """Incremental publish: adopt orphans, convert changed months, publish them, then the manifest.
 
+    ``families`` and ``periods`` restrict the run, adoption included, and
+    ``limit`` ends its plan with that upload in order of family and period.
+    Requested periods that no family in scope has make the run fail, although
+    the plan is still published.  ``requested_periods`` names them where they
+    aren't ``periods``.
+
     Outcome columns: family, period, upload, reason, reused, adopted, error,
     note, parquet_bytes.  A second push over the same inputs uploads nothing.
     """
     spark = d.spark
     require_valid_manifest(state.manifest.select("family", "period"))
+    document = Ledger(spark, roots.dest, MANIFEST_DOCUMENT)
     manifest = state.manifest
     adopted = spark.createDataFrame([], MANIFEST_SCHEMA)
+    withdrawn = _still_withdrawn(d, roots.dest)
     if reconcile:
-        orphans = upkeep.find_orphans(state.lake_files, d.families, manifest)
+        orphans = select_scope(upkeep.find_orphans(state.lake_files, d.families, manifest), families, periods)
+        orphans = orphans.join(withdrawn, ["family", "period"], "left_anti")
         adopted = settle(upkeep.adopt_orphans(orphans, d.single_months, d.tables.digest_registry, d.fingerprint,
                                               d.recipe))
         if adopted.limit(1).count():
             manifest = settle(upkeep.upsert_manifest(manifest, adopted))
-            lk.write_snapshot(manifest, roots.dest, "manifest")
+    # Adopted entries are persisted before anything is planned, and so is a manifest that came from a table.
+    # Entries that another run has claimed meanwhile stay.
+    if manifest is not state.manifest or not document.exists():
+        document.fold(adopted if document.exists() else manifest, only_new=True)
     state = replace(state, manifest=manifest)
 
     plan = planning.plan_changes(d.month_digests, manifest, d.recipe, force)
@@ -414,13 +447,12 @@ def publish_push(
         "family", "period", F.lit(True).alias("upload"), F.lit(None).cast("string").alias("reason"),
         F.lit(None).cast("string").alias("digest"),
     )
-    plan = plan.unionByName(collisions)
-    if families is not None:
-        plan = plan.where(F.col("family").isin(families))
-    if periods is not None:
-        plan = plan.where(F.col("period").isin(periods))
-    plan = settle(plan)
+    plan = select_scope(plan.unionByName(collisions), families, periods)
+    plan = settle(plan.join(withdrawn, ["family", "period"], "left_anti"))
+    plan = planning.limit_plan(plan, limit)
 
+    reusable = planning.reusable_builds(d.month_digests, state.build_index, state.lake_files, d.recipe)
+    reusable = settle(reusable.join(plan.select("family", "period"), ["family", "period"], "left_semi"))
     converted, state = convert_months(d, state, roots, plan.where("upload"), force=force, need_files=True)
     ok = converted.where(F.col("error").isNull())
 
@@ -435,8 +467,8 @@ def publish_push(
         "family", "period", "note"
     )
     state, committed, stopped = _publish_batches(d, state, roots, publish, stop_after_batches)
-    if not stopped:
-        lk.write_snapshot(state.manifest, roots.dest, "manifest")
+    if committed and not stopped:
+        document.fold()
 
     outcomes = (
         plan.join(converted, ["family", "period"], "left")
@@ -457,17 +489,29 @@ def publish_push(
         )
     )
     outcomes = settle(outcomes)
-    unmatched = planning.unmatched_periods(requested_periods or [], d.catalog)
-    summary = reports.summarize_run(outcomes, unmatched, d.reusable)
+    requested = requested_periods if requested_periods is not None else periods or []
+    unmatched = planning.unmatched_periods(requested, select_scope(d.catalog, families))
+    summary = reports.summarize_run(outcomes, unmatched, reusable)
     status = "interrupted" if stopped else summary.first()["status"]
     return RunResult(outcomes, state, status, summary)
 
 
-def publish_sample(d: Deployment, state: LakeState, roots: Roots, force: bool = False) -> RunResult:
-    """Local sample run: convert and index landed months lacking a valid build; publish nothing."""
-    spark = d.spark
+def publish_sample(
+    d: Deployment,
+    state: LakeState,
+    roots: Roots,
+    force: bool = False,
+    families: list[str] | None = None,
+    periods: list[str] | None = None,
+    limit: int | None = None,
+) -> RunResult:
+    """Local sample run: convert and index landed months lacking a valid build; publish nothing.
+
+    ``families``, ``periods`` and ``limit`` restrict it as they do a push.
+    """
     reusable = planning.reusable_builds(d.month_digests, state.build_index, state.lake_files, d.recipe)
-    plan = settle(planning.plan_sample(d.month_digests, reusable, force))
+    plan = settle(select_scope(planning.plan_sample(d.month_digests, reusable, force), families, periods))
+    plan = planning.limit_plan(plan, limit)
     converted, state = convert_months(d, state, roots, plan.where("upload"), force=force)
     outcomes = plan.join(converted, ["family", "period"], "left").select(
         "family",
@@ -479,7 +523,7 @@ def publish_sample(d: Deployment, state: LakeState, roots: Roots, force: bool =
         F.when(F.col("upload"), F.col("error")).alias("error"),
     )
     outcomes = settle(outcomes)
-    unmatched = spark.createDataFrame([], "period string")
+    unmatched = planning.unmatched_periods(periods or [], select_scope(d.catalog, families))
     summary = reports.summarize_run(
         outcomes.select("upload", "error", F.lit(None).cast("string").alias("note"),
                         F.lit(False).alias("adopted"), F.lit(False).alias("reused"),
@@ -494,157 +538,31 @@ def publish_sample(d: Deployment, state: LakeState, roots: Roots, force: bool =
 def audit_published(spark: SparkSession, manifest: DataFrame, dest_root: str) -> DataFrame:
     """Consumer-side audit of every claimed or published month under ``dest_root``.
 
-    Row counts and the period column are read by Spark from all month files at
-    once (only that one column is read); column types come from the files'
-    footers, read on the executors.
+    Files are read on the executors, of each only the footer and the month
+    column.  A file that can't be read counts as absent and doesn't stop the
+    audit of the others.
     """
-    lake = lk.LakeFS(spark, dest_root)
-    months = []
-    for fam in lake.children("data"):
-        for name in lake.children(f"data/{fam}"):
-            if name.endswith(".parquet"):
-                months.append((fam, name[: -len(".parquet")], lake.path(f"data/{fam}/{name}")))
-    present = spark.createDataFrame(months, "family string, period string, dir string")
-    if months:
-        values = (
-            spark.read.schema(f"{PERIOD_COLUMN} string")
-            .parquet(*[m[2] for m in months])
-            .select(PERIOD_COLUMN, F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("__dir"))
-        )
-        norm_dirs = present.select("family", "period", "dir")
-        # Bounded per-month facts: a month is well formed in period when every
-        # value is present and its least and greatest values are its period.
-        per_month = values.groupBy("__dir").agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.min(PERIOD_COLUMN).alias("__pmin"),
-            F.max(PERIOD_COLUMN).alias("__pmax"),
-            F.count_if(F.col(PERIOD_COLUMN).isNull()).alias("__pnull"),
-        )
-        footers = _footer_types(spark, [m[2] for m in months])
-        stats = norm_dirs.join(
-            per_month, F.regexp_replace(norm_dirs["dir"], "^file:", "") == F.regexp_replace(per_month["__dir"], "^file:", ""),
-            "left",
-        ).join(footers, "dir", "left")
-    else:
-        stats = spark.createDataFrame(
-            [],
-            "family string, period string, dir string, rows_read bigint, __pmin string, __pmax string, "
-            "__pnull bigint, all_text boolean",
-        )
-    claimed = manifest.select("family", "period", F.col("rows").alias("__mrows"), F.lit(True).alias("__claimed"))
-    j = claimed.join(stats, ["family", "period"], "full")
-    is_present = F.col("dir").isNotNull()
-    period_ok = F.when(F.coalesce(F.col("rows_read"), F.lit(0)) == 0, F.lit(True)).otherwise(
-        (F.col("__pnull") == 0)
-        & (F.col("__pmin") == F.col("period"))
-        & (F.col("__pmax") == F.col("period"))
+    months = lk.month_keys(LakeFS(spark, dest_root))
+    facts = lk.month_footers(spark, dest_root, months, values=True).where("readable").drop("readable")
+    claimed = manifest.select("family", "period", F.col("rows").alias("__claimed_rows"), F.lit(True).alias("__claimed"))
+    j = claimed.join(facts.withColumn("__present", F.lit(True)), ["family", "period"], "full")
+    present = F.coalesce("__present", F.lit(False))
+    period_ok = F.when(F.col("rows") == 0, F.lit(True)).otherwise(
+        ~F.col("numeric_period")
+        & (F.col("no_period") == 0)
+        & F.col("first_period").eqNullSafe(F.col("period"))
+        & F.col("last_period").eqNullSafe(F.col("period"))
         & F.col("period").rlike(r"^\d{4}-\d{2}$")
     )
     return j.select(
         "family",
         "period",
-        F.coalesce(F.col("__claimed"), F.lit(False)).alias("claimed"),
-        is_present.alias("present"),
-        F.when(is_present, F.col("all_text")).alias("all_text"),
-        F.when(is_present, period_ok).alias("period_ok"),
-        F.when(is_present, F.coalesce(F.col("rows_read"), F.lit(0))).cast("long").alias("rows_read"),
-        F.when(is_present & F.col("__mrows").isNotNull(), F.coalesce(F.col("rows_read"), F.lit(0)) == F.col("__mrows"))
-        .alias("rows_match"),
-    )
-
-
-def _footers(spark: SparkSession, dirs: list[str]) -> DataFrame:
-    """(dir, all_text, names) of each month folder, read from the Parquet footers on the executors.
-
-    ``all_text`` says whether every column of every file is a string;
-    ``names`` are the columns of the folder's first file in name order.
-    """
-    from periodlake.session import ship_package
-
-    ship_package(spark)
-
-    def check(batches):
-        import pyarrow as pa
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        for batch in batches:
-            out_dirs, out_ok, out_names = [], [], []
-            for d in batch.column("dir").to_pylist():
-                fs, base = pafs.FileSystem.from_uri(d)
-                ok, names = True, None
-                infos = sorted(fs.get_file_info(pafs.FileSelector(base)), key=lambda i: i.base_name)
-                for info in infos:
-                    if info.type == pafs.FileType.File and info.base_name.endswith(".parquet"):
-                        with fs.open_input_file(info.path) as f:
-                            schema = pq.read_schema(f)
-                        ok = ok and all(pa.types.is_string(t) or pa.types.is_large_string(t) for t in schema.types)
-                        if names is None:
-                            names = list(schema.names)
-                out_dirs.append(d)
-                out_ok.append(ok)
-                out_names.append(names or [])
-            yield pa.RecordBatch.from_pydict({"dir": out_dirs, "all_text": out_ok, "names": out_names})
-
-    df = spark.createDataFrame([(x,) for x in dirs], "dir string")
-    return df.repartition(max(1, min(len(dirs), spark.sparkContext.defaultParallelism))).mapInArrow(
-        check, "dir string, all_text boolean, names array<string>"
-    )
-
-
-def _footer_types(spark: SparkSession, dirs: list[str]) -> DataFrame:
-    """(dir, all_text): whether every column of each month's files is a string, from the footers."""
-    return _footers(spark, dirs).select("dir", "all_text")
-
-
-def _local_path(col: Column) -> Column:
-    """A file URI or path with any ``file:`` scheme reduced to a plain absolute path."""
-    return F.regexp_replace(col, "^file:/+", "/")
-
-
-def lake_records(spark: SparkSession, dest_root: str, months: list[tuple[str, str]]) -> DataFrame:
-    """(family, period, record_no, values, names) of published months, values in column order after the period.
-
-    Months that share a column layout are read by one scan, so the plan grows
-    with the number of layouts, not months.  record_no is the row's position
-    in its month: files in name order (the writer's range order), rows in
-    file order.  Offsets come from per-file counts, so no window spans a
-    whole month.
-    """
-    empty = "family string, period string, record_no bigint, values array<string>, names array<string>"
-    if not months:
-        return spark.createDataFrame([], empty)
-    dirs = {f"{dest_root.rstrip('/')}/{lk.month_rel(fam, per)}": (fam, per) for fam, per in months}
-    # One row per month reaches the driver: its folder and column names.
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for r in _footers(spark, list(dirs)).collect():
-        cols = tuple(n for n in r["names"] if n != PERIOD_COLUMN)
-        layouts.setdefault(cols, []).append(r["dir"])
-    keys = F.broadcast(spark.createDataFrame(
-        [(d, fam, per) for d, (fam, per) in dirs.items()], "__mdir string, family string, period string"
-    ).select(_local_path(F.col("__mdir")).alias("__mdir"), "family", "period"))
-    frames = []
-    for cols, ds in sorted(layouts.items()):
-        schema = StructType([StructField(c, StringType()) for c in cols])
-        df = spark.read.schema(schema).parquet(*ds)
-        frames.append(
-            df.select(
-                _local_path(F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")).alias("__mdir"),
-                F.col("_metadata.file_name").alias("__file"),
-                F.col("_metadata.row_index").alias("__row"),
-                F.array(*[F.col("`" + c.replace("`", "``") + "`") for c in cols]).alias("values"),
-                F.array(*[F.lit(c) for c in cols]).alias("names"),
-            )
-        )
-    allrows = frames[0]
-    for f in frames[1:]:
-        allrows = allrows.unionByName(f)
-    allrows = allrows.join(keys, "__mdir", "inner").drop("__mdir")
-    per_file = allrows.groupBy("family", "period", "__file").agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy("family", "period").orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("family", "period", "__file", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
-    return allrows.join(offsets, ["family", "period", "__file"], "inner").select(
-        "family", "period", (F.col("__off") + F.col("__row") + 1).alias("record_no"), "values", "names"
+        F.coalesce("__claimed", F.lit(False)).alias("claimed"),
+        present.alias("present"),
+        F.when(present, F.col("all_text")).alias("all_text"),
+        F.when(present, period_ok).alias("period_ok"),
+        F.when(present, F.col("rows")).alias("rows_read"),
+        F.when(present & F.col("__claimed_rows").isNotNull(), F.col("rows") == F.col("__claimed_rows")).alias("rows_match"),
     )
 
 
@@ -661,7 +579,7 @@ def text_roundtrip_check(d: Deployment, outcomes: DataFrame, dest_root: str) ->
         for r in outcomes.where(F.col("upload") & F.col("error").isNull() & ~F.col("reused"))
         .select("family", "period").collect()
     ]
-    lake_rows = lake_records(spark, dest_root, converted)
+    lake_rows = lk.lake_records(spark, dest_root, converted)
     keys = spark.createDataFrame(converted, "family string, period string")
     paths = d.month_digests.join(keys, ["family", "period"], "left_semi").select("path")
     src = (
@@ -745,8 +663,7 @@ def write_months_report(spark: SparkSession, folder: str) -> DataFrame:
     state = LakeState(d.manifest, empty_index, spark.createDataFrame([], "root string, path string, size bigint"))
     out, _ = convert_months(d, state, roots, keys, force=True)
     return out.where(F.col("error").isNull()).select(
-        "family", "period", F.concat(F.lit(roots.build + "/"), month_path(F.col("family"), F.col("period"))).alias(
-            "path"), "rows", "columns"
+        "family", "period", month_path(F.col("family"), F.col("period")).alias("path"), "rows", "columns"
     )
 
 
@@ -779,6 +696,21 @@ def republish_forced(spark: SparkSession, folder: str) -> DataFrame:
     return result.outcomes.select("family", "period", "upload", "reason", "reused", "error")
 
 
+SCOPED_FAMILIES = "beneficios_"
+SCOPED_PERIODS = [f"2025-{month:02d}" for month in range(1, 13)] + ["2099-01"]
+SCOPED_UPLOADS = 5
+
+
+def publish_scoped(spark: SparkSession, folder: str) -> DataFrame:
+    """Directed push: the benefit families' months of one year, up to five uploads."""
+    d = Deployment(spark, folder)
+    families = [r["family"] for r in d.families.where(F.col("family").startswith(SCOPED_FAMILIES)).collect()]
+    result = publish_push(d, initial_state(d), fresh_roots(spark, "scoped"), families=families, periods=SCOPED_PERIODS,
+                          limit=SCOPED_UPLOADS)
+    return result.outcomes.select("family", "period", "upload", "reason", "reused", "adopted",
+                                  F.col("error").isNotNull().alias("failed"))
+
+
 def reconcile_orphans_push(spark: SparkSession, folder: str) -> DataFrame:
     """Adopt orphans and persist the manifest snapshot; returns the manifest after it."""
     d = Deployment(spark, folder)
@@ -786,7 +718,7 @@ def reconcile_orphans_push(spark: SparkSession, folder: str) -> DataFrame:
     orphans = upkeep.find_orphans(d.tables.lake_files, d.families, d.manifest)
     adopted = upkeep.adopt_orphans(orphans, d.single_months, d.tables.digest_registry, d.fingerprint, d.recipe)
     manifest = settle(upkeep.upsert_manifest(d.manifest, adopted))
-    lk.write_snapshot(manifest, roots.dest, "manifest")
+    Ledger(spark, roots.dest, MANIFEST_DOCUMENT).fold(manifest)
     return manifest
 
 

@@ -311,7 +311,7 @@ def prune_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def prune_build_cache_report(spark: SparkSession, folder: str) -> DataFrame:
     """Files and bytes a prune would free (nothing is deleted)."""
     d = Deployment(spark, folder)
-    return upkeep.prune_build_cache(d.build_index, d.manifest, d.tables.lake_files, delete=False)
+    return upkeep.prune_build_cache(d.build_index, d.manifest, d.tables.lake_files)
 
 
 def reconcile_orphans_dry_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Checkpoints of tables that are no longer used are removed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Plans over many files are deep; keep their printed form bounded.
@@ -62,17 +64,6 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
-
-    Used before a job writes, so that later steps do not re-evaluate the plan
-    against files the job itself has changed.  Requires a checkpoint folder.
-    """
-    if not checkpoint_dir(df.sparkSession):
-        raise RuntimeError("set spark.checkpoint.dir (shared storage) before materializing")
-    return df.checkpoint(eager=True)
-
-
 def settle(df: DataFrame) -> DataFrame:
     """Materialize a small derived table (about one row per file or month).
 
@@ -86,6 +77,25 @@ def settle(df: DataFrame) -> DataFrame:
     return df.cache()
 
 
+_exact: dict[str, SparkSession] = {}
+
+
+def exact_names(spark: SparkSession) -> SparkSession:
+    """A session of the same application that tells column names apart by case.
+
+    Some source files have columns such as ``CID`` and ``cid``.
+    """
+    app = spark.sparkContext.applicationId
+    if app not in _exact:
+        _exact[app] = spark.newSession()
+    session = _exact[app]
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 _shipped: set[str] = set()
 _ship_lock = threading.Lock()
 

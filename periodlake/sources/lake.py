@@ -1,83 +1,35 @@
-"""The Parquet lake on a file system: month directories and manifest snapshots.
+"""Months of the Parquet lake: writing, reading and inspecting them.
 
 Layout under a root (the build cache and the published lake share it)::
 
-    data/<family>/<period>.parquet/part-*.parquet   one directory per month
-    manifest/v<N>/                                  manifest snapshots (Parquet)
-    index/v<N>/                                     build index snapshots (Parquet)
+    data/<family>/<period>.parquet    a month: one Parquet file, or a folder of them
+    manifest.json, build-index.json   what is published, what is built (see ledger)
+    superseded/                       months that a later edition has replaced
 
-A month is written by Spark into a staging folder first and renamed into
-place only when complete, so a failed write leaves nothing under its stable
-name.  Snapshots are numbered; readers take the highest one that has Spark's
-``_SUCCESS`` marker, so a reader never sees a half-written manifest.
-File-system metadata calls go through Hadoop's FileSystem API; bulk copies
-run on the executors.
+A month is written into a staging folder first and renamed into place only
+when complete, so a failed write leaves nothing under its stable name.
 """
 
 from __future__ import annotations
 
+import contextlib
+import json
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from periodlake.constants import PERIOD_COLUMN
-from periodlake.sources.control import BUILD_SCHEMA, MANIFEST_SCHEMA
+from periodlake.session import exact_names, settle, ship_package
+from periodlake.sources.files import LakeFS, is_data, open_root
 
-
-class LakeFS:
-    """Thin access to Hadoop's FileSystem for one root (driver side, metadata only)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark._jsc.hadoopConfiguration()
-        self._fs = self._Path(self.root).getFileSystem(self._conf)
-
-    def path(self, rel: str) -> str:
-        return f"{self.root}/{rel}" if rel else self.root
-
-    def _p(self, rel: str):
-        return self._Path(self.path(rel))
-
-    def exists(self, rel: str) -> bool:
-        return self._fs.exists(self._p(rel))
-
-    def mkdirs(self, rel: str) -> None:
-        self._fs.mkdirs(self._p(rel))
-
-    def rename(self, src_rel: str, dst_rel: str) -> bool:
-        return self._fs.rename(self._p(src_rel), self._p(dst_rel))
-
-    def delete(self, rel: str) -> None:
-        self._fs.delete(self._p(rel), True)
-
-    def size(self, rel: str) -> int:
-        """Total bytes under a path (a file or a directory)."""
-        return int(self._fs.getContentSummary(self._p(rel)).getLength())
-
-    def children(self, rel: str) -> list[str]:
-        if not self.exists(rel):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(self._p(rel))]
-
-    def replace_dir(self, staged_rel: str, final_rel: str) -> None:
-        """Move a complete staged directory to its final name, replacing any old one."""
-        parent = final_rel.rsplit("/", 1)[0]
-        self.mkdirs(parent)
-        aside = None
-        if self.exists(final_rel):
-            aside = f"{final_rel}.replaced-{uuid.uuid4().hex[:8]}"
-            if not self.rename(final_rel, aside):
-                raise OSError(f"cannot move aside {self.path(final_rel)}")
-        if not self.rename(staged_rel, final_rel):
-            if aside:
-                self.rename(aside, final_rel)
-            raise OSError(f"cannot move {self.path(staged_rel)} to {self.path(final_rel)}")
-        if aside:
-            self.delete(aside)
+Month = tuple[str, str]
 
 
 def unescape_partition(value: str, spark: SparkSession) -> str:
@@ -90,30 +42,37 @@ def month_rel(family: str, period: str) -> str:
 
 # --- month files -------------------------------------------------------------
 
-def write_layout(
-    records: DataFrame,
-    names: list[str],
-    staging: str,
-) -> None:
+def stored_names(names: list[str]) -> list[str]:
+    """Column names of a month file whose header has these names, each of them once.
+
+    A header that already has a month column keeps it under a numbered name,
+    like any repeated name, as the month column proper comes first.
+    """
+    out = [PERIOD_COLUMN]
+    for name in names:
+        unique, n = name, 0
+        while unique in out or (n and unique in names):
+            n += 1
+            unique = f"{name}.{n}"
+        out.append(unique)
+    return out[1:]
+
+
+def write_layout(records: DataFrame, names: list[str], staging: str) -> None:
     """Write months that share one header layout into ``staging``.
 
     ``records`` has family, period, record_no and cells (one text per column
     name).  Rows are range-partitioned by (family, period, record_no) so a
     large month is written by many tasks, each file holding a contiguous run
-    of records in order; part file names follow that order.
+    of records in order; part file names follow that order.  Names may differ
+    in case only if the records come from a session of :func:`exact_names`.
     """
-    cols = [F.col("period").alias(PERIOD_COLUMN)] + [
-        F.col("cells")[i].alias(name) for i, name in enumerate(names)
-    ]
-    out = records.select(
-        F.col("family").alias("__family"), F.col("period").alias("__period"), "record_no", *cols
-    )
-    ordered = out.repartitionByRange("__family", "__period", "record_no").sortWithinPartitions(
-        "__family", "__period", "record_no"
-    )
-    ordered.drop("record_no").write.mode("errorifexists").option("compression", "zstd").partitionBy(
-        "__family", "__period"
-    ).parquet(staging)
+    ordered = records.repartitionByRange("family", "period", "record_no").sortWithinPartitions(
+        "family", "period", "record_no")
+    ordered.select(
+        F.col("family").alias("__family"), F.col("period").alias("__period"), F.col("period").alias(PERIOD_COLUMN),
+        *[F.col("cells")[i].alias(name) for i, name in enumerate(names)],
+    ).write.mode("errorifexists").option("compression", "zstd").partitionBy("__family", "__period").parquet(staging)
 
 
 def write_empty_month(spark: SparkSession, names: list[str], target: str) -> None:
@@ -148,97 +107,230 @@ def read_family(spark: SparkSession, root: str, family: str, periods: list[str]
     """All published months of a family as one table, columns aligned by name.
 
     Months may differ in columns; a column absent from a month is null there.
+    Where names differ in case only, the table belongs to a session that tells
+    them apart.
     """
-    lake = LakeFS(spark, root)
-    names = sorted(n for n in lake.children(f"data/{family}") if n.endswith(".parquet"))
-    if periods is not None:
-        wanted = {f"{p}.parquet" for p in periods}
-        names = [n for n in names if n in wanted]
-    paths = [lake.path(f"data/{family}/{n}") for n in names]
-    if not paths:
+    months = [m for m in month_keys(LakeFS(spark, root)) if m[0] == family and (periods is None or m[1] in periods)]
+    found = month_footers(spark, root, months).where("readable").select("period", "names").collect()
+    names = {n for r in found for n in r["names"]}
+    if not names:
         return spark.createDataFrame([], f"{PERIOD_COLUMN} string")
-    return spark.read.option("mergeSchema", "true").parquet(*paths)
+    reader = exact_names(spark) if len({n.lower() for n in names}) < len(names) else spark
+    paths = [f"{root.rstrip('/')}/{month_rel(family, r['period'])}" for r in found]
+    return reader.read.option("mergeSchema", "true").parquet(*sorted(paths))
 
 
-# --- copies on the executors -------------------------------------------------
+def _parts(fs: pafs.FileSystem, month: str) -> list[str]:
+    """Data files of a month in order of name: the file itself, or those of its folder."""
+    if fs.get_file_info(month).type != pafs.FileType.Directory:
+        return [month]
+    return sorted(i.path for i in fs.get_file_info(pafs.FileSelector(month))
+                  if i.type == pafs.FileType.File and is_data(i.base_name))
 
-def copy_trees(spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
-    """Copy each (source dir, target dir) pair, one task per pair, on the executors."""
-    if not pairs:
-        return
-    from periodlake.session import ship_package
 
-    ship_package(spark)
+def _plain(kind: pa.DataType) -> pa.DataType:
+    return kind.storage_type if isinstance(kind, pa.BaseExtensionType) else kind
 
-    def copy(rows):
-        import pyarrow.fs as pafs
 
-        for row in rows:
-            src_fs, src = pafs.FileSystem.from_uri(row["src"])
-            dst_fs, dst = pafs.FileSystem.from_uri(row["dst"])
-            dst_fs.create_dir(dst, recursive=True)
-            pafs.copy_files(src, dst, source_filesystem=src_fs, destination_filesystem=dst_fs)
+def month_texts(ordinals: pa.Array) -> pa.Array:
+    """'YYYY-MM' of months counted from 1970-01, which is 0; nulls stay null."""
+    return pa.array([None if n is None else f"{1970 + n // 12:04d}-{n % 12 + 1:02d}" for n in ordinals.to_pylist()], pa.string())
 
-    df = spark.createDataFrame(pairs, "src string, dst string")
-    df.repartition(min(len(pairs), spark.sparkContext.defaultParallelism)).foreachPartition(copy)
 
+FOOTERS = ("family string, period string, part long, readable boolean, rows long, bytes long, names array<string>, "
+           "all_text boolean, numeric_period boolean, first_period string, last_period string, no_period long")
 
-# --- snapshots -----------------------------------------------------------------
 
-def _versions(lake: LakeFS, kind: str) -> list[int]:
-    out = []
-    for name in lake.children(kind):
-        if name.startswith("v") and name[1:].isdigit() and lake.exists(f"{kind}/{name}/_SUCCESS"):
-            out.append(int(name[1:]))
-    return sorted(out)
+def month_footers(spark: SparkSession, root: str, months: list[Month], values: bool = False) -> DataFrame:
+    """What each month's files say about themselves, one row for each month.
 
+    Columns: readable (false if any file of the month isn't Parquet that can
+    be read), rows, bytes, names (columns in order), all_text and
+    numeric_period.  With ``values`` the month column is read too: its least
+    and greatest value as text and its number of nulls.  A damaged file only
+    makes its own month unreadable.
+    """
+    ship_package(spark)
 
-def write_snapshot(df: DataFrame, root: str, kind: str) -> str:
-    """Write ``df`` as the next numbered snapshot of ``kind`` ('manifest' or 'index')."""
-    lake = LakeFS(df.sparkSession, root)
-    existing = [int(n[1:]) for n in lake.children(kind) if n.startswith("v") and n[1:].isdigit()]
-    version = (max(existing) + 1) if existing else 1
-    target = lake.path(f"{kind}/v{version}")
-    df.write.mode("errorifexists").option("compression", "zstd").parquet(target)
-    return target
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = open_root(root)
+        for batch in batches:
+            for family, period in zip(*(batch.column(c).to_pylist() for c in ("family", "period")), strict=True):
+                files = _parts(fs, f"{base}/{month_rel(family, period)}")
+                yield pa.RecordBatch.from_pydict({"family": [family] * len(files), "period": [period] * len(files),
+                                                  "part": list(range(len(files))), "file": files})
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, _ = open_root(root)
+        for batch in batches:
+            for row in batch.to_pylist():
+                facts = {"readable": False}
+                with contextlib.suppress(OSError, pa.ArrowException):
+                    facts = _file_facts(fs, row.pop("file"), values)
+                yield pa.RecordBatch.from_pylist([{**row, **facts}], _FACTS)
+
+    keys = spark.createDataFrame(months, "family string, period string")
+    tasks = max(1, min(len(months), 4096))
+    files = keys.repartition(tasks).mapInArrow(split, "family string, period string, part long, file string")
+    first = F.min_by(F.struct("names", "numeric_period"), "part")
+    return files.repartition(tasks, "file").mapInArrow(look, FOOTERS).groupBy("family", "period").agg(
+        F.bool_and("readable").alias("readable"), F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"),
+        first["names"].alias("names"), F.bool_and("all_text").alias("all_text"),
+        first["numeric_period"].alias("numeric_period"), F.min("first_period").alias("first_period"),
+        F.max("last_period").alias("last_period"), F.sum("no_period").alias("no_period"))
+
+
+_FACTS = pa.schema([
+    ("family", pa.string()), ("period", pa.string()), ("part", pa.int64()), ("readable", pa.bool_()), ("rows", pa.int64()),
+    ("bytes", pa.int64()), ("names", pa.list_(pa.string())), ("all_text", pa.bool_()), ("numeric_period", pa.bool_()),
+    ("first_period", pa.string()), ("last_period", pa.string()), ("no_period", pa.int64())])
+
+
+def _file_facts(fs: pafs.FileSystem, path: str, values: bool) -> dict:
+    """Facts of one Parquet file; raises if it can't be read."""
+    with fs.open_input_file(path) as source:
+        file = pq.ParquetFile(source)
+        kinds = {f.name: _plain(f.type) for f in file.schema_arrow}
+        kind = kinds.get(PERIOD_COLUMN)
+        facts = {
+            "readable": True, "rows": file.metadata.num_rows, "bytes": source.size(), "names": list(file.schema_arrow.names),
+            "all_text": all(pa.types.is_string(k) or pa.types.is_large_string(k) for k in kinds.values()),
+            "numeric_period": kind is not None and pa.types.is_integer(kind), "no_period": 0}
+        if values and kind is not None:
+            seen = []
+            for batch in file.iter_batches(columns=[PERIOD_COLUMN]):
+                column = batch.column(0)
+                column = column.storage if isinstance(column, pa.ExtensionArray) else column
+                facts["no_period"] += column.null_count
+                ends = pc.min_max(column)
+                seen += [ends[e] for e in ("min", "max") if ends[e].is_valid]
+            seen = pa.array([x.as_py() for x in seen])
+            seen = month_texts(seen) if facts["numeric_period"] else seen.cast(pa.string())
+            ends = pc.min_max(seen)
+            facts.update(first_period=ends["min"].as_py(), last_period=ends["max"].as_py())
+        return facts
+
+
+def lake_records(spark: SparkSession, root: str, months: list[Month]) -> DataFrame:
+    """(family, period, record_no, values, names) of published months, values in column order after the period.
+
+    Months that share a column layout are read by one scan, so the plan grows
+    with the number of layouts, not months.  record_no is the row's position
+    in its month: files in name order (the writer's range order), rows in
+    file order.  Offsets come from per-file counts, so no window spans a
+    whole month.  Months that can't be read are left out.
+    """
+    # One row per month reaches the driver: its column names.
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for r in month_footers(spark, root, months).where("readable").collect():
+        cols = tuple(n for n in r["names"] if n != PERIOD_COLUMN)
+        layouts.setdefault(cols, []).append(f"{root.rstrip('/')}/{month_rel(r['family'], r['period'])}")
+    every = spark.createDataFrame(
+        [], "family string, period string, __file string, __row bigint, values array<string>, names array<string>")
+    file = F.col("_metadata.file_path")
+    place = r"/data/([^/]+)/([^/]+)\.parquet(/[^/]*)?$"
+    for cols, paths in sorted(layouts.items()):
+        alike = len({c.lower() for c in cols}) < len(cols)
+        reader = exact_names(spark) if alike else spark
+        rows = reader.read.schema(StructType([StructField(c, StringType()) for c in cols])).parquet(*paths).select(
+            F.regexp_extract(file, place, 1).alias("family"),
+            F.regexp_extract(file, place, 2).alias("period"),
+            F.col("_metadata.file_name").alias("__file"),
+            F.col("_metadata.row_index").alias("__row"),
+            F.array(*[F.col("`" + c.replace("`", "``") + "`") for c in cols]).cast("array<string>").alias("values"),
+            F.array(*[F.lit(c) for c in cols]).cast("array<string>").alias("names"),
+        )
+        # Plans with names that differ in case only can't be joined in an ordinary session.
+        every = every.unionByName(settle(rows) if alike else rows)
+    per_file = every.groupBy("family", "period", "__file").agg(F.count(F.lit(1)).alias("__n"))
+    w = Window.partitionBy("family", "period").orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select("family", "period", "__file", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
+    return every.join(offsets, ["family", "period", "__file"], "inner").select(
+        "family", "period", (F.col("__off") + F.col("__row") + 1).alias("record_no"), "values", "names"
+    )
 
 
-def read_snapshot(spark: SparkSession, root: str, kind: str) -> DataFrame | None:
-    """The latest complete snapshot of ``kind``, or None when there is none."""
-    lake = LakeFS(spark, root)
-    versions = _versions(lake, kind)
-    if not versions:
-        return None
-    schema = MANIFEST_SCHEMA if kind == "manifest" else BUILD_SCHEMA
-    return spark.read.schema(schema).parquet(lake.path(f"{kind}/v{versions[-1]}"))
+# --- changes to month files ------------------------------------------------------
+
+def copy_months(spark: SparkSession, source: str, target: str, pairs: list[tuple[str, str]]) -> None:
+    """Copy months (name below ``source``, name below ``target``), one task for each, on the executors."""
+    if not pairs:
+        return
+    ship_package(spark)
+
+    def copy(rows: Iterator) -> None:
+        (from_fs, from_base), (to_fs, to_base) = open_root(source), open_root(target)
+        for row in rows:
+            old, new = f"{from_base}/{row['old']}", f"{to_base}/{row['new']}"
+            folder = from_fs.get_file_info(old).type == pafs.FileType.Directory
+            to_fs.create_dir(new if folder else new.rsplit("/", 1)[0], recursive=True)
+            pafs.copy_files(old, new, source_filesystem=from_fs, destination_filesystem=to_fs)
+
+    spark.createDataFrame(pairs, "old string, new string").repartition(min(len(pairs), 4096)).foreachPartition(copy)
 
 
-def export_manifest_json(manifest: DataFrame, target: str) -> None:
-    """Write the manifest document {"entries": {...}, "schema_version": 1} as JSON text.
+def repair_period_columns(spark: SparkSession, root: str, months: list[Month] | None = None) -> DataFrame:
+    """Rewrite months whose month column is a number of months since 1970-01 as 'YYYY-MM' text.
 
-    The entries are rendered on the executors, sorted by key; the driver only
-    streams the rendered lines into the one document file.
+    Other columns, their order and all rows stay as they are.  Each file is
+    written anew row group by row group and takes the old one's place when
+    complete; months with a text column, without one, or that can't be read
+    aren't touched, so a second run rewrites nothing.  Returns (family,
+    period, rewritten).
     """
-    from periodlake.sources.control import manifest_entry_json
+    lake = LakeFS(spark, root)
+    months = month_keys(lake) if months is None else months
+    stale = [(r["family"], r["period"]) for r in month_footers(spark, root, months).where(
+        "readable and numeric_period").collect()]
+    staging = f"_staging/{uuid.uuid4().hex[:12]}"
+    ship_package(spark)
 
-    lines = manifest_entry_json(manifest).orderBy("key").select(
-        F.concat(F.to_json(F.col("key")), F.lit(": "), F.col("entry_json")).alias("line")
-    )
-    lake = LakeFS(manifest.sparkSession, target.rsplit("/", 1)[0])
-    jvm = manifest.sparkSession._jvm
-    out_path = jvm.org.apache.hadoop.fs.Path(target)
-    tmp_path = jvm.org.apache.hadoop.fs.Path(target + f".tmp-{uuid.uuid4().hex[:8]}")
-    stream = lake._fs.create(tmp_path, False)
-    try:
-        stream.write(bytearray(b'{"entries": {'))
-        first = True
-        for row in lines.toLocalIterator():
-            sep = b"" if first else b", "
-            stream.write(bytearray(sep + row["line"].encode("utf-8")))
-            first = False
-        stream.write(bytearray(b'}, "schema_version": 1}'))
-    finally:
-        stream.close()
-    if lake._fs.exists(out_path):
-        lake._fs.delete(out_path, False)
-    lake._fs.rename(tmp_path, out_path)
+    def rewrite(rows: Iterator) -> None:
+        fs, base = open_root(root)
+        for row in rows:
+            month = f"{base}/{month_rel(row['family'], row['period'])}"
+            for old in _parts(fs, month):
+                new = f"{base}/{staging}/{month_rel(row['family'], row['period'])}{old[len(month):]}"
+                fs.create_dir(new.rsplit("/", 1)[0], recursive=True)
+                _rewrite_period(fs, old, new)
+
+    if stale:
+        keys = spark.createDataFrame(stale, "family string, period string")
+        keys.repartition(min(len(stale), 4096)).foreachPartition(rewrite)
+        for family, period in stale:
+            name = month_rel(family, period)
+            if lake.is_dir(name):
+                lake.replace_month(f"{staging}/{name}", name)
+            else:
+                lake.move(f"{staging}/{name}", name)
+        lake.delete(staging)
+    done = spark.createDataFrame([(f, p, (f, p) in set(stale)) for f, p in months],
+                                 "family string, period string, rewritten boolean")
+    return done
+
+
+def _rewrite_period(fs: pafs.FileSystem, old: str, new: str) -> None:
+    """Copy one Parquet file with its month column as text."""
+    with fs.open_input_file(old) as source, fs.open_output_stream(new) as sink:
+        file = pq.ParquetFile(source)
+        schema = file.schema_arrow
+        at = schema.get_field_index(PERIOD_COLUMN)
+        schema = schema.set(at, pa.field(PERIOD_COLUMN, pa.string())).with_metadata(_as_text(schema.metadata))
+        with pq.ParquetWriter(sink, schema, compression="zstd") as out:
+            for group in range(file.num_row_groups):
+                table = file.read_row_group(group)
+                column = table.column(at).combine_chunks()
+                column = column.storage if isinstance(column, pa.ExtensionArray) else column
+                table = table.set_column(at, schema.field(at), month_texts(column))
+                out.write_table(table.replace_schema_metadata(schema.metadata), row_group_size=max(1, table.num_rows))
+
+
+def _as_text(metadata: dict[bytes, bytes] | None) -> dict[bytes, bytes] | None:
+    """File metadata in which pandas finds the month column described as text."""
+    if not metadata or b"pandas" not in metadata:
+        return metadata
+    notes = json.loads(metadata[b"pandas"])
+    for column in notes.get("columns", []):
+        if column.get("field_name") == PERIOD_COLUMN:
+            column.update(pandas_type="unicode", numpy_type="object", metadata=None)
+    return {**metadata, b"pandas": json.dumps(notes).encode()}

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from periodlake.plans import jobs
 from periodlake.plans.deployment import Deployment, build_stats
 from periodlake.sources import lake as lk
+from periodlake.sources.ledger import MANIFEST_DOCUMENT, Ledger
+from periodlake.sources.files import LakeFS
 from tests.conftest import data_dir
+from tests.landing import write_landing
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +48,8 @@ def test_every_claim_has_its_data(spark, pushed):
     for fam, per in converted:
         assert build.exists(lk.month_rel(fam, per))
         assert dest.exists(lk.month_rel(fam, per))
-    snap = lk.read_snapshot(spark, roots.dest, "manifest")
-    assert snap is not None and snap.count() == result.state.manifest.count()
+    written = Ledger(spark, roots.dest, MANIFEST_DOCUMENT).read()
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, result.state.manifest.collect()))
 
 
 def test_roundtrip_is_lossless(spark, pushed):
@@ -59,7 +62,7 @@ def test_lake_records_match_months_read_one_by_one(spark, pushed):
     converted = sorted((r.family, r.period) for r in result.outcomes.where(
         F.col("upload") & F.col("error").isNull() & ~F.col("reused")).collect())
     got = {}
-    for r in jobs.lake_records(spark, roots.dest, converted).collect():
+    for r in lk.lake_records(spark, roots.dest, converted).collect():
         got.setdefault((r.family, r.period), []).append((r.record_no, list(r.values), list(r.names)))
     for fam, per in converted:
         month = spark.read.parquet(f"{roots.dest}/{lk.month_rel(fam, per)}")
@@ -123,3 +126,79 @@ def test_resume_after_stop(spark):
     final = {(r.family, r.period): r.reason for r in d.plan(finished.state.manifest).collect()}
     for r in build_stats(d).collect():
         assert final[(r.family, r.period)] == "unchanged"
+
+
+def test_headers_that_differ_in_case_or_name_the_month(spark, scratch):
+    """Every convertible month is published, whatever its columns are called, and reads back exactly."""
+    sources = {
+        ("a", "2024-01"): b"CID;cid;x.y\n1;2;3\n4;;6\n",
+        ("a", "2024-02"): b"periodo_referencia;v\n2024-02;1\n",
+        ("a", "2024-03"): b"k;k;k.1\n1;2;3\n",
+        ("a", "2024-04"): b"CID;cid\n",
+        ("a", "2024-05"): b"plain;`q`\n7;8\n",
+    }
+    d = Deployment(spark, write_landing(scratch, sources))
+    roots = jobs.fresh_roots(spark, "test-names")
+    result = jobs.publish_push(d, jobs.initial_state(d), roots)
+    assert not result.outcomes.where("error is not null or not upload").count()
+    names = {r["period"]: r["names"] for r in lk.month_footers(spark, roots.dest, list(sources)).collect()}
+    month = "periodo_referencia"
+    assert names == {"2024-01": [month, "CID", "cid", "x.y"], "2024-02": [month, month + ".1", "v"],
+                     "2024-03": [month, "k", "k.1", "k.1.1"],
+                     "2024-04": [month, "CID", "cid"], "2024-05": [month, "plain", "`q`"]}
+    values = {}
+    for r in lk.lake_records(spark, roots.dest, list(sources)).orderBy("record_no").collect():
+        values.setdefault(r["period"], []).append(r["values"])
+    assert values == {"2024-01": [["1", "2", "3"], ["4", None, "6"]], "2024-02": [["2024-02", "1"]],
+                      "2024-03": [["1", "2", "3"]], "2024-05": [["7", "8"]]}
+    assert jobs.text_roundtrip_check(d, result.outcomes, roots.dest).count() == 0
+    family = lk.read_family(spark, roots.dest, "a")
+    assert family.count() == 5 and {"CID", "cid"} <= set(family.columns)
+    assert all(r.present and r.all_text and r.period_ok and r.rows_match
+               for r in jobs.audit_published(spark, result.state.manifest, roots.dest).collect())
+
+
+def test_audit_goes_on_past_a_damaged_month(spark, scratch):
+    d = Deployment(spark, write_landing(scratch, {("a", "2024-01"): b"x;y\n1;2\n", ("a", "2024-02"): b"x;y\n1;2\n"}))
+    roots = jobs.fresh_roots(spark, "test-damaged")
+    result = jobs.publish_push(d, jobs.initial_state(d), roots)
+    lake = LakeFS(spark, roots.dest)
+    lake.set_aside("data/a/2024-01.parquet")
+    lake.write("data/a/2024-01.parquet", b"PAR1 damaged for this test")
+    got = {r["period"]: (r["claimed"], r["present"], r["rows_read"])
+           for r in jobs.audit_published(spark, result.state.manifest, roots.dest).collect()}
+    assert got == {"2024-01": (True, False, None), "2024-02": (True, True, 1)}
+
+
+def test_a_source_that_cannot_be_read_fails_alone(spark, scratch):
+    """The records of one made-up file raise an error when they are derived."""
+    d = Deployment(spark, write_landing(scratch, {("a", f"2024-0{n}"): b"x;y\n1;2\n" for n in range(1, 4)}))
+    todo = [{**r.asDict(), "names": ["x", "y"], "rows": 1} for r in d.month_digests.collect()]
+    bad = next(m for m in todo if m["period"] == "2024-02")["path"]
+
+    def records_of(paths):
+        records = jobs.source_records(d.restricted_to(spark.createDataFrame([(p,) for p in paths], "path string")))
+        return records.withColumn("record_no", F.when(
+            F.col("path") == bad, F.raise_error(F.lit("damaged for this test"))).otherwise(F.col("record_no")).cast("long"))
+
+    roots, done = jobs.fresh_roots(spark, "test-alone"), []
+    failed = jobs._write_months(spark, todo, records_of, roots.build, done.extend)
+    assert [m["path"] for m in failed] == [bad] and "damaged for this test" in failed[0]["error"]
+    assert sorted(m["period"] for m in done) == ["2024-01", "2024-03"]
+    assert sorted(lk.month_keys(LakeFS(spark, roots.build))) == sorted(("a", m["period"]) for m in done)
+
+
+def test_directed_push(spark, scratch):
+    """Only the months asked for, up to the limit; a month nobody has makes the run fail."""
+    sources = {(f, p): b"x;y\n1;2\n" for f in ("a", "b", "c") for p in ("2024-01", "2024-02", "2024-03")}
+    sources["a", "2024-02"] = None
+    d = Deployment(spark, write_landing(scratch, sources))
+    roots = jobs.fresh_roots(spark, "test-directed")
+    result = jobs.publish_push(d, jobs.initial_state(d), roots, families=["a", "b"], periods=["2024-02", "2024-03", "2099-01"],
+                               limit=3)
+    got = sorted((r["family"], r["period"], r["upload"], r["error"] is not None) for r in result.outcomes.collect())
+    assert got == [("a", "2024-02", True, True), ("a", "2024-03", True, False), ("b", "2024-02", True, False)]
+    assert result.status == "failed" and result.summary.first()["unmatched"] == 1
+    assert sorted(lk.month_keys(LakeFS(spark, roots.dest))) == [("a", "2024-03"), ("b", "2024-02")]
+    sampled = jobs.publish_sample(d, jobs.initial_state(d), roots, families=["c"], periods=["2024-01"], limit=1)
+    assert [(r["family"], r["period"]) for r in sampled.outcomes.collect()] == [("c", "2024-01")] and sampled.status != "failed"
