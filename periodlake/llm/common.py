@@ -79,10 +79,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def word_spans(raw: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(raw: np.ndarray, rows: np.ndarray, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and the n+1 offsets of the rows' words."""
     inside = np.zeros(len(raw) + 1, bool)
-    inside[:-1] = ~SEPARATOR[raw]
+    inside[:-1] = ~separator[raw]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     border = rows[1:-1]
@@ -104,13 +104,18 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hash of each word, A-Z lower-cased, and the n+1 offsets of the rows' words.
-
-    The text is hashed in blocks of about a megabyte, so memory follows the
-    longest word, not the longest text.
-    """
+    """64-bit hash of each word, A-Z lower-cased, and the n+1 offsets of the rows' words."""
     raw, rows = text_bytes(column)
     starts, ends, first = word_spans(raw, rows)
+    return folded_hashes(raw, starts, ends), first
+
+
+def folded_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the strings from ``starts`` to ``ends``, which follow each other, with A-Z lower-cased.
+
+    They are hashed in blocks of about a megabyte, so memory follows the
+    longest string, not the longest text.
+    """
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
@@ -119,7 +124,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         size = int(ends[to - 1] - base)
         out[at:to] = span_hashes(raw[base : base + size], starts[at:to] - base, ends[at:to] - base, _FOLDED_CODES)
         at = to
-    return out, first
+    return out
 
 
 def window_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
