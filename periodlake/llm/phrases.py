@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from periodlake.llm.common import LOWER, folded_hashes, mix, python_ready, read_table, stage, text_bytes, word_spans
 
-BATCH_BYTES = 16 << 20
-SHARD_WORDS = 1 << 21
+BATCH_BYTES = 8 << 20
+SPELL_BYTES = 2 << 20
+SHARD_WORDS = 1 << 20
 WIDE_STRIPE = 1 << 14  # a stripe with more next words than this is dealt out by next word
 LEAST = 10
 
@@ -38,7 +39,7 @@ def piece_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     raw, rows = text_bytes(texts)
     starts, ends, first = word_spans(raw, rows, PARTING)
     words = np.maximum(folded_hashes(raw, starts, ends), np.uint64(2))
-    breaks = np.concatenate([[0], np.cumsum(BREAK[raw])])
+    breaks = np.concatenate([np.zeros(1, np.int32), np.cumsum(BREAK[raw], dtype=np.int32)])
     follows = np.zeros(len(words), bool)
     follows[:-1] = breaks[starts[1:]] == breaks[ends[:-1]]
     last = first[1:][np.diff(first) > 0] - 1
@@ -138,9 +139,10 @@ def _counts(a: np.ndarray, b: np.ndarray, c: np.ndarray, n: np.ndarray) -> pa.Ta
     return pa.table({**{k: pa.array(v.view(np.int64)) for k, v in zip("abc", (a, b, c), strict=True)}, "n": pa.array(n.astype(np.int64))})
 
 
-def _sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sized(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``size`` bytes, but of one text at least."""
     for batch in batches:
-        step = max(1, int(len(batch) * BATCH_BYTES / max(batch.nbytes, 1)))
+        step = max(1, int(len(batch) * size / max(batch.nbytes, 1)))
         for at in range(0, len(batch), step):
             yield batch.slice(at, step)
 
@@ -155,7 +157,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     shards = int(total // (6 * SHARD_WORDS)) + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _sized(batches):
+        for batch in _sized(batches, BATCH_BYTES):
             for lang in batch.column("lang").unique():
                 texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
                 rows = [(lang.as_py(), *row) for row in _dealt(stripes(texts), shards, WIDE_STRIPE)]
@@ -222,7 +224,7 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = LEAST, redundant
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Hash and letters of the different words of each batch."""
-        for batch in _sized(batches):
+        for batch in _sized(batches, SPELL_BYTES):
             raw, starts, ends, hashes, _ = piece_words(batch.column("text"))
             ids, at = np.unique(hashes, return_index=True)
             lengths = ends[at] - starts[at]
