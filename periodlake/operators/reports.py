@@ -218,3 +218,19 @@ def manifest_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return j.select("family", "period", change.alias("change"))
+
+
+def shared_sources(catalog: DataFrame, located: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    """Sources that different catalog months share, by URL or by the bytes that landed.
+
+    Columns: kind ('url' or 'bytes'), source (the URL or the digest), months
+    ('family/period', sorted) and families (how many).  Empty files don't count
+    as shared bytes.
+    """
+    urls = catalog.select(F.lit("url").alias("kind"), F.col("url").alias("source"), "family", "period")
+    landed = located.where("landed").join(fingerprints.where("bytes > 0").select("path", "digest"), "path").select(
+        F.lit("bytes").alias("kind"), F.col("digest").alias("source"), "family", "period")
+    months = urls.unionByName(landed).groupBy("kind", "source").agg(
+        F.sort_array(F.collect_set(F.concat("family", F.lit("/"), "period"))).alias("months"),
+        F.count_distinct("family").alias("families"))
+    return months.where(F.size("months") > 1).select("kind", "source", "months", "families")

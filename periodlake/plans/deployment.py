@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodlake.constants import RECIPE
+from periodlake.functions.csvtext import column_names
 from periodlake.operators import planning
 from periodlake.session import settle
 from periodlake.sources import catalog as cat
@@ -159,6 +160,12 @@ def build_stats(d: Deployment) -> DataFrame:
     )
 
 
+def month_columns(d: Deployment) -> DataFrame:
+    """(family, period, path, names) of every month of :func:`build_stats`, columns named as in its Parquet file."""
+    files = convertible_files(d.landing).select("path", column_names(F.col("header")).alias("names"))
+    return settle(d.month_digests.where("landed").join(files, "path").select("family", "period", "path", "names"))
+
+
 def file_verdicts(d: Deployment) -> DataFrame:
     """One verdict per listed file: format, encoding, delimiter, header width, verdict.
 

@@ -14,6 +14,7 @@ groups, paths, sizes); records are read, converted and written by Spark.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 
 from periodlake.constants import BATCH_MAX_BYTES, BATCH_MAX_FILES, REASON_UNCHANGED
 from periodlake.functions.csvtext import column_names
-from periodlake.operators import planning, reports, upkeep
-from periodlake.plans.deployment import Deployment, build_stats, convertible_files, file_verdicts
+from periodlake.operators import contents, planning, reports, upkeep
+from periodlake.plans.deployment import Deployment, build_stats, convertible_files, file_verdicts, month_columns
 from periodlake.session import exact_names, settle, work_folder
 from periodlake.sources import lake as lk
 from periodlake.sources.catalog import select_scope
@@ -667,6 +668,44 @@ def write_months_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def landed_months(d: Deployment) -> tuple[DataFrame, DataFrame]:
+    """Records (family, period, values) of all convertible months, and the column names of each month."""
+    names = month_columns(d)
+    records = source_records(d).join(names.select("path", "family", "period"), "path").select(
+        "family", "period", F.col("cells").alias("values"))
+    return records, names
+
+
+def benefit_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and exact value of benefits by month, state and benefit type."""
+    return contents.totals(*landed_months(Deployment(spark, folder)), ("uf", "cod_especie"), "vl_beneficio")
+
+
+def conversion_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and bytes a second of converting all months anew, by number of digits of the source's length.
+
+    The classes are converted one after the other, each from its source bytes
+    to written months, so the times don't overlap.
+    """
+    d = Deployment(spark, folder)
+    sizes = settle(build_stats(d).select("family", "period", "rows").join(
+        d.month_digests.select("family", "period", "path"), ["family", "period"]
+    ).join(d.all_fingerprints.select("path", "bytes"), "path").withColumn("size_class", F.length(F.col("bytes").cast("string"))))
+    nothing = LakeState(d.manifest, spark.createDataFrame([], BUILD_SCHEMA),
+                        spark.createDataFrame([], "root string, path string, size bigint"))
+    seconds = []
+    for r in sizes.select("size_class").distinct().orderBy("size_class").collect():
+        months = sizes.where(F.col("size_class") == r["size_class"]).select("family", "period")
+        started = time.monotonic()
+        convert_months(d, nothing, fresh_roots(spark, "throughput"), months, force=True)
+        seconds.append((r["size_class"], time.monotonic() - started))
+    classes = sizes.groupBy("size_class").agg(
+        F.count(F.lit(1)).alias("months"), F.sum("rows").alias("rows"), F.sum("bytes").alias("source_bytes"))
+    return classes.join(spark.createDataFrame(seconds, "size_class int, seconds double"), "size_class").select(
+        "size_class", "months", "rows", "source_bytes", "seconds", (F.col("rows") / F.col("seconds")).alias("rows_per_second"),
+        (F.col("source_bytes") / F.col("seconds")).alias("bytes_per_second"))
+
+
 def sample_then_push(spark: SparkSession, folder: str) -> DataFrame:
     """A local sample run, then a push that publishes the sampled builds without converting again."""
     d = Deployment(spark, folder)

@@ -434,3 +434,9 @@ FROM b
 UNION ALL
 SELECT * FROM m WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.family = m.family AND b.period = m.period)
 """
+
+
+def shared_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog months that would publish the same file as another one."""
+    d = Deployment(spark, folder)
+    return reports.shared_sources(d.catalog, d.located, d.all_fingerprints)
