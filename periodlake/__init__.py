@@ -8,7 +8,7 @@ DataFrame transformation; the jobs in :mod:`periodlake.plans.jobs` chain them.
 
 Subpackages
 -----------
-functions   column expressions (periods, CSV field splitting, running totals)
+functions   column expressions (periods, CSV field splitting)
 sources     scans of the landing area, the lake listing and the control tables
 operators   planning, merging and upkeep operators over those tables
 plans       end-to-end jobs: convert, publish, sample, dry run

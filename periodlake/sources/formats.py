@@ -98,14 +98,14 @@ class Landing:
         return settle(text.dialect_heads(self.text_pieces, self.text_encodings))
 
     @cached_property
-    def records(self) -> DataFrame:
-        # The decoded records are written once: verdicts, cells and conversion
+    def lines(self) -> DataFrame:
+        # The decoded lines are written once: verdicts, cells and conversion
         # all read them, which costs less than decoding and shuffling twice.
-        return settle(text.record_texts(self.text_pieces, self.text_encodings, self.heads))
+        return settle(text.record_lines(self.text_pieces, self.text_encodings, self.heads))
 
     @cached_property
     def lossless(self) -> DataFrame:
-        return settle(text.lossless_verdicts(self.records, self.heads))
+        return settle(text.lossless_verdicts(self.lines, self.heads))
 
     def text_cells(self, require_header: bool = False) -> DataFrame:
         """(path, record_no, cells) of lossless text files."""
@@ -113,7 +113,8 @@ class Landing:
         if require_header:
             files = files.where("has_header")
         files = bounded_broadcast(settle(files.select("path", "delimiter", "header_fields")))
-        return self.records.join(files, "path", "inner").select(
+        records = text.record_texts(self.lines.join(files.select("path"), "path", "left_semi"))
+        return records.join(files, "path", "inner").select(
             "path",
             "record_no",
             text.cells_of(F.col("text"), F.col("delimiter"), F.col("header_fields")).alias("cells"),
@@ -156,16 +157,16 @@ class Landing:
         )
 
     @cached_property
-    def member_records(self) -> DataFrame:
+    def member_lines(self) -> DataFrame:
         return settle(
-            text.record_texts(
+            text.record_lines(
                 self.member_pieces.select("path", "line_no", "content"), self.member_encodings, self.member_heads
             )
         )
 
     @cached_property
     def member_lossless(self) -> DataFrame:
-        return settle(text.lossless_verdicts(self.member_records, self.member_heads))
+        return settle(text.lossless_verdicts(self.member_lines, self.member_heads))
 
     def member_cells(self, require_header: bool = False) -> DataFrame:
         files = self.member_heads.join(self.member_lossless.where("lossless").select("path"), "path", "left_semi")
@@ -176,7 +177,7 @@ class Landing:
             settle(files.select("path", "delimiter", "header_fields").join(members, "path", "inner"))
         )
         return (
-            self.member_records.join(files, "path", "inner")
+            text.record_texts(self.member_lines.join(files.select("path"), "path", "left_semi")).join(files, "path", "inner")
             .select(
                 "path",
                 "member",

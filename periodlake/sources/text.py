@@ -7,10 +7,11 @@ archives go through the same operators.
 Records are found without gathering a file in one place: a line continues
 the previous record exactly when the number of double quotes before it
 (since the header) is odd, and record numbers are running counts of record
-starts.  Both are running totals computed per block of lines
-(:mod:`periodlake.functions.sequential`), so a huge file is spread over many
-tasks.  Only records that really span several lines are grouped, and such a
-group is one record.
+starts.  Both are running totals computed per block of lines, so a huge file
+is spread over many tasks.  Fields are counted line by line too, so a file is
+refused before any of its records is put together: a quote that is never
+closed costs no more than other lines.  Only in accepted files are the lines
+of a record joined, as the value between the quotes is one cell.
 """
 
 from __future__ import annotations
@@ -21,16 +22,19 @@ from pyspark.sql import functions as F
 from periodlake.functions.csvtext import (
     cells_of,
     column_names,
+    count_char,
+    outside_quotes,
     pick_delimiter,
     quote_count,
-    split_fields,
     unquoted_fields,
 )
 from periodlake.functions.joins import bounded_broadcast
-from periodlake.functions.sequential import DEFAULT_BLOCK_ROWS
 from periodlake.session import settle
 from periodlake.sources.landing import head_lines, text_lines
 
+# Lines of a file that are numbered by one task.
+DEFAULT_BLOCK_ROWS = 1 << 16
+
 DIALECT_COLUMNS = ["path", "delimiter", "header_line", "header", "header_fields"]
 
 
@@ -90,14 +94,15 @@ def header_names(dialects: DataFrame) -> DataFrame:
              F.col("z.name").alias("name"))
 
 
-def record_texts(
+def record_lines(
     pieces: DataFrame, encodings: DataFrame, heads: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
-    """Logical records after each file's header: (path, record_no, text).
+    """Lines after each file's header with the record they belong to.
 
-    A line break inside double quotes continues a record and is kept as one LF;
-    lines empty after their terminator is stripped are skipped; record_no
-    counts from 1 in file order.
+    Columns: path, record_no, line_no, sub, text, whole (the line is a record
+    of its own) and quoted (it starts inside double quotes).  A line break
+    inside double quotes continues a record; lines empty after their terminator
+    is stripped are skipped; record_no counts from 1 in file order.
 
     Lines are cut into blocks of ``block_rows`` line numbers.  One window pass
     per block computes, for both possible quote parities carried into the
@@ -160,22 +165,32 @@ def record_texts(
         (F.col("__offset") + F.when(even, F.col("__inc0")).otherwise(F.col("__inc1"))).alias("record_no"),
     )
 
-    single = F.col("__start") & (F.col("__odd") == 0)
-    simple = numbered.where(single & (F.col("__counts") == 1)).select("path", "record_no", "text")
+    whole = F.col("__start") & (F.col("__odd") == 0)
+    return numbered.where(~whole | (F.col("__counts") == 1)).select(
+        "path", F.col("record_no").cast("long").alias("record_no"), "line_no", "sub", "text", whole.alias("whole"),
+        (~F.col("__start")).alias("quoted"))
+
+
+def record_texts(lines: DataFrame) -> DataFrame:
+    """Logical records (path, record_no, text) from their lines; a line break inside quotes is kept as one LF."""
     spanning = (
-        numbered.where(~single)
+        lines.where(~F.col("whole"))
         .groupBy("path", "record_no")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "sub", "text"))).alias("__parts"))
         .select("path", "record_no", F.array_join(F.transform("__parts", lambda p: p["text"]), "\n").alias("text"))
     )
-    return simple.unionByName(spanning).select("path", F.col("record_no").cast("long").alias("record_no"), "text")
+    return lines.where("whole").select("path", "record_no", "text").unionByName(spanning)
 
 
-def lossless_verdicts(records: DataFrame, heads: DataFrame) -> DataFrame:
+def lossless_verdicts(lines: DataFrame, heads: DataFrame) -> DataFrame:
     """Per file: records, max_fields, lossless and reason (see :func:`check_lossless`)."""
-    counted = records.join(bounded_broadcast(heads.select("path", "delimiter")), "path", "inner").select(
-        "path", F.size(split_fields(F.col("text"), F.col("delimiter"))).alias("__n")
-    )
+    # A line that starts inside quotes is read as if they opened there.
+    bare = outside_quotes(F.when(F.col("quoted"), F.concat(F.lit('"'), "text")).otherwise(F.col("text")))
+    parted = lines.join(bounded_broadcast(heads.select("path", "delimiter")), "path", "inner").select(
+        "path", "record_no", "whole", count_char(bare, F.col("delimiter")).alias("__parts"))
+    counted = parted.where("whole").select("path", (F.col("__parts") + 1).alias("__n")).unionByName(
+        parted.where(~F.col("whole")).groupBy("path", "record_no").agg((F.sum("__parts") + 1).cast("int").alias("__n"))
+        .select("path", "__n"))
     per_file = counted.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),
         F.max("__n").alias("max_fields"),
@@ -203,7 +218,7 @@ def check_lossless(pieces: DataFrame, encodings: DataFrame) -> DataFrame:
     Columns: path, header_fields, records, max_fields, lossless, reason.
     """
     heads = dialect_heads(pieces, encodings)
-    return lossless_verdicts(record_texts(pieces, encodings, heads), heads)
+    return lossless_verdicts(record_lines(pieces, encodings, heads), heads)
 
 
 def read_records(
@@ -217,14 +232,14 @@ def read_records(
     drops files whose leading lines hold no non-empty field.
     """
     heads = dialect_heads(pieces, encodings)
-    records = record_texts(pieces, encodings, heads)
+    lines = record_lines(pieces, encodings, heads)
     files = heads
     if accepted_only:
-        verdicts = lossless_verdicts(records, heads).where("lossless").select("path")
+        verdicts = lossless_verdicts(lines, heads).where("lossless").select("path")
         files = heads.join(verdicts, "path", "left_semi")
     if require_header:
         files = files.where("has_header")
-    return records.join(files.select("path", "delimiter", "header_fields"), "path", "inner").select(
+    return record_texts(lines.join(files.select("path"), "path", "left_semi")).join(files.select("path", "delimiter", "header_fields"), "path", "inner").select(
         "path",
         "record_no",
         cells_of(F.col("text"), F.col("delimiter"), F.col("header_fields")).alias("cells"),

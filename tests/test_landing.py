@@ -3,9 +3,12 @@
 import pandas as pd
 import pytest
 
-from tests.conftest import data_dir
 from periodlake.plans import views
+from periodlake.plans.deployment import Deployment
+from periodlake.sources import text
 from tests import brute
+from tests.conftest import data_dir
+from tests.landing import write_landing
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -94,3 +97,30 @@ def test_restricted_landing_judges_files_as_the_whole_landing(spark):
     assert set(part) == set(chosen)
     for p in chosen:
         assert part[p] == full[p], p
+
+
+def test_quotes_that_are_never_closed(spark, scratch):
+    """Made-up files in which a stray quote swallows lines, cut into blocks of four lines."""
+    tail = b"".join(b"%d;x;y\n" % n for n in range(30))
+    sources = {
+        "swallows all": b'a;b;c\n1;"2;3\n' + tail,
+        "closed late": b'a;b;c\n1;"2;3\n' + tail + b'4";5;6\n7;8;9\n',
+        "too wide before": b'a;b;c\n1;2;3;4;"5\n' + tail,
+        "too wide after": b'a;b;c\n1;"2;3\n\n' + tail + b'";5;6;7\n',
+        "last line": b'a;b;c\n' + tail + b'1;"',
+        "two in a row": b'a;b\n"";""\n"x""y\n;";1\n',
+    }
+    folder = write_landing(scratch, {(name.replace(" ", "_"), "2024-01"): content for name, content in sources.items()})
+    landing = Deployment(spark, folder).landing
+    lines = text.record_lines(landing.text_pieces, landing.text_encodings, landing.heads, block_rows=4)
+    verdicts = {r["path"]: r for r in text.lossless_verdicts(lines, landing.heads).collect()}
+    records = {}
+    for r in text.record_texts(lines).orderBy("path", "record_no").collect():
+        records.setdefault(r["path"], []).append(r["text"])
+    for path, content in brute.file_bytes(*(pd.read_parquet(f"{folder}/source_{t}.parquet") for t in ("files", "lines"))).items():
+        info = brute.dialect(content)
+        v, want = verdicts[path], brute.lossless(info)
+        assert (v["records"], v["max_fields"], v["lossless"], v["reason"]) == (
+            want["records"], want["max_fields"], want["lossless"], want["reason"]), path
+        assert records[path] == brute.records(info)
+    assert {v["lossless"] for v in verdicts.values()} == {True, False}
