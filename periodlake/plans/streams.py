@@ -25,5 +25,6 @@ def stream_ingest_records(spark: SparkSession, folder: str) -> DataFrame:
     return run_ingest_stream(
         spark,
         table_glob(os.path.join(folder, "source_lines.parquet")),
+        os.path.join(folder, "source_files.parquet"),
         work_folder(spark, "stream-ingest"),
     )

@@ -1,83 +1,101 @@
 """Structured Streaming over arriving landing pieces: digests and records kept current.
 
-Pieces ``(path, line_no, content)`` and listing rows ``(path, ...)`` arrive as
-Parquet files in any order and over any number of micro-batches.  Hashing and
-record numbering need a file's pieces in order, so a micro-batch cannot
-finish a file by itself.  Each micro-batch therefore:
-
-1. stages its pieces under a folder named by its batch id (rewriting that
-   folder on a replay, so a restart from the stream checkpoint neither loses
-   nor double-counts pieces);
-2. recomputes, with the batch operators, the digest or the records of only
-   the files it touched, from all pieces staged so far;
-3. replaces those files' rows in the result table, which is partitioned by
-   a hash bucket of the path and rewritten one bucket at a time.
-
-When the whole input has arrived, the result equals the batch operators'
-output over the complete tables.
+Pieces ``(path, line_no, content)`` arrive as Parquet files in any order and
+over any number of micro-batches.  Hashing and record numbering need a file's
+pieces in order, so a file is worked out anew whenever some of its pieces
+arrive, and only then (see :class:`FileState`).  When the whole input has
+arrived, the result equals the batch operators' output over the complete
+tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodlake.sources.lake import LakeFS
+from periodlake.session import settle
+from periodlake.sources.files import LakeFS
+from periodlake.sources.formats import Landing
+from periodlake.sources.landing import digest_pieces, fingerprint_sources
 
 PIECES_SCHEMA = "path string, line_no bigint, content binary"
 LISTING_SCHEMA = "path string, modification_time timestamp"
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-class _StagedPieces:
-    """Pieces staged by micro-batch under ``<state>/pieces/batch=<id>``."""
+DIGEST_SCHEMA = "path string, digest string, bytes bigint, lines bigint"
+RECORD_SCHEMA = "path string, record_no bigint, cells array<string>"
+DEFAULT_BUCKETS = 256
 
-    def __init__(self, spark: SparkSession, state: str):
-        self.spark = spark
-        self.state = state.rstrip("/")
-        self.lake = LakeFS(spark, self.state)
 
-    def stage(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select("path", "line_no", "content").write.mode("overwrite").parquet(
-            f"{self.state}/pieces/batch={batch_id}"
-        )
+class FileState:
+    """What has arrived of each file, and the latest result for it, on shared storage.
 
-    def all(self) -> DataFrame:
-        if not self.lake.exists("pieces"):
-            return self.spark.createDataFrame([], PIECES_SCHEMA)
-        return self.spark.read.schema(PIECES_SCHEMA).parquet(f"{self.state}/pieces").select(
-            "path", "line_no", "content"
-        )
-
-
-def _replace_buckets(spark: SparkSession, table: str, fresh: DataFrame, touched: DataFrame, buckets: int) -> None:
-    """Replace the rows of touched paths in a bucket-partitioned result table.
-
-    Only buckets holding a touched path are rewritten (dynamic partition
-    overwrite); the rewritten rows are materialized first because the table
-    is read and written in the same step.
+    Everything is appended, nothing rewritten.  Pieces are kept by a hash
+    bucket of their path, so a micro-batch reads the buckets of the files it
+    touches, whatever has arrived before.  It writes results for just these
+    files; a file's latest batch counts, also if that batch has no rows for it,
+    as for a file that turned out to be unreadable.  A batch that is played
+    again after a stop is a new attempt, and only attempts that were committed
+    count, once each.
     """
-    from periodlake.session import settle
-
-    lake = LakeFS(spark, table)
-    fresh = fresh.withColumn("__bucket", _bucket("path", buckets))
-    if lake.exists(""):
-        current = spark.read.parquet(table)
-        hit = touched.select(_bucket("path", buckets).alias("__bucket")).distinct()
-        kept = current.join(hit, "__bucket", "left_semi").join(touched.select("path"), "path", "left_anti")
-        out = settle(kept.unionByName(fresh.select(*kept.columns)))
-    else:
-        out = settle(fresh)
-    with_conf = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.write.mode("overwrite").partitionBy("__bucket").parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", with_conf)
+
+    def __init__(self, spark: SparkSession, state: str, schema: str, buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.root, self.schema, self.buckets = spark, state.rstrip("/"), schema, buckets
+        self.lake = LakeFS(spark, self.root)
+
+    def _attempts(self) -> dict[int, int]:
+        """Committed attempt of each batch; of several, the last."""
+        names = sorted(tuple(map(int, name.split("-"))) for name in self.lake.children("commits") if "part" not in name)
+        return dict(names)
+
+    def _counted(self, table: str, schema: str, attempts: dict[int, int]) -> DataFrame:
+        """Rows of the given attempts."""
+        if not attempts or not self.lake.exists(table):
+            return self.spark.createDataFrame([], f"{schema}, batch bigint, attempt bigint")
+        keys = self.spark.createDataFrame(list(attempts.items()), "batch bigint, attempt bigint")
+        rows = self.spark.read.schema(f"{schema}, batch bigint, attempt bigint").parquet(f"{self.root}/{table}")
+        return rows.join(keys, ["batch", "attempt"], "left_semi")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("path"), F.lit(self.buckets)).cast("int")
+
+    def update(self, batch: DataFrame, batch_id: int, compute: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Keep a micro-batch's pieces and work out its files anew with ``compute(paths, pieces)``."""
+        attempts = self._attempts()
+        attempt = time.time_ns()
+        stamp = [F.lit(batch_id).cast("long").alias("batch"), F.lit(attempt).cast("long").alias("attempt")]
+        batch.select("path", "line_no", "content", *stamp, self._bucket().alias("bucket")).write.mode("append").partitionBy(
+            "bucket").parquet(f"{self.root}/pieces")
+        attempts[batch_id] = attempt
+        own = self._counted("pieces", PIECES_SCHEMA + ", bucket int", {batch_id: attempt})
+        touched = settle(own.select("path", "bucket").distinct())
+        hit = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        pieces = self._counted("pieces", PIECES_SCHEMA + ", bucket int", attempts).where(F.col("bucket").isin(hit))
+        pieces = pieces.join(touched.select("path"), "path", "left_semi").select("path", "line_no", "content")
+        paths = touched.select("path")
+        compute(paths, pieces).select("*", *stamp).write.mode("append").parquet(f"{self.root}/results")
+        paths.select("*", *stamp).write.mode("append").parquet(f"{self.root}/touched")
+        self.lake.write(f"commits/{batch_id}-{attempt}", b"")
+
+    def current(self) -> DataFrame:
+        """The latest result of every file."""
+        attempts = self._attempts()
+        latest = self._counted("touched", "path string", attempts).groupBy("path").agg(F.max("batch").alias("batch"))
+        names = [field.strip().split(" ")[0] for field in self.schema.split(", ")]
+        return self._counted("results", self.schema, attempts).join(latest, ["path", "batch"], "left_semi").select(*names)
+
+
+def _run(
+    spark: SparkSession, path: str, schema: str, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
+    max_files_per_trigger: int | None,
+) -> None:
+    """Feed what has arrived at ``path`` since the checkpoint to ``on_batch``, and stop when caught up."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader.parquet(path).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True).start().awaitTermination()
 
 
 def run_fingerprint_stream(
@@ -91,101 +109,51 @@ def run_fingerprint_stream(
     """Keep file digests current while pieces and listing rows arrive; run until caught up.
 
     ``state`` is a folder on shared storage holding the stream checkpoints,
-    the staged pieces and the result.  Returns the result for every listed
-    path (path, digest, bytes, lines).
+    the arrived pieces and the results.  Returns path, digest, bytes and lines
+    of every listed path.
     """
-    from periodlake.sources.landing import digest_pieces, fingerprint_sources
-
-    staged = _StagedPieces(spark, state)
-    digests = f"{state.rstrip('/')}/digests"
+    state = state.rstrip("/")
+    files = FileState(spark, state, DIGEST_SCHEMA, buckets)
 
     def on_pieces(batch: DataFrame, batch_id: int) -> None:
-        staged.stage(batch, batch_id)
-        touched = batch.select("path").distinct()
-        fresh = digest_pieces(staged.all().join(touched, "path", "left_semi"))
-        _replace_buckets(spark, digests, fresh, touched, buckets)
+        files.update(batch, batch_id, lambda _, pieces: digest_pieces(pieces))
 
-    def on_listing(batch: DataFrame, batch_id: int) -> None:
-        batch.select("path").write.mode("overwrite").parquet(f"{state.rstrip('/')}/listing/batch={batch_id}")
+    def on_listing(batch: DataFrame, _: int) -> None:
+        # A path listed twice counts once, so a batch played again does no harm.
+        batch.select("path").write.mode("append").parquet(f"{state}/listing")
 
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    q1 = (
-        reader.schema(PIECES_SCHEMA).parquet(pieces_path)
-        .writeStream.foreachBatch(on_pieces)
-        .option("checkpointLocation", f"{state.rstrip('/')}/checkpoints/pieces")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q1.awaitTermination()
-    q2 = (
-        spark.readStream.schema(LISTING_SCHEMA).parquet(listing_path)
-        .writeStream.foreachBatch(on_listing)
-        .option("checkpointLocation", f"{state.rstrip('/')}/checkpoints/listing")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q2.awaitTermination()
-
-    listing = spark.read.schema("path string").parquet(f"{state.rstrip('/')}/listing").select("path").distinct()
-    lake = LakeFS(spark, digests)
-    hashed = (
-        spark.read.parquet(digests).select("path", "digest", "bytes", "lines")
-        if lake.exists("")
-        else spark.createDataFrame([], "path string, digest string, bytes bigint, lines bigint")
-    )
-    empty = fingerprint_sources(listing, spark.createDataFrame([], PIECES_SCHEMA))
-    return listing.join(hashed, "path", "left").join(
-        empty.select("path", F.col("digest").alias("__empty")), "path", "left"
-    ).select(
-        "path",
-        F.coalesce("digest", "__empty").alias("digest"),
-        F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"),
-        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
-    )
+    _run(spark, pieces_path, PIECES_SCHEMA, f"{state}/checkpoints/pieces", on_pieces, max_files_per_trigger)
+    _run(spark, listing_path, LISTING_SCHEMA, f"{state}/checkpoints/listing", on_listing, max_files_per_trigger)
+    listing = spark.createDataFrame([], "path string")
+    if LakeFS(spark, state).exists("listing"):
+        listing = spark.read.schema("path string").parquet(f"{state}/listing").distinct()
+    hashed = files.current()
+    empty = fingerprint_sources(listing.join(hashed, "path", "left_anti"), spark.createDataFrame([], PIECES_SCHEMA))
+    return hashed.join(listing, "path", "left_semi").unionByName(empty)
 
 
 def run_ingest_stream(
     spark: SparkSession,
     pieces_path: str,
+    listing_path: str,
     state: str,
     max_files_per_trigger: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep the records of arriving text files current; run until caught up.
 
-    Each micro-batch re-reads the files it touched from all staged pieces and
-    replaces their records, so a file refused as lossy has no rows and no
-    record is ever present twice.  Returns (path, record_no, cells).
+    A file that is refused as lossy has no rows, also if it was accepted while
+    part of it was missing.  Files that the table at ``listing_path`` doesn't
+    list are left out.  Returns (path, record_no, cells).
     """
-    staged = _StagedPieces(spark, state)
-    records = f"{state.rstrip('/')}/records"
+    files = FileState(spark, state, RECORD_SCHEMA, buckets)
 
     def on_pieces(batch: DataFrame, batch_id: int) -> None:
-        from periodlake.sources.formats import Landing
-
-        staged.stage(batch, batch_id)
-        touched = batch.select("path").distinct()
-        pieces = staged.all().join(touched, "path", "left_semi")
-        listing = touched.withColumn("modification_time", F.current_timestamp())
-        fresh = Landing(listing, pieces).text_cells()
-        _replace_buckets(spark, records, fresh, touched, buckets)
+        files.update(batch, batch_id, lambda paths, pieces: Landing(
+            paths.withColumn("modification_time", F.current_timestamp()), pieces).text_cells())
 
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    q = (
-        reader.schema(PIECES_SCHEMA).parquet(pieces_path)
-        .writeStream.foreachBatch(on_pieces)
-        .option("checkpointLocation", f"{state.rstrip('/')}/checkpoints/pieces")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    if not LakeFS(spark, records).exists(""):
-        return spark.createDataFrame([], "path string, record_no bigint, cells array<string>")
-    return spark.read.parquet(records).select("path", "record_no", "cells")
+    _run(spark, pieces_path, PIECES_SCHEMA, f"{state.rstrip('/')}/checkpoints/pieces", on_pieces, max_files_per_trigger)
+    return files.current().join(spark.read.parquet(listing_path).select("path"), "path", "left_semi")
 
 
 def table_glob(path: str) -> str:
