@@ -14,6 +14,7 @@ groups, paths, sizes); records are read, converted and written by Spark.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import time
 import uuid
 from collections.abc import Callable
@@ -34,7 +35,7 @@ from periodlake.sources.control import (
     BUILD_SCHEMA,
     MANIFEST_COLUMNS,
     MANIFEST_SCHEMA,
-    builds_as_manifest,
+    manifest_entry_json,
     month_path,
     require_valid_manifest,
 )
@@ -42,6 +43,9 @@ from periodlake.sources.files import LakeFS, list_lake
 from periodlake.sources.ledger import BUILD_DOCUMENT, MANIFEST_DOCUMENT, WITHDRAWN_DOCUMENT, Ledger
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class LakeState:
     """Manifest, build index and lake listing as one consistent state."""
@@ -751,16 +755,37 @@ def publish_scoped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_orphans_push(spark: SparkSession, folder: str) -> DataFrame:
-    """Adopt orphans and persist the manifest snapshot; returns the manifest after it."""
+    """Adopt orphans and persist the manifest document; returns the manifest after it.
+
+    Orphans without an obtainable hash are counted in the log.
+    """
     d = Deployment(spark, folder)
     roots = fresh_roots(spark, "reconcile")
     orphans = upkeep.find_orphans(d.tables.lake_files, d.families, d.manifest)
-    adopted = upkeep.adopt_orphans(orphans, d.single_months, d.tables.digest_registry, d.fingerprint, d.recipe)
+    sources = (d.single_months, d.tables.digest_registry, d.fingerprint)
+    adopted = upkeep.adopt_orphans(orphans, *sources, d.recipe)
+    LOG.warning("%d published months need their source downloaded before they can be adopted",
+                upkeep.orphans_needing_download(orphans, *sources).count())
     manifest = settle(upkeep.upsert_manifest(d.manifest, adopted))
     Ledger(spark, roots.dest, MANIFEST_DOCUMENT).fold(manifest)
     return manifest
 
 
+def write_manifest_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the manifest table as the JSON document of a fresh root; returns the entries (key, entry_json) read back."""
+    d = Deployment(spark, folder)
+    document = Ledger(spark, fresh_roots(spark, "manifest").dest, MANIFEST_DOCUMENT)
+    document.fold(d.manifest)
+    return manifest_entry_json(document.read())
+
+
+def validate_and_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """One verdict per landed file; those that are refused are also written to a quarantine list."""
+    verdicts = file_verdicts(Deployment(spark, folder))
+    verdicts.where("verdict <> 'ok'").write.parquet(f"{work_folder(spark, 'quarantine')}/refused")
+    return verdicts
+
+
 def audit_after_push(spark: SparkSession, folder: str) -> DataFrame:
     """Publish into a fresh lake, then audit it as a consumer would."""
     d = Deployment(spark, folder)
@@ -795,8 +820,9 @@ def read_family_after_push(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unchanged_after_second_push(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish twice; the second run's plan (every converted month is unchanged)."""
+    """Publish twice; the months that a third run would still upload."""
     d = Deployment(spark, folder)
     roots = fresh_roots(spark, "twice")
     first = publish_push(d, initial_state(d), roots)
-    return d.plan(first.state.manifest).where(F.col("reason") != F.lit(REASON_UNCHANGED))
+    second = publish_push(d, first.state, roots)
+    return d.plan(second.state.manifest).where(F.col("reason") != F.lit(REASON_UNCHANGED))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from periodlake.constants import PERIOD_COLUMN
 from periodlake.operators import planning, reports, upkeep
 from periodlake.plans.deployment import Deployment
-from periodlake.session import settle
 from periodlake.sources import catalog as cat
 from periodlake.sources import control, text
 
@@ -164,17 +163,6 @@ def registry_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return reports.registry_mismatches(d.tables.digest_registry, d.landing.fingerprints())
 
 
-def validate_landing(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
-    """One verdict per listed file; with ``quarantine_path`` the refused files are written there."""
-    from periodlake.plans.deployment import file_verdicts
-
-    out = file_verdicts(Deployment(spark, folder))
-    if quarantine_path:
-        out = settle(out)
-        out.where(F.col("verdict") != "ok").write.mode("errorifexists").parquet(quarantine_path)
-    return out
-
-
 # --- control tables ------------------------------------------------------------
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,11 +182,6 @@ def partition_keys(spark: SparkSession, folder: str) -> DataFrame:
     return control.partition_keys(d.tables.lake_files, d.families)
 
 
-def manifest_document_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """(key, entry_json): the manifest as the entries of its JSON document."""
-    return control.manifest_entry_json(Deployment(spark, folder).manifest)
-
-
 def upsert_builds_into_manifest(spark: SparkSession, folder: str) -> DataFrame:
     d = Deployment(spark, folder)
     return upkeep.upsert_manifest(d.manifest, control.builds_as_manifest(d.current_builds))
@@ -314,12 +297,6 @@ def prune_build_cache_report(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.prune_build_cache(d.build_index, d.manifest, d.tables.lake_files)
 
 
-def reconcile_orphans_dry_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifest as reconciliation would leave it; the stored manifest is untouched."""
-    d = Deployment(spark, folder)
-    return upkeep.upsert_manifest(d.manifest, adopt_orphans(spark, folder))
-
-
 def build_stats(spark: SparkSession, folder: str) -> DataFrame:
     from periodlake.plans.deployment import build_stats as stats
 

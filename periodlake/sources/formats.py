@@ -10,9 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from periodlake.constants import HEAD_LINES
 from periodlake.functions.joins import bounded_broadcast
 from periodlake.session import settle
 from periodlake.sources import containers, text
@@ -189,41 +190,40 @@ class Landing:
     # --- workbooks ----------------------------------------------------------
     @cached_property
     def workbook_rows(self) -> DataFrame:
-        return self.containers.where(F.col("kind") == "sheet").select("path", "row_order", "row_no", "cells")
+        """Stored rows of first sheets; ``width`` is the position of the last cell that isn't empty."""
+        rows = self.containers.where(F.col("kind") == "sheet").select("path", "row_order", "row_no", "cells")
+        filled = F.transform("cells", lambda c, i: F.when(F.coalesce(c, F.lit("")) != "", i + 1).otherwise(0))
+        return rows.withColumn("width", F.coalesce(F.array_max(filled), F.lit(0)))
 
     @cached_property
     def workbook_heads(self) -> DataFrame:
-        """(path, header_row, width, header, has_header) of every workbook."""
-        from periodlake.constants import HEAD_LINES
-        from pyspark.sql import Window
-
-        rows = self.workbook_rows.withColumn("width", F.size("cells"))
-        w = Window.partitionBy("path").orderBy("row_order")
-        first = rows.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= HEAD_LINES)
-        mode = (
-            first.groupBy("path", "width")
-            .agg(F.count(F.lit(1)).alias("__freq"))
-            .groupBy("path")
-            .agg(F.max(F.struct("__freq", "width"))["width"].alias("__c"))
-        )
-        header = (
-            first.join(mode, "path")
-            .where((F.col("width") >= F.col("__c")) & (F.col("width") > 0))
-            .groupBy("path")
-            .agg(F.min(F.struct("__rn", "row_no", "width", "cells")).alias("h"))
-        )
-        return settle(header.select(
+        """(path, header_row, header_order, width, header) of every workbook with a filled cell near its top.
+
+        The header is the first row that is more than half as wide as the
+        widest of the first ones, so banner rows are skipped.  It has a field
+        for each column that it or a later row fills.
+        """
+        first = self.workbook_rows.withColumn(
+            "__rn", F.row_number().over(Window.partitionBy("path").orderBy("row_order"))).where(F.col("__rn") <= HEAD_LINES)
+        widest = first.groupBy("path").agg(F.max("width").alias("__widest"))
+        header = first.join(widest, "path").where(2 * F.col("width") > F.col("__widest")).groupBy("path").agg(
+            F.min_by(F.struct("row_no", "row_order", "cells"), "row_order").alias("h"))
+        below = self.workbook_rows.join(header, "path").where(F.col("row_order") >= F.col("h.row_order"))
+        return settle(below.groupBy("path").agg(F.max("width").alias("width"), F.any_value("h").alias("h")).select(
             "path",
             F.col("h.row_no").cast("int").alias("header_row"),
-            F.col("h.width").cast("int").alias("width"),
-            F.col("h.cells").alias("header"),
+            F.col("h.row_order").alias("header_order"),
+            F.col("width").cast("int").alias("width"),
+            _cells(F.col("h.cells"), F.col("width")).alias("header"),
         ))
 
     def workbook_cells(self) -> DataFrame:
-        """(path, header_row, row_no, cells) of sheet rows below each header."""
-        heads = self.workbook_heads
-        rows = self.workbook_rows.where(F.size("cells") > 0).join(heads, "path", "inner").where(
-            F.col("row_no") > F.col("header_row")
-        )
-        cells = F.transform(F.sequence(F.lit(1), F.col("width")), lambda i: F.try_element_at("cells", i))
-        return rows.select("path", "header_row", "row_no", cells.alias("cells"))
+        """(path, header_row, row_no, cells) of the sheet rows below each header that have a filled cell."""
+        rows = self.workbook_rows.where("width > 0").drop("width").join(self.workbook_heads, "path", "inner").where(
+            F.col("row_order") > F.col("header_order"))
+        return rows.select("path", "header_row", "row_no", _cells(F.col("cells"), F.col("width")).alias("cells"))
+
+
+def _cells(cells: Column, width: Column) -> Column:
+    """Exactly ``width`` cells, missing ones null."""
+    return F.transform(F.sequence(F.lit(1), width), lambda i: F.try_element_at(cells, i))
