@@ -39,28 +39,31 @@ _SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 
 
 @cache
-def _letter_tables() -> tuple[np.ndarray, np.ndarray]:
-    """For every code point: its script's number, or -1 if it is no letter; and its lower-case form."""
+def _letter_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every code point: its script's number, or -1 if it is no letter; its lower-case form; whether it only marks others."""
     starts = np.array([at for at, _ in SCRIPTS])
     names = np.array([_SCRIPT_NAMES.index(name) for _, name in SCRIPTS], np.int8)
     points = np.arange(sys.maxunicode + 1)
     script = names[np.searchsorted(starts, points, "right") - 1]
-    letter = np.fromiter((unicodedata.category(chr(i))[0] in "LM" for i in points), bool, len(points))
+    kind = np.fromiter(("LM".find(unicodedata.category(chr(i))[0]) for i in points), np.int8, len(points))
     lower = points.astype(np.uint32)
     for i in range(0x10000):
         if len(low := chr(i).lower()) == 1:
             lower[i] = ord(low)
-    return np.where(letter, script, -1).astype(np.int8), lower
+    return np.where(kind >= 0, script, -1).astype(np.int8), lower, kind == 1
 
 
 class Letters:
     """The words (runs of letters of one script) of a batch of texts, and the bucket of each letter's trigram."""
 
     def __init__(self, texts: list[str]):
-        script_of, lower = _letter_tables()
+        script_of, lower, marks = _letter_tables()
         # A line break between texts keeps their words apart.
         points = np.frombuffer("\n".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-        script = script_of[points]
+        script, mark = script_of[points], marks[points]
+        # A mark belongs to a word only if a letter bears it; on a symbol or a digit it is none.
+        bearer = np.maximum.accumulate(np.where(mark, 0, np.arange(len(points))))
+        script = np.where(mark & (mark[bearer] | (script[bearer] < 0)), -1, script)
         self.rows = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
         change = np.flatnonzero(np.diff(script, prepend=-1, append=-1))
         begin = change[:-1] if len(change) else change
@@ -124,21 +127,21 @@ def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray
     sizes = np.diff(first)
     order = np.argsort(-sizes, kind="stable")
     begin, sizes = first[:-1][order], sizes[order]
-    labels = np.zeros(len(scores), np.int8)
+    labels = np.zeros(len(scores), np.int16)
     if not len(scores):
         return labels
-    came = np.zeros(scores.shape, np.int8)
+    came = np.zeros(scores.shape, np.int16)
     best = np.zeros((len(sizes), scores.shape[1]), np.float32)
     active = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes[0]), "right")
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    own = np.arange(scores.shape[1], dtype=np.int16)
     for t, n in enumerate(active):
         now, top = best[:n], best[:n].argmax(axis=1)
         switched = now[np.arange(n), top] - penalty
         stay = now >= switched[:, None]
         at = begin[:n] + t
-        came[at] = np.where(stay, own, top[:, None].astype(np.int8))
+        came[at] = np.where(stay, own, top[:, None].astype(np.int16))
         best[:n] = np.where(stay, now, switched[:, None]) + scores[at]
-    state = best.argmax(axis=1).astype(np.int8)
+    state = best.argmax(axis=1).astype(np.int16)
     for t in range(len(active) - 1, -1, -1):
         at = begin[: active[t]] + t
         labels[at] = state[: active[t]]
@@ -163,7 +166,7 @@ def label_words(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nda
     before = np.minimum.accumulate(gain[:-1] - drop, axis=0)
     mixed = np.zeros(len(first) - 1, bool)
     mixed[row[(gain[1:] - drop - before > penalty / 2).any(axis=1)]] = True
-    labels = main[row].astype(np.int8)
+    labels = main[row].astype(np.int16)
     if mixed.any():
         words = mixed[row]
         labels[words] = viterbi(scores[words], np.concatenate([[0], np.cumsum(np.diff(first)[mixed])]), penalty)

@@ -57,3 +57,15 @@ def test_no_labels(spark):
     model = language.fit(empty)
     docs = spark.createDataFrame([(1, "words")], "doc_id long, text string")
     assert language.identify(docs, model).first()["lang_pred"] == "und"
+
+
+def test_marks_without_a_letter_are_no_words():
+    """A heart with a variation selector and digits hold no letter; an accent on a letter stays in its word."""
+    letters = language.Letters(["❤️ 12", "́", "été", "1️⃣"])
+    assert np.diff(letters.first).tolist() == [0, 0, 1, 0]
+
+
+def test_many_languages_keep_their_numbers():
+    scores = np.zeros((6, 200), np.float32)
+    scores[:3, 150], scores[3:, 199] = 9, 9
+    assert language.label_words(scores, np.array([0, 6]), 2.0).tolist() == [150] * 3 + [199] * 3
