@@ -2,9 +2,11 @@
 
 Candidates come from partition signatures: the shingles are dealt into parts,
 and each part into pieces, so that similar sets of neighbouring bands of size
-have all pieces but one of some part in common.  Sets that signatures connect
-form groups; fresh signatures within each group split it further.  What is
-still together is compared exactly.
+have all pieces but one of some part in common.  Near copies meet by a few of
+their signatures first and share one name from then on, so that the hundreds of
+signatures that they have in common link them once.  Sets that signatures
+connect form groups; fresh signatures within each group split it further.  What
+is still together is compared exactly.
 """
 
 from __future__ import annotations
@@ -16,14 +18,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from periodlake.llm.common import mix, python_ready, read_table, stage, window_hashes, word_hashes
 
 WORDS = 5
 PERCENT = 80
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 SHARD_SIGNATURES = 1 << 20
+FEW = 8  # signatures by which near copies meet first
 CELL_ROWS = 1000  # texts that one task compares with as many others
+CELL_SHINGLES = 1 << 20  # and their shingles, unless one text has more
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,8 +153,38 @@ def _unpack(packed: list[bytes]) -> np.ndarray:
     return out.view(">u8").ravel().astype(np.uint64)
 
 
+def _signed(docs: DataFrame, words: int, percent: int, pieces: int) -> DataFrame:
+    """``docs`` (root, doc with a text) with the size and key of each text's set, and the ``FEW`` smallest of its signatures."""
+    at = docs.schema["doc"].dataType.names.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _batches(batches):
+            values, first = shingle_sets(batch.column("doc").flatten()[at], words)
+            found, owner = signatures(values, first, percent, pieces)
+            found = mix(found ^ batch.column("root").to_numpy().view(np.uint64)[owner])
+            order = np.lexsort([found, owner])
+            found, owner = found[order], owner[order]
+            few = np.arange(len(owner)) - np.searchsorted(owner, owner) < FEW
+            ends = np.searchsorted(owner[few], np.arange(len(batch) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.diff(first)), pa.array(_set_keys(values, first)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(found[few].view(np.int64)))],
+                [*batch.schema.names, "n_shingles", "key", "few"])
+
+    docs = docs.select("root", "doc")
+    schema = StructType(list(docs.schema)).add("n_shingles", LongType()).add("key", LongType()).add("few", ArrayType(LongType()))
+    return docs.mapInArrow(run, schema)
+
+
+def _near_copies(signed: DataFrame) -> DataFrame:
+    """Groups (node, root) of set keys that have one of their few smallest signatures in common."""
+    rows = signed.select("key", F.explode("few").alias("signature")).distinct()
+    shared = rows.groupBy("signature").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least <> most")
+    return components(rows.join(shared, "signature").select(F.col("key").alias("a"), F.col("least").alias("b")))
+
+
 def _candidates(docs: DataFrame, words: int, percent: int, shards: int, pieces: int) -> DataFrame:
-    """Links (a, b) between set keys that connect all sets of ``docs`` (root, text) with a root and a signature in common.
+    """Links (a, b) between names that connect all sets of ``docs`` (root, name, key, text) with a root and a signature in common.
 
     Within a batch of documents, sets with the same signature are linked to
     the first of them, and only that one travels on, so that a signature of
@@ -159,36 +194,37 @@ def _candidates(docs: DataFrame, words: int, percent: int, shards: int, pieces:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches):
+            _, once = np.unique(batch.column("key").to_numpy(), return_index=True)
+            batch = batch.take(pa.array(np.sort(once)))
             values, first = shingle_sets(batch.column("text"), words)
-            keys, once = np.unique(_set_keys(values, first), return_index=True)
-            pick = np.isin(np.arange(len(first) - 1), once)
-            sizes = np.diff(first)
-            chosen = np.concatenate([[0], np.cumsum(sizes[pick])])
-            found, owner = signatures(values[np.repeat(pick, sizes)], chosen, percent, pieces)
-            found = mix(found ^ batch.column("root").to_numpy().view(np.uint64)[pick][owner])
-            keys = _set_keys(values, first)[pick][owner]
-            order = np.lexsort([keys, found])
-            found, keys = found[order], keys[order]
+            found, owner = signatures(values, first, percent, pieces)
+            found = mix(found ^ batch.column("root").to_numpy().view(np.uint64)[owner])
+            names = batch.column("name").to_numpy()[owner]
+            order = np.lexsort([names, found])
+            found, names = found[order], names[order]
             leads = np.ones(len(found), bool)
             leads[1:] = found[1:] != found[:-1]
-            leader = keys[np.flatnonzero(leads)][np.cumsum(leads) - 1] if len(found) else keys
+            leader = names[np.flatnonzero(leads)][np.cumsum(leads) - 1] if len(found) else names
             cuts = np.append(np.searchsorted(found, np.arange(shards, dtype=np.uint64) * width), len(found))
             rows = []
-            for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            for shard in np.flatnonzero(np.diff(cuts)):
+                a, b = cuts[shard], cuts[shard + 1]
                 lead = leads[a:b]
-                here = forest(leader[a:b][~lead], keys[a:b][~lead])
-                rows.append((shard, _pack(found[a:b][lead], shard, shards), keys[a:b][lead].tobytes(), here[0].tobytes(), here[1].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["shard", "found", "keys", "a", "b"])
+                other = ~lead & (leader[a:b] != names[a:b])
+                here = forest(leader[a:b][other], names[a:b][other])
+                rows.append((shard, _pack(found[a:b][lead], shard, shards), names[a:b][lead].tobytes(), here[0].tobytes(), here[1].tobytes()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["shard", "found", "names", "a", "b"])
 
     def link(table: pa.Table) -> pa.Table:
         found = _unpack(table.column("found").to_pylist())
-        keys, a, b = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ["keys", "a", "b"])
-        order = np.lexsort([keys, found])
-        found, keys = found[order], keys[order]
-        same = np.flatnonzero((found[1:] == found[:-1]) & (keys[1:] != keys[:-1]))
-        return _link_table(np.concatenate([a, keys[same]]), np.concatenate([b, keys[same + 1]]))
+        names, a, b = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ["names", "a", "b"])
+        order = np.lexsort([names, found])
+        found, names = found[order], names[order]
+        same = np.flatnonzero((found[1:] == found[:-1]) & (names[1:] != names[:-1]))
+        return _link_table(np.concatenate([a, names[same]]), np.concatenate([b, names[same + 1]]))
 
-    dealt = docs.select("root", "text").mapInArrow(deal, "shard long, found binary, keys binary, a binary, b binary")
+    dealt = docs.select("root", "name", "key", "text").mapInArrow(deal, "shard long, found binary, names binary, a binary, b binary")
     return dealt.groupBy("shard").applyInArrow(link, "a long, b long")
 
 
@@ -239,45 +275,31 @@ def _shared(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Connected groups of ``docs`` (doc_id, text) by shingle similarity of at least ``percent`` of the union.
-
-    Returns doc_id, n_shingles and component_id (the smallest doc_id that
-    links reach).  Texts without words link with nothing.  Repeated ids get a
-    row each; rows without an id join groups but do not name them.  Texts with equal sets are
-    compared once; other columns are ignored.
-    """
-    spark = docs.sparkSession
-    python_ready(spark)
-    docs = docs.select("doc_id", "text")
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(batches):
-            values, first = shingle_sets(batch.column("text"), words)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(_set_keys(values, first))],
-                ["doc_id", "n_shingles", "key"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = stage(docs.mapInArrow(measure, f"doc_id {kind}, n_shingles long, key long"), "shingle-sets")
+def _linked_sets(sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Groups (node, root) of the keys of linked sets; ``sets`` is what ``_signed`` made of all texts, written."""
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     shards = 2 + total // SHARD_SIGNATURES
 
-    def groups(of: DataFrame, pieces: int) -> DataFrame:
-        near = components(_candidates(of, words, percent, shards, pieces))
+    def groups(signed: DataFrame, pieces: int) -> DataFrame:
+        copies = _near_copies(signed)
+        named = signed.where("n_shingles > 0").join(copies.withColumnRenamed("root", "name"), F.col("key") == F.col("node"), "left").select(
+            "root", "key", F.coalesce("name", "key").alias("name"), "doc.text")
+        links = _candidates(named, words, percent, shards, pieces)
+        near = components(links.union(copies.select("node", "root")))
         return near.union(near.select("root", "root").distinct())
 
     # One text for each set that has a candidate, in groups that are then split by fresh signatures.
-    members = groups(docs.withColumn("root", F.lit(0).cast("long")), 3)
+    members = groups(sets, 3)
+    texts = sets.select("key", "doc.text").join(members, F.col("key") == F.col("node")).groupBy("key", "root").agg(F.first("text").alias("text"))
+    chosen = stage(_signed(texts.select("root", F.struct("text").alias("doc")), words, percent, 4), "candidates")
+    members = groups(chosen, 4).withColumnRenamed("root", "group")
     band = F.floor(F.log(F.col("n_shingles")) / math.log(102 / percent))
-    chosen = sets.where("n_shingles > 0 and doc_id is not null").groupBy("key", band.alias("band")).agg(F.min("doc_id").alias("doc_id"))
-    chosen = chosen.join(members, chosen["key"] == members["node"]).select("doc_id", "key", "root", "band")
-    chosen = stage(docs.join(chosen, "doc_id"), "candidates")
-    members = groups(chosen, 4)
-    chosen = chosen.drop("root").join(members, chosen["key"] == members["node"]).drop("node")
+    chosen = chosen.join(members, F.col("key") == F.col("node")).select(
+        F.col("group").alias("root"), "key", band.alias("band"), "n_shingles", "doc.text")
 
     # Linked sets lie in the same or neighbouring bands of size; each band of a group is cut into parts of bounded size.
-    sizes = chosen.groupBy("root", "band").agg(F.ceil(F.count("*") / CELL_ROWS).alias("parts"))
+    sizes = chosen.groupBy("root", "band").agg(
+        F.ceil(F.greatest(F.count("*") / CELL_ROWS, F.sum("n_shingles") / CELL_SHINGLES)).alias("parts"))
     by_band = Window.partitionBy("root").orderBy("band").rangeBetween
     sizes = sizes.select("root", "band", "parts", *[
         F.coalesce(F.sum("parts").over(by_band(d, d)), F.lit(0)).alias(name) for d, name in [(-1, "below"), (1, "above")]])
@@ -301,18 +323,44 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         a, b = np.nonzero(np.triu(100 * shared >= percent * (size[:, None] + size[None, :] - shared), 1))
         return _link_table(keys[a], keys[b])
 
-    links = components(cells.groupBy("root", "cell").applyInArrow(compare, "a long, b long"))
-    linked = sets.where("n_shingles > 0").join(links, sets["key"] == links["node"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "key").alias("root"))
-    names = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    alone = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return linked.join(names, "root").select("doc_id", "n_shingles", "component_id").union(alone)
+    return components(cells.groupBy("root", "cell").applyInArrow(compare, "a long, b long"))
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Rows of ``docs`` as ``doc``, each with a number (``row``), n_shingles and the key of its group (null without words)."""
+    python_ready(docs.sparkSession)
+    rows = docs.select(F.lit(0).cast("long").alias("root"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
+    sets = stage(_signed(rows, words, percent, 3).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+    links = _linked_sets(sets, words, percent).withColumnRenamed("root", "linked")
+    return sets.join(links, sets["key"] == links["node"], "left").select(
+        "row", "doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("linked", "key")).alias("group"))
+
+
+def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """Connected groups of ``docs`` (doc_id, text) by shingle similarity of at least ``percent`` of the union.
+
+    Returns doc_id, n_shingles and component_id (the smallest doc_id that
+    links reach), one row for each row of ``docs``; an empty table gives none.
+    Texts of any length are compared whole; those without words, and null
+    ones, link with nothing.  Rows without an id, or with a repeated one, pass
+    on links like all others; a group without any id has none either.  Texts
+    with equal sets are compared once; other columns are ignored.
+    """
+    rows = _grouped(docs.select("doc_id", "text"), words, percent).select("doc.doc_id", "n_shingles", "group")
+    names = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
+    return rows.join(names, "group", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` without those that a similar document with a smaller doc_id stands for; rows without an id stay."""
-    groups = similar_documents(docs, words, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each group of similar texts: that with the smallest doc_id, one without an id only if none has any.
+
+    Of rows that share this id one stays.  All rows without words stay.
+    """
+    rows = _grouped(docs, words, percent)
+    rank = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.col("row"))
+    first = rows.where("group is not null").groupBy("group").agg(F.min(rank)["row"].alias("first"), F.count("*").alias("n")).where("n > 1")
+    return rows.join(first, "group", "left").where("first is null or first = row").select("doc.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

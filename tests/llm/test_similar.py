@@ -67,10 +67,21 @@ def test_odd_rows(spark):
     got = similar.similar_documents(docs).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"]) for r in got) == [(0, 5), (5, 5), (5, 5), (7, 5), (8, 8)]
     kept = similar.keep_one_of_each(docs)
-    assert kept.columns == docs.columns and sorted(r["key"] for r in kept.collect()) == [1, 2, 3, 5]
+    assert kept.columns == docs.columns and sorted(r["key"] for r in kept.collect()) in ([2, 5], [3, 5])
     assert similar.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_pass_on_links(spark):
+    # Made-up texts: the one without an id is near to both others, which are not near to each other.
+    words = [f"w{i}" for i in range(200)]
+    texts = [(1, ["x", *words[1:]]), (None, words), (2, [*words[:-16], "y"]), (None, ["z"] * 9), (None, ["z"] * 9)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    docs = docs.union(docs)
+    got = {(r["doc_id"], r["component_id"]) for r in similar.similar_documents(docs, 5, 91).collect()}
+    assert got == {(1, 1), (2, 1), (None, 1), (None, None)}
+    assert sorted(r["doc_id"] or 0 for r in similar.keep_one_of_each(docs, 5, 91).collect()) == [0, 1]
+
+
 def test_long_words_and_rows_hash_alike():
     texts = ["x" * 3_000_000 + " b c d e", "b c d e " + "x" * 3_000_000]
     values, first = similar.shingle_sets(pa.array(texts), 4)
