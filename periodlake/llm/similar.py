@@ -27,6 +27,7 @@ PERCENT = 80
 BATCH_BYTES = 8 << 20
 SHARD_SIGNATURES = 1 << 20
 FEW = 8  # signatures by which near copies meet first
+TASK_LINKS = 1 << 20  # links that one task connects by itself
 CELL_ROWS = 1000  # texts that one task compares with as many others
 CELL_SHINGLES = 1 << 20  # and their shingles, unless one text has more
 
@@ -231,15 +232,24 @@ def _candidates(docs: DataFrame, words: int, percent: int, shards: int, pieces:
 def components(links: DataFrame) -> DataFrame:
     """Smallest node (``root``) of the connected component of each ``node`` in the links (a, b).
 
-    Each round hangs the neighbours of a node under the smallest of them,
-    first the larger ones, then the smaller ones, until nothing changes.
+    Up to ``TASK_LINKS`` different links are connected by one task.  With more,
+    each round hangs the neighbours of a node under the smallest of them, first
+    the larger ones, then the smaller ones, until nothing changes.
     """
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[batch.column(c).to_numpy() for c in "ab"] for batch in batches]
+        if parts:
+            yield from _link_table(*map(np.concatenate, zip(*parts, strict=True))).to_batches()
+
     def order(x: DataFrame) -> DataFrame:
         return x.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
     links, before = stage(order(links), "links"), None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 2**31)).first()
+        if before is None and state[0] <= TASK_LINKS:
+            links = stage(links.coalesce(1).mapInArrow(connect, "a long, b long"), "groups")
+            before = state
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = state

@@ -36,6 +36,7 @@ def plain_groups(rows, words, percent):
 @pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80)])
 def test_groups_equal_all_pairs(spark, monkeypatch, words, percent):
     monkeypatch.setattr(similar, "CELL_ROWS", 7)
+    monkeypatch.setattr(similar, "CELL_SHINGLES", 3000)
     docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "text").where("length(text) < 8000")
     rng = np.random.default_rng(1)
     base = [f"w{i}" for i in range(120)]
@@ -48,6 +49,20 @@ def test_groups_equal_all_pairs(spark, monkeypatch, words, percent):
     assert got == plain_groups([tuple(r) for r in docs.collect()], words, percent)
 
 
+@pytest.mark.parametrize("task_links", [0, 1 << 20])
+def test_components_are_those_of_a_plain_search(spark, monkeypatch, task_links):
+    monkeypatch.setattr(similar, "TASK_LINKS", task_links)
+    links = [(int(a), int(b)) for a, b in np.random.default_rng(5).integers(-60, 60, (55, 2))] + [(k, k + 1) for k in range(100, 130)]
+    least = {x: x for link in links for x in link}
+    for _ in least:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    table = spark.createDataFrame(links, "a long, b long")
+    got = {r["node"]: r["root"] for r in similar.components(table).collect()}
+    assert got == {x: low for x, low in least.items() if x != low}
+    assert similar.components(table.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize(("percent", "pieces"), [(80, 3), (85, 3), (80, 4), (85, 4)])
 def test_similar_sets_share_a_signature(percent, pieces):
     rng = np.random.default_rng(percent)
