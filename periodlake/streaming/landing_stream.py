@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from periodlake.functions.joins import bounded_broadcast
 from periodlake.session import settle
 from periodlake.sources.files import LakeFS
 from periodlake.sources.formats import Landing
@@ -55,7 +56,8 @@ class FileState:
             return self.spark.createDataFrame([], f"{schema}, batch bigint, attempt bigint")
         keys = self.spark.createDataFrame(list(attempts.items()), "batch bigint, attempt bigint")
         rows = self.spark.read.schema(f"{schema}, batch bigint, attempt bigint").parquet(f"{self.root}/{table}")
-        return rows.join(keys, ["batch", "attempt"], "left_semi")
+        # All rows of an attempt have the same key, so a shuffle by it would bring them to one task.
+        return rows.join(F.broadcast(keys), ["batch", "attempt"], "left_semi")
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("path"), F.lit(self.buckets)).cast("int")
@@ -72,7 +74,7 @@ class FileState:
         touched = settle(own.select("path", "bucket").distinct())
         hit = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
         pieces = self._counted("pieces", PIECES_SCHEMA + ", bucket int", attempts).where(F.col("bucket").isin(hit))
-        pieces = pieces.join(touched.select("path"), "path", "left_semi").select("path", "line_no", "content")
+        pieces = pieces.join(bounded_broadcast(touched.select("path")), "path", "left_semi").select("path", "line_no", "content")
         paths = touched.select("path")
         compute(paths, pieces).select("*", *stamp).write.mode("append").parquet(f"{self.root}/results")
         paths.select("*", *stamp).write.mode("append").parquet(f"{self.root}/touched")

@@ -74,3 +74,12 @@ def test_digests_after_a_batch_played_again(spark, arrivals):
     again = spark.createDataFrame(again.select("path", "line_no", "content").collect(), landing_stream.PIECES_SCHEMA)
     files.update(again, last, lambda _, pieces: landing_stream.digest_pieces(pieces))
     assert rows(landing_stream.run_fingerprint_stream(spark, arrived, listing, state, 4)) == expected
+
+
+def test_rows_of_an_attempt_stay_in_many_tasks(spark, scratch):
+    """Finding the committed rows doesn't shuffle them: they all have the same attempt."""
+    files = landing_stream.FileState(spark, scratch, landing_stream.DIGEST_SCHEMA)
+    pieces = spark.createDataFrame([("p", 0, b"x")], "path string, line_no long, content binary")
+    files.update(pieces, 0, lambda _, rows: landing_stream.digest_pieces(rows))
+    plan = files._counted("pieces", landing_stream.PIECES_SCHEMA, files._attempts())._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
