@@ -1,10 +1,14 @@
 """Landing scans against the plain-Python reading of the same bytes."""
 
+import hashlib
+
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from periodlake.plans import views
 from periodlake.plans.deployment import Deployment
+from periodlake.sources import landing as sources_landing
 from periodlake.sources import text
 from tests import brute
 from tests.conftest import data_dir
@@ -124,3 +128,24 @@ def test_quotes_that_are_never_closed(spark, scratch):
             want["records"], want["max_fields"], want["lossless"], want["reason"]), path
         assert records[path] == brute.records(info)
     assert {v["lossless"] for v in verdicts.values()} == {True, False}
+
+
+def test_verdicts_read_lines_that_are_split_once(spark, scratch):
+    """Judging files takes what was counted when their lines were split, and doesn't read the sources again."""
+    folder = write_landing(scratch, {("f", "2024-01"): b'a;b\n1;"x;y"\n2;"p\nq;r"\n'})
+    landing = Deployment(spark, folder).landing
+    lines = text.record_lines(landing.text_pieces, landing.text_encodings, landing.heads)
+    verdicts = text.lossless_verdicts(lines, landing.heads)
+    assert "content" not in verdicts._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r["records"], r["max_fields"], r["lossless"]) for r in verdicts.collect()] == [(2, 2, True)]
+
+
+def test_long_files_are_hashed_from_a_few_chunks(spark, monkeypatch):
+    """Many tasks pack a file's pieces; the one that hashes them orders a chunk for each block of lines."""
+    monkeypatch.setattr(sources_landing, "CHUNK_LINES", 100)
+    pieces = [(n, b"%d;x\n" % n) for n in range(1000)]
+    rows = spark.createDataFrame([("p", n, c) for n, c in reversed(pieces)], "path string, line_no long, content binary")
+    got = sources_landing.digest_pieces(rows)
+    assert got.collect() == [("p", "sha256:" + hashlib.sha256(b"".join(c for _, c in pieces)).hexdigest(), sum(len(c) for _, c in pieces), 1000)]
+    batch = pa.RecordBatch.from_pydict({"path": ["p"] * 1000, "block": [n // 100 for n, _ in pieces], "content": [c for _, c in pieces]})
+    assert sum(b.num_rows for b in sources_landing._pack(iter([batch]))) == 10
