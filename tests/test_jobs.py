@@ -202,3 +202,19 @@ def test_directed_push(spark, scratch):
     assert sorted(lk.month_keys(LakeFS(spark, roots.dest))) == [("a", "2024-03"), ("b", "2024-02")]
     sampled = jobs.publish_sample(d, jobs.initial_state(d), roots, families=["c"], periods=["2024-01"], limit=1)
     assert [(r["family"], r["period"]) for r in sampled.outcomes.collect()] == [("c", "2024-01")] and sampled.status != "failed"
+
+
+def test_throughput_classes_read_their_own_sources(spark, scratch, monkeypatch):
+    """A class of source sizes is converted from the bytes of its own files only."""
+    folder = write_landing(scratch, {("f", "2024-01"): b"a;b\n1;2\n", ("f", "2024-02"): b"a;b\n" + b"1;2\n" * 50,
+                                     ("f", "2024-03"): b"a;b\n3;4\n"})
+    read, convert = [], jobs.convert_months
+
+    def watched(d, *args, **kwargs):
+        read.append(sorted(r["path"].rsplit("/", 1)[1] for r in d.source_lines.select("path").distinct().collect()))
+        return convert(d, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "convert_months", watched)
+    got = {r["size_class"]: (r["months"], r["rows"], r["source_bytes"]) for r in jobs.conversion_throughput(spark, folder).collect()}
+    assert got == {1: (2, 2, 16), 3: (1, 50, 204)}
+    assert read == [["r0__n0.csv", "r2__n2.csv"], ["r1__n1.csv"]]
