@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
+from periodlake.functions.joins import bounded_broadcast
 from periodlake.llm.common import mix, python_ready, read_table, stage, window_hashes, word_hashes
 
 WORDS = 5
 PERCENT = 80
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 SHARD_SIGNATURES = 1 << 20
 FEW = 8  # signatures by which near copies meet first
 TASK_LINKS = 1 << 20  # links that one task connects by itself
@@ -130,6 +131,7 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, int(len(batch) * BATCH_BYTES / max(batch.nbytes, 1)))
         for at in range(0, len(batch), step):
             yield batch.slice(at, step)
+    pa.default_memory_pool().release_unused()  # a worker that waits keeps no more than it needs
 
 
 def _link_table(a: np.ndarray, b: np.ndarray) -> pa.Table:
@@ -292,17 +294,18 @@ def _linked_sets(sets: DataFrame, words: int, percent: int) -> DataFrame:
 
     def groups(signed: DataFrame, pieces: int) -> DataFrame:
         copies = _near_copies(signed)
-        named = signed.where("n_shingles > 0").join(copies.withColumnRenamed("root", "name"), F.col("key") == F.col("node"), "left").select(
+        named = signed.where("n_shingles > 0").join(bounded_broadcast(copies.withColumnRenamed("root", "name")), F.col("key") == F.col("node"), "left").select(
             "root", "key", F.coalesce("name", "key").alias("name"), "doc.text")
         links = _candidates(named, words, percent, shards, pieces)
         near = components(links.union(copies.select("node", "root")))
         return near.union(near.select("root", "root").distinct())
 
     # One text for each set that has a candidate, in groups that are then split by fresh signatures.
-    members = groups(sets, 3)
+    # The groups travel to the texts, as far as they fit, not the texts to them.
+    members = bounded_broadcast(stage(groups(sets, 3), "groups"))
     texts = sets.select("key", "doc.text").join(members, F.col("key") == F.col("node")).groupBy("key", "root").agg(F.first("text").alias("text"))
     chosen = stage(_signed(texts.select("root", F.struct("text").alias("doc")), words, percent, 4), "candidates")
-    members = groups(chosen, 4).withColumnRenamed("root", "group")
+    members = bounded_broadcast(stage(groups(chosen, 4).withColumnRenamed("root", "group"), "groups"))
     band = F.floor(F.log(F.col("n_shingles")) / math.log(102 / percent))
     chosen = chosen.join(members, F.col("key") == F.col("node")).select(
         F.col("group").alias("root"), "key", band.alias("band"), "n_shingles", "doc.text")
@@ -341,7 +344,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     python_ready(docs.sparkSession)
     rows = docs.select(F.lit(0).cast("long").alias("root"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
     sets = stage(_signed(rows, words, percent, 3).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
-    links = _linked_sets(sets, words, percent).withColumnRenamed("root", "linked")
+    links = bounded_broadcast(_linked_sets(sets, words, percent).withColumnRenamed("root", "linked"))
     return sets.join(links, sets["key"] == links["node"], "left").select(
         "row", "doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("linked", "key")).alias("group"))
 
@@ -370,7 +373,7 @@ def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     rows = _grouped(docs, words, percent)
     rank = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.col("row"))
     first = rows.where("group is not null").groupBy("group").agg(F.min(rank)["row"].alias("first"), F.count("*").alias("n")).where("n > 1")
-    return rows.join(first, "group", "left").where("first is null or first = row").select("doc.*")
+    return rows.join(bounded_broadcast(stage(first, "first-of-group")), "group", "left").where("first is null or first = row").select("doc.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,3 +110,16 @@ def test_packed_signatures_stay_apart():
         own = found[(found >= shard * width) & (found < (shard + 1) * width)]
         back = similar._unpack([similar._pack(own[:100], shard, 3), similar._pack(own[100:], shard, 3), b""])
         assert len(np.unique(back)) == len(own) and (np.diff(back.astype(float)) > 0).all()
+
+
+def test_texts_are_not_dealt_out_to_find_their_group(spark):
+    """The small table of groups travels to the texts, also where Spark would not choose so itself."""
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(i % 2, 40))) for i in range(6)], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = similar.keep_one_of_each(docs)
+        assert [r.doc_id for r in kept.collect()] == [0]
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
