@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from periodlake.plans import jobs
 from periodlake.plans.deployment import Deployment, build_stats
-from periodlake.sources import lake as lk
+from periodlake.sources import lake as lk, text
 from periodlake.sources.ledger import MANIFEST_DOCUMENT, Ledger
 from periodlake.sources.files import LakeFS
 from tests.conftest import data_dir
@@ -218,3 +218,11 @@ def test_throughput_classes_read_their_own_sources(spark, scratch, monkeypatch):
     got = {r["size_class"]: (r["months"], r["rows"], r["source_bytes"]) for r in jobs.conversion_throughput(spark, folder).collect()}
     assert got == {1: (2, 2, 16), 3: (1, 50, 204)}
     assert read == [["r0__n0.csv", "r2__n2.csv"], ["r1__n1.csv"]]
+
+
+def test_what_is_derived_already_is_not_derived_for_some_months(spark, scratch, monkeypatch):
+    d = Deployment(spark, write_landing(scratch, {("a", "2024-01"): b"x;y\n1;2\n", ("a", "2024-02"): b"x;y\n3;4\n5;6\n"}))
+    assert build_stats(d).count() == 2
+    monkeypatch.setattr(text, "record_lines", None)
+    chosen = d.month_digests.where("period = '2024-02'").select("path")
+    assert sorted(r.cells for r in jobs.source_records(d.restricted_to(chosen)).collect()) == [["3", "4"], ["5", "6"]]

@@ -1,6 +1,8 @@
 """Landing scans against the plain-Python reading of the same bytes."""
 
 import hashlib
+import io
+import zipfile
 
 import pandas as pd
 import pyarrow as pa
@@ -9,7 +11,7 @@ import pytest
 from periodlake.plans import views
 from periodlake.plans.deployment import Deployment
 from periodlake.sources import landing as sources_landing
-from periodlake.sources import text
+from periodlake.sources import containers, text
 from tests import brute
 from tests.conftest import data_dir
 from tests.landing import write_landing
@@ -149,3 +151,28 @@ def test_long_files_are_hashed_from_a_few_chunks(spark, monkeypatch):
     assert got.collect() == [("p", "sha256:" + hashlib.sha256(b"".join(c for _, c in pieces)).hexdigest(), sum(len(c) for _, c in pieces), 1000)]
     batch = pa.RecordBatch.from_pydict({"path": ["p"] * 1000, "block": [n // 100 for n, _ in pieces], "content": [c for _, c in pieces]})
     assert sum(b.num_rows for b in sources_landing._pack(iter([batch]))) == 10
+
+
+def test_lines_taken_together_are_those_taken_one_by_one(monkeypatch):
+    """Made-up pieces of two files: plain ones, empty ones, an open quote and a last line without an end."""
+    plain = [b"h;k\n", b"a;b\r\n", b"\n", "é;;\n".encode(), b"c;d\n"]
+    quoted = [b"h;k\n", b'"x;\n', b"y;z\n", b'w";1\n', b"2;3"]
+    batch = pa.table({
+        "path": ["p"] * 5 + ["q"] * 5, "block": [0] * 10, "line_no": [*range(5)] * 2, "content": pa.array(plain + quoted, pa.binary()),
+        "encoding": ["utf-8-sig"] * 10, "bom_at": pa.nulls(10, pa.int64()), "h_line_no": [0] * 10, "h_sub": [0] * 10, "delimiter": [";"] * 10,
+    }).to_batches()[0]
+    cuts = [batch.slice(0, 2), batch.slice(2, 5), batch.slice(7, 1), batch.slice(8)]
+    together = pa.Table.from_batches(text._split_lines(iter(cuts)))
+    monkeypatch.setattr(text, "_plain_lines", lambda *_: None)
+    assert together.to_pylist() == pa.Table.from_batches(text._split_lines(iter(cuts))).to_pylist()
+    assert together["text"].to_pylist()[:4] == ["a;b", "", "é;;", "c;d"]
+
+
+def test_a_container_is_unpacked_once(monkeypatch):
+    packed, calls, unpack = io.BytesIO(), [], containers._member_lines
+    with zipfile.ZipFile(packed, "w") as z:
+        z.writestr("a.csv", "x;y\n1;2\n")
+    monkeypatch.setattr(containers, "_member_lines", lambda *a: calls.append(a) or unpack(*a))
+    rows = list(containers._open_container("p", packed.getvalue()))
+    assert [r["content"] for r in rows] == [None, b"x;y\n", b"1;2\n"]
+    assert len(calls) == 1
