@@ -85,7 +85,8 @@ class FileState:
         attempts = self._attempts()
         latest = self._counted("touched", "path string", attempts).groupBy("path").agg(F.max("batch").alias("batch"))
         names = [field.strip().split(" ")[0] for field in self.schema.split(", ")]
-        return self._counted("results", self.schema, attempts).join(latest, ["path", "batch"], "left_semi").select(*names)
+        return self._counted("results", self.schema, attempts).join(
+            bounded_broadcast(latest), ["path", "batch"], "left_semi").select(*names)
 
 
 def _run(
@@ -155,7 +156,7 @@ def run_ingest_stream(
             paths.withColumn("modification_time", F.current_timestamp()), pieces).text_cells())
 
     _run(spark, pieces_path, PIECES_SCHEMA, f"{state.rstrip('/')}/checkpoints/pieces", on_pieces, max_files_per_trigger)
-    return files.current().join(spark.read.parquet(listing_path).select("path"), "path", "left_semi")
+    return files.current().join(bounded_broadcast(spark.read.parquet(listing_path).select("path")), "path", "left_semi")
 
 
 def table_glob(path: str) -> str:

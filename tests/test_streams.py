@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from periodlake.plans import views
+from periodlake.session import settle
 from periodlake.sources.files import LakeFS
+from periodlake.sources.landing import listed_pieces
 from periodlake.streaming import landing_stream
 from tests.landing import write_landing
 
@@ -83,3 +85,12 @@ def test_rows_of_an_attempt_stay_in_many_tasks(spark, scratch):
     files.update(pieces, 0, lambda _, rows: landing_stream.digest_pieces(rows))
     plan = files._counted("pieces", landing_stream.PIECES_SCHEMA, files._attempts())._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_derived_listing_goes_to_the_pieces(spark):
+    """Finding the listed pieces doesn't shuffle them, whatever size Spark takes the listing for."""
+    pieces = spark.createDataFrame([("p", 0, b"x"), ("q", 0, b"y")], landing_stream.PIECES_SCHEMA)
+    listed = listed_pieces(settle(pieces.where("path = 'p'").select("path").distinct()), pieces)
+    plan = listed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [r["path"] for r in listed.collect()] == ["p"]
