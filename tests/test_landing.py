@@ -7,6 +7,7 @@ import zipfile
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from periodlake.plans import views
 from periodlake.plans.deployment import Deployment
@@ -176,3 +177,13 @@ def test_a_container_is_unpacked_once(monkeypatch):
     rows = list(containers._open_container("p", packed.getvalue()))
     assert [r["content"] for r in rows] == [None, b"x;y\n", b"1;2\n"]
     assert len(calls) == 1
+
+
+def test_more_pieces_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sources_landing, "TASK_PIECES", 4)
+    monkeypatch.setattr(sources_landing, "CHUNK_LINES", 2)
+    lines = [b"%d\n" % n for n in range(200)]
+    pieces = spark.createDataFrame([("p", n, line) for n, line in enumerate(lines)], "path string, line_no long, content binary")
+    blocks = pieces.withColumn("block", F.floor(F.col("line_no") / 2))
+    assert sources_landing.sorted_blocks(blocks).rdd.getNumPartitions() == 50
+    assert [r["digest"] for r in sources_landing.digest_pieces(pieces).collect()] == [brute.sha(b"".join(lines))]
